@@ -20,28 +20,31 @@ def utf8_text(data: Column | str) -> Column:
     return F.try_validate_utf8(_col(data).cast("string"))
 
 
-def json_object(text: Column | str) -> Column:
-    """A JSON object as ``map<string,string>``; NULL unless the text is one JSON object.
+def json_object(text: Column | str, fields: list[str]) -> Column:
+    """The named fields of a JSON object as a struct of text; NULL unless the text is one
+    JSON object.
 
-    Every value keeps its text: strings as they are, other JSON values as their JSON text and
-    JSON null as NULL (the key is still present in the map).
+    Values keep their text: strings as they are, other JSON values as their JSON text, and
+    absent fields or JSON null as NULL (``has_field`` tells the two apart).
     """
     t = _col(text)
-    parsed = F.from_json(t, "map<string,string>", {"mode": "PERMISSIVE"})
-    # from_json accepts a leading object followed by junk only in some versions; require the
-    # trimmed text to be exactly one object.
-    looks_like_object = F.ltrim(t).startswith("{") & F.rtrim(t).endswith("}")
-    return F.when(looks_like_object & F.json_object_keys(t).isNotNull(), parsed)
+    schema = ", ".join(f"`{f}` string" for f in fields)
+    parsed = F.from_json(t, schema, {"mode": "PERMISSIVE"})
+    # json_object_keys is NULL for anything but a valid JSON object; the bracket test also
+    # rejects trailing text after the object.
+    is_object = (F.json_object_keys(t).isNotNull()
+                 & F.ltrim(t).startswith("{") & F.rtrim(t).endswith("}"))
+    return F.when(is_object, parsed)
 
 
 def field(obj: Column | str, name: str) -> Column:
-    """Text of one field; NULL when absent or JSON null."""
-    return _col(obj).getItem(name)
+    """Text of one field of a decoded object; NULL when absent or JSON null."""
+    return _col(obj).getField(name)
 
 
-def has_field(obj: Column | str, name: str) -> Column:
-    """True when the object names the field (even with a JSON null value)."""
-    return F.map_contains_key(_col(obj), F.lit(name))
+def has_field(text: Column | str, name: str) -> Column:
+    """True when the JSON object text names the field (even with a JSON null value)."""
+    return F.array_contains(F.json_object_keys(_col(text)), F.lit(name))
 
 
 def is_decimal_text(text: Column | str) -> Column:
