@@ -101,3 +101,32 @@ SELECT order_date, COUNT(DISTINCT order_id)::BIGINT AS total_orders,
        COUNT(DISTINCT order_user_id)::BIGINT AS unique_customers
 FROM j GROUP BY order_date
 """
+
+
+# ------------------------------------------------------------------------ file checks
+
+# Column contracts of the arriving order files (kinds from kpiworks.operators.quality).
+ORDER_CONTRACT = {"order_id": "integer", "user_id": "integer", "num_of_item": "integer",
+                  "status": "text", "created_at": "time"}
+LINE_CONTRACT = {"id": "integer", "order_id": "integer", "user_id": "integer",
+                 "product_id": "integer", "sale_price": "number", "status": "text",
+                 "created_at": "time"}
+
+
+def with_file_path(df: DataFrame) -> DataFrame:
+    return df.withColumn("file_path", F.col("_metadata.file_path"))
+
+
+def order_file_validation(orders_files: DataFrame, lines_files: DataFrame) -> DataFrame:
+    """Per arriving file: failing contract columns, whether the file, its dataset and the
+    whole batch pass. Only rows of passing files are admitted (``admitted_rows``)."""
+    from kpiworks.operators.quality import file_contract_report, gate_files
+
+    reports = (file_contract_report(orders_files, "shop_orders", ORDER_CONTRACT)
+               .unionByName(file_contract_report(lines_files, "order_lines", LINE_CONTRACT)))
+    return gate_files(reports)
+
+
+def order_file_validation_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_file_validation(with_file_path(read_table(spark, data_dir, "shop_orders")),
+                                 with_file_path(read_table(spark, data_dir, "order_lines")))
