@@ -25,3 +25,23 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     """Make a dataset queryable by name. A temporary view keeps runs independent of a metastore;
     with a catalog, ``spark.catalog.createTable(name, path=path)`` plays the same role."""
     spark.read.format(fmt).load(path).createOrReplaceTempView(name)
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the (possibly remote) file system."""
+    p, fs = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it does not exist)."""
+    p, fs = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
