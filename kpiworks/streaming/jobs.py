@@ -50,15 +50,17 @@ def _trigger(writer, trigger: str | None, available_now: bool):
 
 # ------------------------------------------------------------------------ telemetry
 
+# Per window job: grouping keys, aggregates (built when the query is), partition columns.
 COVERAGE_OUTPUTS = {
     "signal_strength_by_operator": (["postal_code", "operator"],
-                                    [F.avg("signal").alias("average_signal")],
+                                    lambda: [F.avg("signal").alias("average_signal")],
                                     ["partition_hour", "postal_code"]),
     "gps_precision_by_provider": (["provider"],
-                                  [F.avg("precission").alias("average_precision"),
-                                   F.avg("satellites").alias("average_satellites")],
+                                  lambda: [F.avg("precission").alias("average_precision"),
+                                           F.avg("satellites").alias("average_satellites")],
                                   ["partition_hour", "provider"]),
-    "status_count": (["postal_code", "status"], [F.count(F.lit(1)).alias("status_count")],
+    "status_count": (["postal_code", "status"],
+                     lambda: [F.count(F.lit(1)).alias("status_count")],
                      ["partition_hour", "postal_code"]),
 }
 
@@ -83,7 +85,7 @@ def start_coverage_windows(spark: SparkSession, source_path: str, output_root: s
     windows). Partition columns are written as text."""
     queries = {}
     for name, (keys, aggs, partitions) in COVERAGE_OUTPUTS.items():
-        out = coverage_window_stream(read_records(spark, source_path), keys, aggs)
+        out = coverage_window_stream(read_records(spark, source_path), keys, aggs())
         writer = (out.writeStream.format("parquet").outputMode("append")
                   .partitionBy(*partitions)
                   .option("checkpointLocation", os.path.join(checkpoint_root, name)))
