@@ -37,6 +37,25 @@ def json_object(text: Column | str, fields: list[str]) -> Column:
     return F.when(is_object, parsed)
 
 
+def with_payload(df, fields: list[str], data_col: str = "data"):
+    """Decode the payload once per row: adds ``_text`` (UTF-8 text or NULL), ``_keys`` (the
+    object's keys, NULL unless it is a JSON object) and ``_obj`` (the named fields as text,
+    NULL unless it is one JSON object). Later expressions read these columns instead of
+    parsing the payload again for every field."""
+    schema = ", ".join(f"`{f}` string" for f in fields)
+    staged = df.withColumn("_text", utf8_text(data_col))
+    staged = staged.withColumn("_keys", F.json_object_keys("_text"))
+    is_object = (F.col("_keys").isNotNull() & F.ltrim("_text").startswith("{")
+                 & F.rtrim("_text").endswith("}"))
+    return staged.withColumn("_obj", F.when(is_object, F.from_json("_text", schema,
+                                                                   {"mode": "PERMISSIVE"})))
+
+
+def named(keys: Column | str, name: str) -> Column:
+    """True when the decoded key list names the field (even with a JSON null value)."""
+    return F.array_contains(_col(keys), F.lit(name))
+
+
 def field(obj: Column | str, name: str) -> Column:
     """Text of one field of a decoded object; NULL when absent or JSON null."""
     return _col(obj).getField(name)

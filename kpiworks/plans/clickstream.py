@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiworks.functions.labels import is_mobile, traffic_category
-from kpiworks.functions.records import field, has_field, json_object, utf8_text
+from kpiworks.functions.records import field, named, with_payload
 from kpiworks.operators.relational import top_k
 from kpiworks.sources.tables import read_table
 
@@ -37,13 +37,13 @@ def decode_clicks(records: DataFrame) -> DataFrame:
     Absent and JSON-null fields become ''; the record fails when its payload is not a JSON
     object or browser/traffic_source are present as JSON null.
     """
-    text = utf8_text("data")
-    obj = json_object(text, CLICK_FIELDS)
-    null_label = ((has_field(text, "browser") & field(obj, "browser").isNull())
-                  | (has_field(text, "traffic_source") & field(obj, "traffic_source").isNull()))
+    decoded = with_payload(records, CLICK_FIELDS)
+    obj, keys = F.col("_obj"), F.col("_keys")
+    null_label = ((named(keys, "browser") & field(obj, "browser").isNull())
+                  | (named(keys, "traffic_source") & field(obj, "traffic_source").isNull()))
     ok = obj.isNotNull() & ~F.coalesce(null_label, F.lit(False))
     texts = {f: F.coalesce(field(obj, f), F.lit("")) for f in CLICK_FIELDS}
-    return records.select(
+    return decoded.select(
         "seq", "data", ok.alias("ok"),
         *[texts[f].alias(f"{f}_text") for f in CLICK_FIELDS],
         is_mobile(texts["browser"]).alias("is_mobile"),

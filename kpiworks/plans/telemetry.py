@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiworks.functions.records import field, json_object, to_double, utf8_text
+from kpiworks.functions.records import field, to_double, with_payload
 from kpiworks.functions.time import anchor_time_of_day, two_digit_hour
 from kpiworks.operators.ordered import max_before
 from kpiworks.operators.relational import top_k
@@ -42,8 +42,9 @@ def _delay() -> Column:
 
 def parse_coverage(records: DataFrame) -> DataFrame:
     """Typed coverage rows with their event time (no lateness yet)."""
-    obj = json_object(utf8_text("data"), COVERAGE_FIELDS)
-    return records.where(F.col("stream") == "coverage").select(
+    decoded = with_payload(records.where(F.col("stream") == "coverage"), COVERAGE_FIELDS)
+    obj = F.col("_obj")
+    return decoded.select(
         "seq",
         anchor_time_of_day(field(obj, "hour"), F.col("arrived_at")).alias("event_time"),
         *[field(obj, f).alias(f) for f in TEXT_FIELDS],

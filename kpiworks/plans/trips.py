@@ -22,8 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiworks.functions.records import (field, has_field, is_decimal_text, json_object,
-                                        to_decimal, to_double, to_int, utf8_text)
+from kpiworks.functions.records import (field, is_decimal_text, named, to_decimal, to_double,
+                                        to_int, with_payload)
 from kpiworks.sources.tables import read_table
 
 START, END = "trip_start", "trip_end"
@@ -52,16 +52,15 @@ def trip_events(records: DataFrame) -> DataFrame:
 def decode_trip_events(events: DataFrame) -> DataFrame:
     """Per event: ``seq, stream, data, trip_id, reason`` (NULL when valid) and, for every state
     field, its text and whether the payload supplies it (``<field>__has``)."""
-    text = utf8_text("data")
-    obj = json_object(text, PAYLOAD_FIELDS)
+    decoded = with_payload(events, PAYLOAD_FIELDS)
+    obj, keys = F.col("_obj"), F.col("_keys")
     trip_id = field(obj, "trip_id")
 
     def bad_money(stream: str) -> Column:
         bad = F.lit(False)
         for f in MONEY_FIELDS[stream]:
-            present = has_field(text, f)
             good = F.coalesce(is_decimal_text(field(obj, f)), F.lit(False))
-            bad = bad | (present & ~good)
+            bad = bad | (named(keys, f) & ~good)
         return bad
 
     reason = (F.when(obj.isNull(), F.lit("not_json"))
@@ -72,8 +71,8 @@ def decode_trip_events(events: DataFrame) -> DataFrame:
             reason.alias("reason")]
     for f in STATE_FIELDS:
         cols.append(field(obj, f).alias(f))
-        cols.append(F.coalesce(has_field(text, f), F.lit(False)).alias(f"{f}__has"))
-    return events.select(*cols)
+        cols.append(F.coalesce(named(keys, f), F.lit(False)).alias(f"{f}__has"))
+    return decoded.select(*cols)
 
 
 def _state_as_starts(state: DataFrame) -> DataFrame:
