@@ -11,10 +11,10 @@ Start and end events arrive as two streams merged in arrival order (``seq``). Pe
   UTF-8 JSON object, the trip id is missing or blank, or a money field is present but not a
   decimal number.
 
-The fold is a keyed aggregation: the last start per trip, then per field the latest supplying
-end, joined on ``trip_id``. The aggregations and joins share the one hash partitioning by
-``trip_id``, so the events are shuffled once. The same fold, seeded with the stored state,
-serves the streaming job's micro-batches (``kpiworks.streaming.trips``).
+The fold is two keyed aggregations, the last start per trip and per field the latest supplying
+end, joined once on ``trip_id`` (both sides already hash-partitioned by it). The same fold,
+seeded with the stored state, serves the streaming job's micro-batches
+(``kpiworks.streaming.jobs``).
 """
 
 from __future__ import annotations
@@ -89,6 +89,12 @@ def fold_trips(decoded: DataFrame, state: DataFrame | None = None) -> tuple[Data
 
     Returns ``(trips, ends)``: trips hold ``trip_id, start_seq``, the state fields as text and
     ``is_completed``; ends are the valid end events with ``applied`` and ``unapplied_reason``.
+
+    Starts and ends are aggregated per trip separately (both combine map-side, so a hot trip
+    costs one row per task) and then joined once. For every field the ends side keeps the
+    latest supplying end; it applies exactly when that end came after the trip's last start,
+    because every later-supplying end is then after it too, so no end needs the start's
+    ``seq`` before aggregating.
     """
     valid = decoded.where(F.col("reason").isNull())
     starts = (valid.where(F.col("stream") == START)
@@ -100,25 +106,27 @@ def fold_trips(decoded: DataFrame, state: DataFrame | None = None) -> tuple[Data
                   .agg(F.max("seq").alias("start_seq"),
                        F.max_by(F.struct(*STATE_FIELDS, "_completed"), "seq").alias("s")))
 
-    ends = valid.where(F.col("stream") == END)
-    ends = (ends.join(last_start.select("trip_id", "start_seq"), "trip_id", "left")
-            .withColumn("applied", F.coalesce(F.col("seq") > F.col("start_seq"), F.lit(False)))
-            .withColumn("unapplied_reason",
-                        F.when(F.col("start_seq").isNull(), F.lit("no_start"))
-                        .when(~F.col("applied"), F.lit("before_last_start"))))
-    overlay_aggs = [F.count(F.lit(1)).alias("_applied")]
+    valid_ends = valid.where(F.col("stream") == END)
+    end_aggs = [F.max("seq").alias("_last_end")]
     for f in STATE_FIELDS:
         supplied_seq = F.when(F.col(f"{f}__has"), F.col("seq"))
-        overlay_aggs += [F.max_by(F.col(f), supplied_seq).alias(f"_o_{f}"),
-                         F.max(supplied_seq).alias(f"_s_{f}")]
-    overlay = ends.where("applied").groupBy("trip_id").agg(*overlay_aggs)
+        end_aggs += [F.max_by(F.col(f), supplied_seq).alias(f"_o_{f}"),
+                     F.max(supplied_seq).alias(f"_s_{f}")]
+    latest_ends = valid_ends.groupBy("trip_id").agg(*end_aggs)
 
-    trips = last_start.join(overlay, "trip_id", "left").select(
+    trips = last_start.join(latest_ends, "trip_id", "left").select(
         "trip_id", "start_seq",
-        *[F.when(F.col(f"_s_{f}").isNotNull(), F.col(f"_o_{f}"))
+        *[F.when(F.col(f"_s_{f}") > F.col("start_seq"), F.col(f"_o_{f}"))
           .otherwise(F.col(f"s.{f}")).alias(f) for f in STATE_FIELDS],
-        ((F.coalesce(F.col("_applied"), F.lit(0)) > 0) | F.col("s._completed"))
-        .alias("is_completed"))
+        (F.coalesce(F.col("_last_end") > F.col("start_seq"), F.lit(False))
+         | F.col("s._completed")).alias("is_completed"))
+
+    ends = (valid_ends.select("seq", "stream", "trip_id")
+            .join(last_start.select("trip_id", "start_seq"), "trip_id", "left")
+            .withColumn("applied", F.coalesce(F.col("seq") > F.col("start_seq"), F.lit(False)))
+            .withColumn("unapplied_reason",
+                        F.when(F.col("start_seq").isNull(), F.lit("no_start"))
+                        .when(~F.col("applied"), F.lit("before_last_start"))))
     return trips, ends
 
 
