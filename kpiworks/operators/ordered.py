@@ -20,11 +20,10 @@ def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
     ``order_col`` must be unique and non-NULL. NULL values are ignored; the first row (and
     rows preceded only by NULL values) get NULL.
     """
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                   F.count(F.lit(1)).alias("n"))
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
-    n = stats.select("n").scalar()
+    # One scalar subquery (a single small aggregate job over the order column).
+    stats = df.agg(F.struct(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
+                            F.count(F.lit(1)).alias("n"))).scalar()
+    lo, hi, n = stats.getField("lo"), stats.getField("hi"), stats.getField("n")
     blocks = F.greatest(F.lit(1), F.ceil(n / F.lit(float(rows_per_block))))
     width = F.greatest(F.lit(1), F.ceil((hi - lo + 1) / blocks))
     blocked = df.withColumn("_block", F.floor((F.col(order_col) - lo) / width))

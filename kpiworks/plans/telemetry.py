@@ -70,31 +70,45 @@ def late_coverage_records(typed: DataFrame) -> DataFrame:
     return typed.where("late").select("seq", "event_time", "postal_code", "watermark")
 
 
-def _windowed(accepted: DataFrame, keys: list[str], aggs: list[Column]) -> DataFrame:
+def final_watermark(parsed: DataFrame) -> Column:
+    """The watermark after all records: greatest accepted event time minus the delay.
+
+    The record holding the greatest event time is never late (every earlier one is at most
+    equal to it), so this is the greatest event time of all parsed records, computed without
+    the lateness scan.
+    """
+    return parsed.agg(F.max("event_time") - _delay()).scalar()
+
+
+def _windowed(accepted: DataFrame, keys: list[str], aggs: list[Column],
+              watermark: Column | None = None) -> DataFrame:
     """Aggregate accepted records per two-minute window and keys; keep final windows only."""
-    final_watermark = accepted.agg(F.max("event_time") - _delay()).scalar()
+    if watermark is None:
+        watermark = final_watermark(accepted)
     grouped = (accepted.groupBy(F.window("event_time", WINDOW).alias("w"), *keys).agg(*aggs)
-               .where(F.col("w.end") <= final_watermark))
+               .where(F.col("w.end") <= watermark))
     return grouped.select(F.col("w.start").alias("window_start"),
                           F.col("w.end").alias("window_end"), *keys,
                           two_digit_hour(F.col("w.start")).alias("partition_hour"),
                           *[a for a in grouped.columns if a not in ("w", *keys)])
 
 
-def signal_strength_by_operator(accepted: DataFrame) -> DataFrame:
+def signal_strength_by_operator(accepted: DataFrame, watermark: Column | None = None
+                                ) -> DataFrame:
     return _windowed(accepted, ["postal_code", "operator"],
-                     [F.avg("signal").alias("average_signal")])
+                     [F.avg("signal").alias("average_signal")], watermark)
 
 
-def gps_precision_by_provider(accepted: DataFrame) -> DataFrame:
+def gps_precision_by_provider(accepted: DataFrame, watermark: Column | None = None
+                              ) -> DataFrame:
     return _windowed(accepted, ["provider"],
                      [F.avg("precission").alias("average_precision"),
-                      F.avg("satellites").alias("average_satellites")])
+                      F.avg("satellites").alias("average_satellites")], watermark)
 
 
-def status_count(accepted: DataFrame) -> DataFrame:
+def status_count(accepted: DataFrame, watermark: Column | None = None) -> DataFrame:
     return _windowed(accepted, ["postal_code", "status"],
-                     [F.count(F.lit(1)).alias("status_count")])
+                     [F.count(F.lit(1)).alias("status_count")], watermark)
 
 
 # ---------------------------------------------------------------------------- reports
@@ -127,8 +141,10 @@ def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage_typed_records(read_table(spark, data_dir, "stream_records"))
 
 
-def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accepted_records(_typed(spark, data_dir))
+def _accepted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
+    records = read_table(spark, data_dir, "stream_records")
+    return (accepted_records(coverage_typed_records(records)),
+            final_watermark(parse_coverage(records)))
 
 
 def coverage_typed_records_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,27 +156,27 @@ def late_coverage_records_from_tables(spark: SparkSession, data_dir: str) -> Dat
 
 
 def signal_strength_by_operator_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return signal_strength_by_operator(_accepted(spark, data_dir))
+    return signal_strength_by_operator(*_accepted(spark, data_dir))
 
 
 def gps_precision_by_provider_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gps_precision_by_provider(_accepted(spark, data_dir))
+    return gps_precision_by_provider(*_accepted(spark, data_dir))
 
 
 def status_count_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return status_count(_accepted(spark, data_dir))
+    return status_count(*_accepted(spark, data_dir))
 
 
 def latest_gps_precision_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_gps_precision(gps_precision_by_provider(_accepted(spark, data_dir)))
+    return latest_gps_precision(gps_precision_by_provider(*_accepted(spark, data_dir)))
 
 
 def latest_signal_strength_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_signal_strength(signal_strength_by_operator(_accepted(spark, data_dir)))
+    return latest_signal_strength(signal_strength_by_operator(*_accepted(spark, data_dir)))
 
 
 def latest_status_counts_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_status_counts(status_count(_accepted(spark, data_dir)))
+    return latest_status_counts(status_count(*_accepted(spark, data_dir)))
 
 
 # ------------------------------------------------------------------------- DuckDB SQL
