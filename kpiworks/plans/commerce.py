@@ -130,3 +130,111 @@ def order_file_validation(orders_files: DataFrame, lines_files: DataFrame) -> Da
 def order_file_validation_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_file_validation(with_file_path(read_table(spark, data_dir, "shop_orders")),
                                  with_file_path(read_table(spark, data_dir, "order_lines")))
+
+
+# -------------------------------------------------------------------------------- jobs
+
+CATEGORY_SCHEMA = ("order_date date, category string, daily_revenue double, "
+                   "avg_order_value double, avg_return_rate double")
+DAILY_SCHEMA = ("order_date date, total_orders bigint, total_revenue double, "
+                "total_items_sold bigint, return_rate double, unique_customers bigint")
+# Types the admitted rows are read with (text files carry every value as text).
+ORDER_TYPES = {"order_id": "bigint", "user_id": "bigint", "status": "string",
+               "created_at": "string", "num_of_item": "bigint"}
+LINE_TYPES = {"id": "bigint", "order_id": "bigint", "user_id": "bigint", "product_id": "bigint",
+              "category": "string", "department": "string", "created_at": "string",
+              "sale_price": "double", "status": "string"}
+
+
+def validate_files(spark: SparkSession, paths: list[str], dataset: str,
+                   contract: dict[str, str], columns: list[str] | None = None
+                   ) -> tuple[DataFrame, DataFrame]:
+    """Contract report for arriving CSV files (one row per file, header-only files included)
+    and the files' rows (``columns``, default the contract's) read by header name as text."""
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from kpiworks.operators.quality import csv_file_headers, file_contract_report
+
+    text_schema = StructType([StructField(c, StringType()) for c in (columns or list(contract))])
+    headers = csv_file_headers(spark, paths)
+    rows = with_file_path_of_csv(spark, paths, text_schema)
+    values = file_contract_report(rows, dataset, contract).select(
+        "file_path", F.col("failing_columns").alias("_value_failing"))
+    required = F.array(*[F.lit(c) for c in sorted(contract)])
+    report = (headers.join(values, "file_path", "left")
+              .select(F.lit(dataset).alias("dataset"), "file_path",
+                      F.array_sort(F.array_distinct(F.concat(
+                          F.array_except(required, "columns"),
+                          F.coalesce("_value_failing", F.array().cast("array<string>")))))
+                      .alias("failing_columns"))
+              .withColumn("passes", F.size("failing_columns") == 0))
+    return report, rows
+
+
+def with_file_path_of_csv(spark: SparkSession, paths: list[str], schema) -> DataFrame:
+    """Rows of header CSV files matched to ``schema`` by column name, with their file path."""
+    from kpiworks.sources.files import read_csv_by_header
+
+    return read_csv_by_header(spark, paths, schema, with_file_path=True)
+
+
+def run_order_arrivals(spark: SparkSession, watched_dir: str, archive_dir: str,
+                       warehouse_root: str, checkpoint_dir: str) -> list[int]:
+    """Validate arriving order files once, admit passing files and refresh the order KPIs.
+
+    Files arrive under ``watched_dir/shop_orders/`` and ``watched_dir/order_lines/``. Each new
+    file is checked against its contract on arrival; the per-file report is kept. Rows of
+    passing files are admitted; only when every dataset of the arrival has a passing file is
+    the gate open, and then the category and daily KPIs of the admitted rows are stored as
+    whole items by key (the last write wins). Processed files move to ``archive_dir``.
+    Returns the ids of the batches whose gate was open.
+    """
+    import os
+
+    from kpiworks.operators.merge import replace_by_key
+    from kpiworks.operators.quality import gate_files
+    from kpiworks.sources.versions import move_files, publish, read_current, watch_new_files
+
+    contracts = {"shop_orders": (ORDER_CONTRACT, ORDER_TYPES),
+                 "order_lines": (LINE_CONTRACT, LINE_TYPES)}
+    opened: list[int] = []
+    processed: list[str] = []
+
+    def handle(paths: list[str], batch_id: int) -> None:
+        reports, admitted = [], {}
+        for dataset, (contract, types) in contracts.items():
+            mine = [p for p in paths if f"/{dataset}/" in p]
+            if not mine:
+                continue
+            report, rows = validate_files(spark, mine, dataset, contract, list(types))
+            ok = rows.join(report.where("passes").select("file_path"), "file_path", "left_semi")
+            admitted[dataset] = ok.select(*[F.trim(F.col(c)).try_cast(t).alias(c)
+                                            if t != "string" else F.col(c)
+                                            for c, t in types.items()])
+            reports.append(report)
+        expected = spark.createDataFrame([(d,) for d in contracts], "dataset string")
+        report = reports[0]
+        for r in reports[1:]:
+            report = report.unionByName(r)
+        gated = gate_files(report.join(expected, "dataset", "right")
+                           .withColumn("passes", F.coalesce("passes", F.lit(False))))
+        gated.write.mode("overwrite").parquet(
+            os.path.join(warehouse_root, "file_reports", f"batch={batch_id}"))
+        processed.extend(paths)
+        if not all(r.gate_open for r in gated.select("gate_open").distinct().collect()):
+            return
+        summary = order_category_summary(admitted["shop_orders"], admitted["order_lines"])
+        category = category_wise_summary(summary)
+        daily = daily_order_summary(summary)
+        publish(replace_by_key(read_current(spark, warehouse_root, "category_wise_summary",
+                                            CATEGORY_SCHEMA), category, ["order_date", "category"]),
+                warehouse_root, "category_wise_summary", batch_id)
+        publish(replace_by_key(read_current(spark, warehouse_root, "daily_order_summary",
+                                            DAILY_SCHEMA), daily, ["order_date"]),
+                warehouse_root, "daily_order_summary", batch_id)
+        opened.append(batch_id)
+
+    watch_new_files(spark, watched_dir, checkpoint_dir, handle, glob="*.csv",
+                    recursive=True).awaitTermination()
+    move_files(spark, processed, archive_dir)
+    return opened
