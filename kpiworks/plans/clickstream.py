@@ -211,3 +211,28 @@ SELECT traffic_source_category, COUNT(DISTINCT user_id)::BIGINT AS unique_users
 PAGE_EVENT_COUNTS_SQL = _ENRICHED_CLICKS + """
 SELECT uri, event_type, COUNT(*)::BIGINT AS event_count FROM e GROUP BY 1, 2
 """
+
+_Q = "'\"' || replace({c}, '\"', '\"\"') || '\"'"
+
+CLICK_RECORD_ENVELOPES_SQL = _ENRICHED_CLICKS + """, lab AS (
+  SELECT seq, id_t, user_id_t, session_id, ip_address, city, state, browser,
+    CASE WHEN browser LIKE '%Mobile%' OR browser LIKE '%iPhone%' OR browser LIKE '%Android%'
+              OR browser LIKE '%iPad%' THEN 'Yes' ELSE 'No' END AS is_mobile,
+    traffic_source,
+    CASE WHEN traffic_source LIKE '%Google%' OR traffic_source LIKE '%Bing%' THEN 'Search Engine'
+         WHEN traffic_source LIKE '%Facebook%' OR traffic_source LIKE '%YouTube%' THEN 'Social Media'
+         WHEN traffic_source LIKE '%Email%' THEN 'Email' ELSE 'Direct' END
+      AS traffic_source_category,
+    uri, event_type
+  FROM f
+), line AS (
+  SELECT seq, """ + " || ',' || ".join(_Q.format(c=c) for c in [
+    "id_t", "user_id_t", "session_id", "ip_address", "city", "state", "browser", "is_mobile",
+    "traffic_source", "traffic_source_category", "uri", "event_type"]) + """ || chr(10) AS l
+  FROM lab
+)
+SELECT c.seq, CASE WHEN line.seq IS NULL THEN 'ProcessingFailed' ELSE 'Ok' END AS result,
+       CASE WHEN line.seq IS NULL THEN c.data ELSE encode(line.l) END AS data
+FROM stream_records c LEFT JOIN line ON c.seq = line.seq
+WHERE c.stream = 'clicks'
+"""

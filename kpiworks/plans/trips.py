@@ -256,3 +256,121 @@ def trip_details_by_id_from_tables(spark: SparkSession, data_dir: str) -> DataFr
     records = _records(spark, data_dir)
     ids = decode_trip_events(trip_events(records)).where(F.col("trip_id").isNotNull())
     return trip_details_by_id(trip_details(records), ids)
+
+
+# ------------------------------------------------------------------------- DuckDB SQL
+
+_DEC = r"'^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$'"
+_BAD = ("(list_contains(keys, '{f}') AND NOT coalesce(regexp_matches("
+        "json_extract_string(t, '$.{f}'), " + _DEC + "), false))")
+
+
+def _typed_sql(f: str) -> str:
+    v = f"v_{f}"
+    if f in INT_FIELDS:
+        return (f"CASE WHEN regexp_matches(trim({v}), '^[+-]?[0-9]+$') "
+                f"THEN TRY_CAST(trim({v}) AS INTEGER) END AS {f}")
+    if f in DOUBLE_FIELDS:
+        return (f"CASE WHEN regexp_matches(trim({v}), '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
+                f"THEN TRY_CAST(trim({v}) AS DOUBLE) END AS {f}")
+    if f in MONEY_OUT:
+        return (f"CASE WHEN regexp_matches({v}, {_DEC}) "
+                f"THEN TRY_CAST(trim({v}) AS DECIMAL(18,2)) END AS {f}")
+    return f"{v} AS {f}"
+
+
+_TRIP_EVENTS_SQL = """
+WITH r AS (
+  SELECT seq, stream, data, try(decode(data)) AS t0 FROM stream_records
+  WHERE stream IN ('trip_start', 'trip_end')
+), o AS (
+  SELECT seq, stream, data,
+         CASE WHEN t0 IS NOT NULL AND json_valid(t0) AND json_type(t0::JSON) = 'OBJECT'
+              THEN t0 END AS t
+  FROM r
+), e AS (
+  SELECT seq, stream, data, t, json_extract_string(t, '$.trip_id') AS trip_id,
+         json_keys(t) AS keys
+  FROM o
+), v AS (
+  SELECT *, CASE WHEN t IS NULL THEN 'not_json'
+                 WHEN trip_id IS NULL OR trim(trip_id) = '' THEN 'no_trip_id'
+                 WHEN stream = 'trip_start' AND """ + _BAD.format(f="estimated_fare_amount") + """
+                   THEN 'bad_number'
+                 WHEN stream = 'trip_end' AND (""" + " OR ".join(
+    _BAD.format(f=f) for f in MONEY_FIELDS[END]) + """) THEN 'bad_number' END AS reason
+  FROM e
+), ls AS (
+  SELECT trip_id, MAX(seq) AS start_seq FROM v
+  WHERE reason IS NULL AND stream = 'trip_start' GROUP BY trip_id
+), st AS (
+  SELECT v.* FROM v JOIN ls ON v.trip_id = ls.trip_id AND v.seq = ls.start_seq
+), en AS (
+  SELECT v.* FROM v JOIN ls USING (trip_id)
+  WHERE v.reason IS NULL AND v.stream = 'trip_end' AND v.seq > ls.start_seq
+), ov AS (
+  SELECT trip_id, COUNT(*) AS applied, """ + ",\n         ".join(
+    f"arg_max_null(json_extract_string(t, '$.{f}'), seq) FILTER (WHERE list_contains(keys, '{f}')) AS o_{f}, "
+    f"COUNT(*) FILTER (WHERE list_contains(keys, '{f}')) AS n_{f}" for f in STATE_FIELDS) + """
+  FROM en GROUP BY trip_id
+), td_text AS (
+  SELECT st.trip_id, """ + ",\n         ".join(
+    f"CASE WHEN ov.n_{f} > 0 THEN ov.o_{f} ELSE json_extract_string(st.t, '$.{f}') END AS v_{f}"
+    for f in STATE_FIELDS) + """,
+         COALESCE(ov.applied, 0) > 0 AS is_completed
+  FROM st LEFT JOIN ov USING (trip_id)
+), td AS (
+  SELECT trip_id, """ + ",\n         ".join(_typed_sql(f) for f in STATE_FIELDS) + """,
+         is_completed
+  FROM td_text
+)"""
+
+TRIP_DETAILS_SQL = _TRIP_EVENTS_SQL + "\nSELECT * FROM td\n"
+
+TRIP_DETAILS_BY_ID_SQL = TRIP_DETAILS_SQL
+
+QUARANTINED_TRIP_EVENTS_SQL = _TRIP_EVENTS_SQL + """
+SELECT seq, stream, data, reason FROM v WHERE reason IS NOT NULL
+"""
+
+UNAPPLIED_TRIP_ENDS_SQL = _TRIP_EVENTS_SQL + """
+SELECT v.seq, v.trip_id,
+       CASE WHEN ls.start_seq IS NULL THEN 'no_start' ELSE 'before_last_start' END AS reason
+FROM v LEFT JOIN ls USING (trip_id)
+WHERE v.reason IS NULL AND v.stream = 'trip_end' AND (ls.start_seq IS NULL OR v.seq < ls.start_seq)
+"""
+
+TRIP_EVENT_OUTCOMES_SQL = _TRIP_EVENTS_SQL + """, sk AS (
+  SELECT v.seq FROM v LEFT JOIN ls USING (trip_id)
+  WHERE v.reason IS NULL AND v.stream = 'trip_end' AND (ls.start_seq IS NULL OR v.seq < ls.start_seq)
+)
+SELECT s.stream,
+       COUNT(v.seq) FILTER (WHERE v.reason IS NULL AND sk.seq IS NULL)::BIGINT AS processed,
+       COUNT(v.seq) FILTER (WHERE v.reason IS NOT NULL)::BIGINT AS errors,
+       COUNT(sk.seq)::BIGINT AS skipped
+FROM (VALUES ('trip_start'), ('trip_end')) s(stream)
+LEFT JOIN v ON v.stream = s.stream LEFT JOIN sk ON sk.seq = v.seq
+GROUP BY s.stream
+"""
+
+_FARES = """
+SELECT substr(pickup_datetime, 1, 10) AS pickup_date,
+       SUM(COALESCE(fare_amount, 0))::DECIMAL(28,2) AS total_fare, COUNT(*)::BIGINT AS count_trips,
+       MAX(COALESCE(fare_amount, 0))::DECIMAL(18,2) AS max_fare,
+       MIN(COALESCE(fare_amount, 0))::DECIMAL(18,2) AS min_fare,
+       SUM(COALESCE(fare_amount, 0))::DOUBLE / COUNT(*) AS average_fare
+FROM td WHERE pickup_datetime IS NOT NULL {extra}
+GROUP BY 1
+"""
+
+DAILY_TRIP_FARES_SQL = _TRIP_EVENTS_SQL + _FARES.format(extra="")
+DAILY_TRIP_FARES_COMPLETED_SQL = _TRIP_EVENTS_SQL + _FARES.format(extra="AND is_completed")
+
+COMPLETED_TRIP_SUMMARY_SQL = _TRIP_EVENTS_SQL + """
+SELECT substr(pickup_datetime, 1, 10) AS pickup_date, COUNT(*)::BIGINT AS total_completed_trips,
+       SUM(fare_amount)::DECIMAL(28,2) AS total_revenue, SUM(tip_amount)::DECIMAL(28,2) AS total_tips,
+       AVG(fare_amount::DOUBLE) AS average_fare, AVG(trip_distance) AS average_distance,
+       SUM(trip_distance) AS total_distance, SUM(passenger_count) AS total_passengers
+FROM td WHERE is_completed AND pickup_datetime IS NOT NULL
+GROUP BY 1
+"""

@@ -98,3 +98,9 @@ def test_transaction_windows_are_utc_days(spark):
     row = rentals.transaction_metrics(r).collect()[0]
     assert row.total_transactions == 1 and row.avg_rental_duration == 1.0
     assert row.rental_date.start == dt.datetime(2026, 3, 1)
+
+
+def test_click_envelopes_match_sql(spark, sf001, odd):
+    for data in (sf001, odd):
+        assert_matches(clickstream.click_record_envelopes_from_tables(spark, data), data,
+                       clickstream.CLICK_RECORD_ENVELOPES_SQL)

@@ -129,3 +129,12 @@ def test_window_stream_emits_final_windows_once(spark, scratch):
     q.awaitTermination()
     rows = spark.read.parquet(out).collect()
     assert [(r.window_start, r.status_count) for r in rows] == [(dt.datetime(2026, 3, 1), 2)]
+
+
+def test_trip_queries_match_sql(spark, sf001, odd):
+    for data in (sf001, odd):
+        for name in ["trip_details", "daily_trip_fares", "daily_trip_fares_completed",
+                     "completed_trip_summary", "unapplied_trip_ends", "quarantined_trip_events",
+                     "trip_event_outcomes", "trip_details_by_id"]:
+            assert_matches(getattr(trips, f"{name}_from_tables")(spark, data), data,
+                           getattr(trips, f"{name.upper()}_SQL"))
