@@ -49,8 +49,14 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
 
 
 def replace_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Delete target rows whose key occurs in the source, then add all source rows."""
-    kept = target.join(source.select(*keys).distinct(), list(keys), "left_anti")
+    """Delete target rows whose key occurs in the source, then add all source rows.
+
+    Keys compare NULL-safely here (a NULL key part is a value of the key), so replacing with
+    the same source twice gives the same table.
+    """
+    src = source.select(*[F.col(k).alias(f"_src_{k}") for k in keys]).distinct()
+    cond = [target[k].eqNullSafe(src[f"_src_{k}"]) for k in keys]
+    kept = target.join(src, cond, "left_anti")
     return kept.unionByName(source.select(*target.columns))
 
 
@@ -63,7 +69,7 @@ def merge_new_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """One row per key: the row with the greatest ``order`` value (the last write wins)."""
-    cols = [c for c in df.columns if c not in keys and c != order]
+    cols = [c for c in df.columns if c not in keys]
     last = F.max_by(F.struct(*cols), order).alias("_last")
     return df.groupBy(*keys).agg(last).select(*keys, "_last.*")
 
