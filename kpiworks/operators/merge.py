@@ -92,9 +92,10 @@ def assign_surrogate_keys(existing: DataFrame, new_rows: DataFrame, id_col: str,
                           range_col: Column, order: Sequence[str]) -> DataFrame:
     """Give ``new_rows`` unique ids above the existing maximum, deterministically.
 
-    Rows are numbered inside ranges (``range_col``, for example the hour of an event time),
+    Rows are numbered inside ranges (``range_col``, for example a hash bucket of the key),
     each in its own task, and each range is offset by the counts of the ranges before it; only
-    the per-range counts (one row per range) are scanned in order. Existing ids never change.
+    the per-range counts (one row per range, so the range count bounds them) are scanned in
+    order and broadcast. Existing ids never change.
     """
     start = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint")).scalar()
     ranged = new_rows.withColumn("_range", range_col)
