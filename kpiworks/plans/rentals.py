@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kpiworks.functions.time import duration_hours
 from kpiworks.operators.relational import top_k
-from kpiworks.sources.lake import register_table, write_parquet
+from kpiworks.sources.lake import register_table, stage, unstage, write_parquet
 from kpiworks.sources.tables import read_table
 
 
@@ -29,9 +29,14 @@ def _with_hours(rentals: DataFrame) -> DataFrame:
                               duration_hours("rental_start_time", "rental_end_time"))
 
 
-def transaction_metrics(rentals: DataFrame) -> DataFrame:
-    """Per one-day UTC window of rental_start_time: count, revenue and duration statistics."""
-    r = _with_hours(distinct_transactions(rentals)
+def _distinct(rentals: DataFrame, deduplicated: bool) -> DataFrame:
+    return rentals if deduplicated else distinct_transactions(rentals)
+
+
+def transaction_metrics(rentals: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Per one-day UTC window of rental_start_time: count, revenue and duration statistics.
+    ``deduplicated`` says the rentals already hold one row per transaction."""
+    r = _with_hours(_distinct(rentals, deduplicated)
                     .where(F.col("user_id").isNotNull() & F.col("rental_start_time").isNotNull()))
     return (r.groupBy(F.window("rental_start_time", "1 day").alias("rental_date"))
             .agg(F.count(F.lit(1)).alias("total_transactions"),
@@ -42,9 +47,9 @@ def transaction_metrics(rentals: DataFrame) -> DataFrame:
                  F.avg("rental_hours").alias("avg_rental_duration")))
 
 
-def user_metrics(rentals: DataFrame) -> DataFrame:
+def user_metrics(rentals: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Per user: transactions, revenue, spending statistics and total rental hours."""
-    r = _with_hours(distinct_transactions(rentals).where(F.col("user_id").isNotNull()))
+    r = _with_hours(_distinct(rentals, deduplicated).where(F.col("user_id").isNotNull()))
     return (r.groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("total_user_transactions"),
                  F.sum("total_amount").alias("user_total_revenue"),
@@ -54,13 +59,14 @@ def user_metrics(rentals: DataFrame) -> DataFrame:
                  F.min("total_amount").alias("min_user_spending")))
 
 
-def rentals_at_known_sites(rentals: DataFrame, sites: DataFrame, vehicles: DataFrame) -> DataFrame:
+def rentals_at_known_sites(rentals: DataFrame, sites: DataFrame, vehicles: DataFrame,
+                           deduplicated: bool = False) -> DataFrame:
     """Distinct rentals inner-joined to their pickup site and vehicle.
 
-    Sites and vehicles are reference tables; adaptive execution broadcasts them when their
+    Sites and vehicles are lookup tables; adaptive execution broadcasts them when their
     measured size is small, and splits the hot pickup site's partition otherwise.
     """
-    r = _with_hours(distinct_transactions(rentals))
+    r = _with_hours(_distinct(rentals, deduplicated))
     s = sites.select(F.col("location_id").alias("pickup_location"))
     v = vehicles.select("vehicle_id", "vehicle_type")
     return (r.join(s, "pickup_location").join(v, "vehicle_id")
@@ -123,21 +129,27 @@ def run_rental_metrics(spark: SparkSession, input_dir: str, output_dir: str) ->
     The two transaction tables come from the rentals alone; the location and vehicle-type
     tables from one three-way join. Returns the output path of each table.
     """
-    rentals = read_table(spark, input_dir, "rentals")
-    joined = rentals_at_known_sites(rentals, read_table(spark, input_dir, "rental_sites"),
-                                    read_table(spark, input_dir, "vehicles"))
-    outputs = {
-        "transaction_metrics": transaction_metrics(rentals),
-        "user_metrics": user_metrics(rentals),
-        "location_performance": location_performance(joined),
-        "vehicle_performance": vehicle_performance(joined),
-    }
-    paths = {}
-    for name, df in outputs.items():
-        path = os.path.join(output_dir, name)
-        write_parquet(df, path)
-        register_table(spark, name, path)
-        paths[name] = path
+    # The distinct transactions feed all four tables: they are written once to the cluster's
+    # checkpoint folder instead of being deduplicated four times.
+    rentals, staged = stage(spark, distinct_transactions(read_table(spark, input_dir, "rentals")),
+                            "distinct-rentals")
+    try:
+        joined = rentals_at_known_sites(rentals, read_table(spark, input_dir, "rental_sites"),
+                                        read_table(spark, input_dir, "vehicles"), True)
+        outputs = {
+            "transaction_metrics": transaction_metrics(rentals, True),
+            "user_metrics": user_metrics(rentals, True),
+            "location_performance": location_performance(joined),
+            "vehicle_performance": vehicle_performance(joined),
+        }
+        paths = {}
+        for name, df in outputs.items():
+            path = os.path.join(output_dir, name)
+            write_parquet(df, path)
+            register_table(spark, name, path)
+            paths[name] = path
+    finally:
+        unstage(spark, staged)
     return paths
 
 

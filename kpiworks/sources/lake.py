@@ -45,3 +45,20 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def stage(spark: SparkSession, df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` once to a new folder under the cluster's checkpoint folder and read it
+    back, so several outputs built from it do not recompute it (and its lineage is cut).
+    Returns the staged frame and its folder, which the caller removes with ``unstage``."""
+    from kpiworks.session import scratch_path
+
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path), path
+
+
+def unstage(spark: SparkSession, path: str) -> None:
+    """Remove a folder written by ``stage`` in this run."""
+    p, fs = _fs_path(spark, path)
+    fs.delete(p, True)

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kpiworks.plans import clickstream, telemetry, trips
 from kpiworks.session import use_utc
-from kpiworks.sources.lake import list_names, path_exists, register_table
+from kpiworks.sources.lake import list_names, path_exists
 
 RECORD_SCHEMA = ("seq bigint, stream string, partition_key string, arrived_at timestamp, "
                  "data binary")
@@ -203,4 +203,4 @@ def current_trip_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = ["read_records", "start_coverage_windows", "register_coverage_tables",
-           "start_click_delivery", "start_trip_fold", "current_trip_state", "register_table"]
+           "start_click_delivery", "start_trip_fold", "current_trip_state"]
