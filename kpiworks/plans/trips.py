@@ -164,19 +164,24 @@ def quarantined_trip_events(records: DataFrame) -> DataFrame:
 
 
 def trip_event_outcomes(records: DataFrame) -> DataFrame:
-    """Processed, error and skipped counts per event stream."""
+    """Processed, error and skipped counts per event stream.
+
+    Valid and invalid events are counted per stream in one aggregation; skipped ends are
+    counted from the fold's unapplied ends; processed is valid minus skipped. Only the
+    per-stream counts (two rows each) are joined.
+    """
     decoded = decode_trip_events(trip_events(records))
     _, ends = fold_trips(decoded)
-    skipped_seq = ends.where(~F.col("applied")).select("seq", F.lit(True).alias("_skipped"))
-    marked = decoded.select("seq", "stream", "reason").join(skipped_seq, "seq", "left")
-    streams = marked.sparkSession.createDataFrame([(START,), (END,)], "stream string")
-    counts = marked.groupBy("stream").agg(
-        F.count_if(F.col("reason").isNull() & F.col("_skipped").isNull()).alias("processed"),
-        F.count_if(F.col("reason").isNotNull()).alias("errors"),
-        F.count_if(F.col("_skipped").isNotNull()).alias("skipped"))
-    return (streams.join(counts, "stream", "left")
-            .select("stream", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                                for c in ("processed", "errors", "skipped")]))
+    counts = decoded.groupBy("stream").agg(
+        F.count_if(F.col("reason").isNull()).alias("valid"),
+        F.count_if(F.col("reason").isNotNull()).alias("errors"))
+    skipped = ends.where(~F.col("applied")).groupBy("stream").agg(
+        F.count(F.lit(1)).alias("skipped"))
+    streams = records.sparkSession.createDataFrame([(START,), (END,)], "stream string")
+    joined = streams.join(counts, "stream", "left").join(skipped, "stream", "left")
+    valid, errors, skip = (F.coalesce(F.col(c), F.lit(0)) for c in ("valid", "errors", "skipped"))
+    return joined.select("stream", (valid - skip).cast("bigint").alias("processed"),
+                         errors.cast("bigint").alias("errors"), skip.cast("bigint").alias("skipped"))
 
 
 def trip_details_by_id(trips: DataFrame, ids: DataFrame) -> DataFrame:
