@@ -138,3 +138,26 @@ def test_trip_queries_match_sql(spark, sf001, odd):
                      "trip_event_outcomes", "trip_details_by_id"]:
             assert_matches(getattr(trips, f"{name}_from_tables")(spark, data), data,
                            getattr(trips, f"{name.upper()}_SQL"))
+
+
+def test_trip_stream_restart_neither_loses_nor_repeats(spark, sf0001, scratch):
+    recs = spark.read.parquet(os.path.join(sf0001, "stream_records.parquet"))
+    from pyspark.sql import Window
+    bucket = F.least(F.floor(F.percent_rank().over(Window.orderBy("seq")) * 4), F.lit(3))
+    staged = recs.withColumn("_b", bucket)
+    source = os.path.join(scratch, "records")
+    root, ckpt = os.path.join(scratch, "trips"), os.path.join(scratch, "ckpt")
+    for first, last in ((0, 1), (2, 3)):
+        for i in range(first, last + 1):
+            (staged.where(F.col("_b") == i).drop("_b").coalesce(1).sortWithinPartitions("seq")
+             .write.parquet(os.path.join(source, f"part={i:03d}")))
+        jobs.start_trip_fold(spark, os.path.join(source, "*"), root, ckpt, available_now=True,
+                             max_files_per_trigger=1).awaitTermination()
+    # A run with nothing new changes nothing.
+    jobs.start_trip_fold(spark, os.path.join(source, "*"), root, ckpt,
+                         available_now=True).awaitTermination()
+    streamed = sorted(tuple(r) for r in jobs.current_trip_state(spark, root).collect())
+    assert streamed == sorted(tuple(r) for r in trips.trip_details(recs).collect())
+    dead = spark.read.parquet(os.path.join(root, "outputs", "quarantined_trip_events"))
+    assert sorted(r.seq for r in dead.collect()) == \
+        sorted(r.seq for r in trips.quarantined_trip_events(recs).collect())
