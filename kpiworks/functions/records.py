@@ -86,3 +86,22 @@ def to_double(text: Column | str) -> Column:
 def to_int(text: Column | str, type_name: str = "int") -> Column:
     """Integer from text; NULL when blank or not an integer (``'4.0'`` is not one)."""
     return F.trim(_col(text)).try_cast(type_name)
+
+
+def encode_records(df, key_col: str, columns: list[str] | None = None):
+    """Table rows as keyed stream records: ``partition_key`` and ``data``, a UTF-8 JSON object
+    holding every value as text (NULL values are left out), as producers send them."""
+    cols = columns or df.columns
+    payload = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in cols]))
+    return df.select(F.col(key_col).cast("string").alias("partition_key"),
+                     F.encode(payload, "UTF-8").alias("data"))
+
+
+def decode_envelope(text: Column | str) -> Column:
+    """Base64 text of a delivery envelope to its payload bytes; NULL when not valid Base64."""
+    return F.try_to_binary(_col(text), F.lit("base64"))
+
+
+def encode_envelope(data: Column | str) -> Column:
+    """Payload bytes to single-line Base64 text (the line breaks ``base64`` inserts removed)."""
+    return F.regexp_replace(F.base64(_col(data)), r"[\r\n]", "")

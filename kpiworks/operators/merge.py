@@ -110,3 +110,24 @@ def assign_surrogate_keys(existing: DataFrame, new_rows: DataFrame, id_col: str,
             .join(F.broadcast(offsets), F.col("_range").eqNullSafe(F.col("_orange")))
             .withColumn(id_col, (start + F.col("_offset") + F.col("_rn")).cast("bigint"))
             .drop("_range", "_orange", "_rn", "_offset"))
+
+
+def merge_audited(target: DataFrame, source: DataFrame, keys: Sequence[str], audit_col: str,
+                  now: Column) -> DataFrame:
+    """``merge_upsert`` that stamps ``now`` into ``audit_col`` on updated and inserted rows."""
+    return merge_upsert(target, source, keys, stamp={audit_col: now})
+
+
+def update_existing(target: DataFrame, patch: DataFrame, keys: Sequence[str], order: str,
+                    fields: Sequence[str]) -> DataFrame:
+    """Overlay patch fields on existing items; patches of unknown keys are ignored.
+
+    A patch supplies a field when it is non-NULL; per key and field the supplying patch with
+    the greatest ``order`` wins. Items without a patch stay as they are.
+    """
+    aggs = [F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.col(order))).alias(f"_p_{f}")
+            for f in fields]
+    latest = patch.groupBy(*keys).agg(*aggs)
+    joined = target.join(latest, list(keys), "left")
+    return joined.select(*[F.coalesce(F.col(f"_p_{c}"), F.col(c)).cast(target.schema[c].dataType)
+                           .alias(c) if c in fields else F.col(c) for c in target.columns])

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from kpiworks.functions.records import (field, is_decimal_text, named, to_decimal, to_double,
                                         to_int, with_payload)
+from kpiworks.operators.relational import lookup_keyed
+from kpiworks.sources.lake import write_json_snapshot
 from kpiworks.sources.tables import read_table
 
 START, END = "trip_start", "trip_end"
@@ -187,7 +189,7 @@ def trip_event_outcomes(records: DataFrame) -> DataFrame:
 def trip_details_by_id(trips: DataFrame, ids: DataFrame) -> DataFrame:
     """Current state of the trips whose id is in ``ids`` (a frame with a ``trip_id`` column,
     any size, repeats allowed): a semi join, so each trip appears once."""
-    return trips.join(ids.select("trip_id"), "trip_id", "left_semi")
+    return lookup_keyed(trips, ids, ["trip_id"])
 
 
 # ---------------------------------------------------------------------------- reports
@@ -210,6 +212,13 @@ def daily_trip_fares(trips: DataFrame, completed_only: bool = False) -> DataFram
                         F.col("total_fare").cast("double") / F.col("count_trips")))
 
 
+def run_daily_trip_fares(trips: DataFrame, output_root: str, run_ts: str,
+                         completed_only: bool = False) -> str:
+    """Write the fare report of the current trip state as a new JSON snapshot stamped with
+    the run time (one line per date); returns its folder."""
+    return write_json_snapshot(daily_trip_fares(trips, completed_only), output_root, run_ts)
+
+
 def completed_trip_summary(trips: DataFrame) -> DataFrame:
     t = trips.where(F.col("is_completed") & F.col("pickup_datetime").isNotNull())
     return (t.groupBy(F.substring("pickup_datetime", 1, 10).alias("pickup_date"))

@@ -62,3 +62,12 @@ def unstage(spark: SparkSession, path: str) -> None:
     """Remove a folder written by ``stage`` in this run."""
     p, fs = _fs_path(spark, path)
     fs.delete(p, True)
+
+
+def write_json_snapshot(df: DataFrame, root: str, run_ts: str) -> str:
+    """Write a result as a new JSON snapshot named by its run time (one line per row)."""
+    import os
+
+    path = os.path.join(root, f"run_ts={run_ts}")
+    df.write.mode("overwrite").json(path)
+    return path

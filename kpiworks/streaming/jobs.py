@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kpiworks.plans import clickstream, telemetry, trips
 from kpiworks.session import use_utc
-from kpiworks.sources.lake import list_names, path_exists
+from kpiworks.sources.lake import list_names, path_exists, write_json_snapshot
 
 RECORD_SCHEMA = ("seq bigint, stream string, partition_key string, arrived_at timestamp, "
                  "data binary")
@@ -178,7 +178,7 @@ def fold_trip_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     dates = (trips.typed_trips(folded).where(F.col("pickup_datetime").isNotNull())
              .select(F.substring("pickup_datetime", 1, 10).alias("pickup_date")).distinct())
     fares = trips.daily_trip_fares(current).join(dates, "pickup_date", "left_semi")
-    fares.write.mode("overwrite").json(os.path.join(out, "daily_trip_fares", tag))
+    write_json_snapshot(fares, os.path.join(out, "daily_trip_fares"), f"batch-{batch_id:012d}")
 
 
 def start_trip_fold(spark: SparkSession, source_path: str, root: str, checkpoint: str,
