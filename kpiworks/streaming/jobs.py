@@ -79,13 +79,15 @@ def coverage_window_stream(records: DataFrame, keys: list[str], aggs: list) -> D
 
 def start_coverage_windows(spark: SparkSession, source_path: str, output_root: str,
                            checkpoint_root: str, trigger: str = "20 seconds",
-                           available_now: bool = False) -> dict[str, StreamingQuery]:
+                           available_now: bool = False,
+                           max_files_per_trigger: int | None = None) -> dict[str, StreamingQuery]:
     """Start the three window queries; each reads the source itself and has its own checkpoint
     (the checkpoint fixes shuffle partitions and state, so a restart neither loses nor repeats
     windows). Partition columns are written as text."""
     queries = {}
     for name, (keys, aggs, partitions) in COVERAGE_OUTPUTS.items():
-        out = coverage_window_stream(read_records(spark, source_path), keys, aggs())
+        out = coverage_window_stream(read_records(spark, source_path, max_files_per_trigger),
+                                     keys, aggs())
         writer = (out.writeStream.format("parquet").outputMode("append")
                   .partitionBy(*partitions)
                   .option("checkpointLocation", os.path.join(checkpoint_root, name)))

@@ -154,3 +154,31 @@ def test_coverage_window_streams(spark, sf0001, scratch):
     hours = spark.table("status_count").select("partition_hour").distinct().collect()
     assert all(isinstance(r.partition_hour, str) and len(r.partition_hour) == 2 for r in hours)
     assert spark.table("signal_strength_by_operator").count() > 0
+
+
+def test_coverage_windows_survive_a_restart(spark, sf0001, scratch):
+    recs = spark.read.parquet(os.path.join(sf0001, "stream_records.parquet"))
+    bucket = F.least(F.floor(F.percent_rank().over(Window.orderBy("seq")) * 4), F.lit(3))
+    staged = recs.withColumn("_b", bucket)
+
+    def write(src, parts):
+        for i in parts:
+            (staged.where(F.col("_b") == i).drop("_b").coalesce(1).sortWithinPartitions("seq")
+             .write.parquet(os.path.join(src, f"part={i:03d}")))
+
+    def run(src, out, ck):
+        qs = jobs.start_coverage_windows(spark, os.path.join(src, "*"), out, ck,
+                                         available_now=True, max_files_per_trigger=1)
+        for q in qs.values():
+            q.awaitTermination()
+
+    once_src, twice_src = os.path.join(scratch, "a"), os.path.join(scratch, "b")
+    write(once_src, range(4))
+    run(once_src, os.path.join(scratch, "out_a"), os.path.join(scratch, "ck_a"))
+    for parts in ((0, 1), (2, 3)):
+        write(twice_src, parts)
+        run(twice_src, os.path.join(scratch, "out_b"), os.path.join(scratch, "ck_b"))
+    for name in jobs.COVERAGE_OUTPUTS:
+        a = _rows(jobs.read_coverage_table(spark, os.path.join(scratch, "out_a"), name))
+        b = _rows(jobs.read_coverage_table(spark, os.path.join(scratch, "out_b"), name))
+        assert a == b and len(a) > 0
