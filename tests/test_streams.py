@@ -161,3 +161,26 @@ def test_trip_stream_restart_neither_loses_nor_repeats(spark, sf0001, scratch):
     dead = spark.read.parquet(os.path.join(root, "outputs", "quarantined_trip_events"))
     assert sorted(r.seq for r in dead.collect()) == \
         sorted(r.seq for r in trips.quarantined_trip_events(recs).collect())
+
+
+def test_state_store_trip_fold_equals_batch(spark, sf0001, scratch):
+    from pyspark.sql import Window
+
+    from kpiworks.streaming import trip_state
+
+    recs = spark.read.parquet(os.path.join(sf0001, "stream_records.parquet"))
+    bucket = F.least(F.floor(F.percent_rank().over(Window.orderBy("seq")) * 4), F.lit(3))
+    staged = recs.withColumn("_b", bucket)
+    source = os.path.join(scratch, "records")
+    root, ckpt = os.path.join(scratch, "trips"), os.path.join(scratch, "ckpt")
+    for parts in ((0, 1), (2, 3)):
+        for i in parts:
+            (staged.where(F.col("_b") == i).drop("_b").coalesce(1).sortWithinPartitions("seq")
+             .write.parquet(os.path.join(source, f"part={i:03d}")))
+        for q in trip_state.start_trip_state(spark, os.path.join(source, "*"), root, ckpt,
+                                             available_now=True, max_files_per_trigger=1):
+            q.awaitTermination()
+    got = sorted(tuple(r) for r in trip_state.current_trips(spark, root).collect())
+    assert got == sorted(tuple(r) for r in trips.trip_details(recs).collect())
+    unapplied = {r.seq for r in spark.read.parquet(os.path.join(root, "unapplied_trip_ends")).collect()}
+    assert unapplied == {r.seq for r in trips.unapplied_trip_ends(recs).collect()}
