@@ -105,11 +105,40 @@ def start_trip_state(spark: SparkSession, source_path: str, root: str, checkpoin
     return [fold, dead]
 
 
-def current_trips(spark: SparkSession, root: str) -> DataFrame:
-    """The trip table: each trip's latest change (a keyed aggregation over the change log)."""
+def _latest(changes: DataFrame) -> DataFrame:
+    cols = ["start_seq", *FIELDS, "is_completed", "batch_id"]
+    return (changes.groupBy("trip_id")
+            .agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("s"))
+            .select("trip_id", "s.*"))
+
+
+def _changes_after_base(spark: SparkSession, root: str) -> DataFrame:
+    """The compacted base (if any) plus the changes of later batches; the batch filter prunes
+    the older change partitions from the scan."""
+    from kpiworks.sources.versions import current_version
+
     changes = spark.read.parquet(os.path.join(root, "changes"))
-    cols = ["start_seq", *FIELDS, "is_completed"]
-    latest = (changes.groupBy("trip_id")
-              .agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("s"))
-              .select("trip_id", "s.*"))
-    return trips.typed_trips(latest)
+    base_path = current_version(spark, root, "base")
+    if base_path is None:
+        return changes
+    base = spark.read.parquet(base_path)
+    # The base's last batch, read as one small value, makes the filter a literal that prunes
+    # the change partitions before the scan.
+    upto = base.agg(F.max("batch_id")).first()[0]
+    return base.unionByName(changes.where(F.col("batch_id") > F.lit(upto)))
+
+
+def compact_trip_changes(spark: SparkSession, root: str) -> str:
+    """Write the latest change per trip as a new base version, so reads of the current table
+    skip the change partitions it covers."""
+    from kpiworks.sources.versions import publish
+
+    latest = _latest(_changes_after_base(spark, root))
+    upto = latest.agg(F.max("batch_id")).first()[0]
+    return publish(latest, root, "base", int(upto))
+
+
+def current_trips(spark: SparkSession, root: str) -> DataFrame:
+    """The trip table: each trip's latest change (a keyed aggregation over the compacted base
+    and the newer change log)."""
+    return trips.typed_trips(_latest(_changes_after_base(spark, root)))

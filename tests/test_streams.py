@@ -180,6 +180,8 @@ def test_state_store_trip_fold_equals_batch(spark, sf0001, scratch):
         for q in trip_state.start_trip_state(spark, os.path.join(source, "*"), root, ckpt,
                                              available_now=True, max_files_per_trigger=1):
             q.awaitTermination()
+        if parts == (0, 1):
+            trip_state.compact_trip_changes(spark, root)
     got = sorted(tuple(r) for r in trip_state.current_trips(spark, root).collect())
     assert got == sorted(tuple(r) for r in trips.trip_details(recs).collect())
     unapplied = {r.seq for r in spark.read.parquet(os.path.join(root, "unapplied_trip_ends")).collect()}
