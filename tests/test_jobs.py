@@ -43,7 +43,8 @@ def test_music_daily_job(spark, sf0001, scratch):
             part = part.select("listen_time", "track_id", "user_id")
         _write_csv(part, staging, f"plays-{i}.csv")
         os.rename(os.path.join(staging, f"plays-{i}.csv"), os.path.join(incoming, f"plays-{i}.csv"))
-        assert music.run_music_daily(spark, incoming, sf0001, arch, wh, ck) == [i]
+        assert music.run_music_daily(spark, incoming, sf0001, arch, wh, ck,
+                                     run_date="2026-05-01") == [i]
     assert music.run_music_daily(spark, incoming, sf0001, arch, wh, ck) == []
     assert os.listdir(incoming) == [] and len(os.listdir(arch)) == 2
     genre = spark.read.parquet(current_version(spark, wh, "genre_daily_kpis"))
