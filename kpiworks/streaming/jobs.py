@@ -96,16 +96,20 @@ def start_coverage_windows(spark: SparkSession, source_path: str, output_root: s
     return queries
 
 
+# Value columns of each window output, for reading it back with declared types.
+COVERAGE_VALUES = {"signal_strength_by_operator": "average_signal double",
+                   "gps_precision_by_provider": "average_precision double, average_satellites double",
+                   "status_count": "status_count bigint"}
+
+
 def read_coverage_table(spark: SparkSession, output_root: str, name: str) -> DataFrame:
-    """A window output read back with its partition columns kept as text (``'00'`` stays
-    ``'00'``, a postal code like ``'250236.0'`` is not turned into a number)."""
-    keys, aggs, partitions = COVERAGE_OUTPUTS[name]
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
-    df = spark.read.parquet(os.path.join(output_root, name))
-    cols = ["window_start", "window_end", *keys, "partition_hour",
-            *[c for c in df.columns if c not in ("window_start", "window_end", *keys,
-                                                  "partition_hour")]]
-    return df.select(*cols)
+    """A window output read back with a declared schema, so its partition columns stay text
+    (``'00'`` stays ``'00'``, a postal code like ``'250236.0'`` is not turned into a number)."""
+    keys, _, _ = COVERAGE_OUTPUTS[name]
+    schema = ", ".join(["window_start timestamp", "window_end timestamp",
+                        *[f"{k} string" for k in keys], "partition_hour string",
+                        COVERAGE_VALUES[name]])
+    return spark.read.schema(schema).parquet(os.path.join(output_root, name))
 
 
 def register_coverage_tables(spark: SparkSession, output_root: str) -> None:

@@ -2,7 +2,6 @@ import datetime as dt
 import json
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from kpiworks.operators.ordered import max_before
@@ -98,8 +97,8 @@ def test_trip_stream_equals_batch(spark, sf0001, scratch):
     source = os.path.join(scratch, "records")
     recs = spark.read.parquet(os.path.join(sf0001, "stream_records.parquet"))
     # Several files in arrival order, so the stream folds over several micro-batches.
-    (recs.withColumn("_f", F.floor(F.percent_rank().over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("seq")) * 4))
+    from pyspark.sql import Window
+    (recs.withColumn("_f", F.floor(F.percent_rank().over(Window.orderBy("seq")) * 4))
      .repartition(4, "_f").sortWithinPartitions("seq").drop("_f").write.parquet(source))
     root, ckpt = os.path.join(scratch, "trips"), os.path.join(scratch, "ckpt")
     q = jobs.start_trip_fold(spark, source, root, ckpt, available_now=True, max_files_per_trigger=1)
