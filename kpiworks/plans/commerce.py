@@ -227,10 +227,12 @@ def run_order_arrivals(spark: SparkSession, watched_dir: str, archive_dir: str,
         category = category_wise_summary(summary)
         daily = daily_order_summary(summary)
         publish(replace_by_key(read_current(spark, warehouse_root, "category_wise_summary",
-                                            CATEGORY_SCHEMA), category, ["order_date", "category"]),
+                                            CATEGORY_SCHEMA, before=batch_id),
+                               category, ["order_date", "category"]),
                 warehouse_root, "category_wise_summary", batch_id)
         publish(replace_by_key(read_current(spark, warehouse_root, "daily_order_summary",
-                                            DAILY_SCHEMA), daily, ["order_date"]),
+                                            DAILY_SCHEMA, before=batch_id),
+                               daily, ["order_date"]),
                 warehouse_root, "daily_order_summary", batch_id)
         opened.append(batch_id)
 

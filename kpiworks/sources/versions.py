@@ -23,17 +23,23 @@ def version_name(version: int | str) -> str:
     return f"v={version:012d}" if isinstance(version, int) else f"v={version}"
 
 
-def current_version(spark: SparkSession, root: str, name: str) -> str | None:
-    """Folder of the newest complete version of a table, or None."""
+def current_version(spark: SparkSession, root: str, name: str,
+                    before: int | str | None = None) -> str | None:
+    """Folder of the newest complete version of a table (older than ``before`` if given), or
+    None. ``before`` lets a rerun of a failed run read the versions preceding its own."""
     base = os.path.join(root, name)
+    limit = version_name(before) if before is not None else None
     done = [v for v in sorted(list_names(spark, base), reverse=True)
-            if v.startswith("v=") and path_exists(spark, os.path.join(base, v, "_SUCCESS"))]
+            if v.startswith("v=") and (limit is None or v < limit)
+            and path_exists(spark, os.path.join(base, v, "_SUCCESS"))]
     return os.path.join(base, done[0]) if done else None
 
 
-def read_current(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
-    """The current version of a table; an empty table of ``schema`` before the first one."""
-    path = current_version(spark, root, name)
+def read_current(spark: SparkSession, root: str, name: str, schema: str,
+                 before: int | str | None = None) -> DataFrame:
+    """The current version of a table (older than ``before`` if given); an empty table of
+    ``schema`` before the first one."""
+    path = current_version(spark, root, name, before)
     if path is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)

@@ -109,6 +109,8 @@ def test_listing_refresh_job(spark, sf0001, scratch):
     listings.run_listing_refresh(spark, *src, wh, 1, now)
     fact1 = _rows(spark.read.parquet(current_version(spark, wh, "fact_apartment_viewings")))
     listings.run_listing_refresh(spark, *src, wh, 2, now)
+    # Running the same run again (as after a failure) reads the versions before it.
+    listings.run_listing_refresh(spark, *src, wh, 2, now)
     fact2 = _rows(spark.read.parquet(current_version(spark, wh, "fact_apartment_viewings")))
     assert fact1 == fact2 and len({r[0] for r in fact2}) == len(fact2)
     state = {r.table_name: r.last_extracted_value
