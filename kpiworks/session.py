@@ -22,6 +22,20 @@ RUNTIME_SETTINGS = {
 }
 
 
+# Suggested settings for large clusters (not applied by the jobs; a deployment sets them):
+# many shuffle partitions that adaptive execution coalesces to about 256 MB each, larger scan
+# splits, skewed partitions split when five times the median, and the RocksDB state store for
+# the state-store trip fold, whose state grows with the number of trips.
+SCALE_SETTINGS = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def use_utc(spark: SparkSession) -> None:
     """Report dates and hours in UTC."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
