@@ -193,12 +193,12 @@ def run_order_arrivals(spark: SparkSession, watched_dir: str, archive_dir: str,
 
     from kpiworks.operators.merge import replace_by_key
     from kpiworks.operators.quality import gate_files
-    from kpiworks.sources.versions import move_files, publish, read_current, watch_new_files
+    from kpiworks.sources.versions import (archive_recorded, publish, read_current,
+                                           record_processed, watch_new_files)
 
     contracts = {"shop_orders": (ORDER_CONTRACT, ORDER_TYPES),
                  "order_lines": (LINE_CONTRACT, LINE_TYPES)}
     opened: list[int] = []
-    processed: list[str] = []
 
     def handle(paths: list[str], batch_id: int) -> None:
         reports, admitted = [], {}
@@ -220,8 +220,8 @@ def run_order_arrivals(spark: SparkSession, watched_dir: str, archive_dir: str,
                            .withColumn("passes", F.coalesce("passes", F.lit(False))))
         gated.write.mode("overwrite").parquet(
             os.path.join(warehouse_root, "file_reports", f"batch={batch_id}"))
-        processed.extend(paths)
         if not all(r.gate_open for r in gated.select("gate_open").distinct().collect()):
+            record_processed(spark, warehouse_root, batch_id, paths)
             return
         summary = order_category_summary(admitted["shop_orders"], admitted["order_lines"])
         category = category_wise_summary(summary)
@@ -234,9 +234,10 @@ def run_order_arrivals(spark: SparkSession, watched_dir: str, archive_dir: str,
                                             DAILY_SCHEMA, before=batch_id),
                                daily, ["order_date"]),
                 warehouse_root, "daily_order_summary", batch_id)
+        record_processed(spark, warehouse_root, batch_id, paths)
         opened.append(batch_id)
 
     watch_new_files(spark, watched_dir, checkpoint_dir, handle, glob="*.csv",
                     recursive=True).awaitTermination()
-    move_files(spark, processed, archive_dir)
+    archive_recorded(spark, warehouse_root, archive_dir)
     return opened

@@ -92,3 +92,32 @@ def move_files(spark: SparkSession, paths: list[str], target_dir: str) -> int:
             if fs.rename(src, jvm.org.apache.hadoop.fs.Path(target, src.getName())):
                 moved += 1
     return moved
+
+
+def record_processed(spark: SparkSession, root: str, batch_id: int, paths: list[str]) -> None:
+    """Remember the files a batch processed (rewritten if the batch is retried)."""
+    (spark.createDataFrame([(p,) for p in paths], "path string").write.mode("overwrite")
+     .parquet(os.path.join(root, "_processed_files", f"batch={batch_id}")))
+
+
+def archive_recorded(spark: SparkSession, root: str, archive_dir: str) -> int:
+    """Move the recorded files of batches not yet archived, then mark those batches archived.
+
+    Batches that a crashed run processed but did not archive are picked up by the next run;
+    archived batches are skipped without touching the file system.
+    """
+    recorded_path = os.path.join(root, "_processed_files")
+    if not path_exists(spark, recorded_path):
+        return 0
+    recorded = spark.read.schema("path string, batch int").parquet(recorded_path)
+    done_path = os.path.join(root, "_archived_batches")
+    if path_exists(spark, done_path):
+        recorded = recorded.join(spark.read.schema("batch int").parquet(done_path), "batch",
+                                 "left_anti")
+    pending = recorded.collect()
+    moved = move_files(spark, [r.path for r in pending], archive_dir)
+    batches = sorted({r.batch for r in pending})
+    if batches:
+        (spark.createDataFrame([(b,) for b in batches], "batch int").write.mode("append")
+         .parquet(done_path))
+    return moved
