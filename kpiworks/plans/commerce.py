@@ -12,11 +12,19 @@ and no row-level distinct aggregation is needed.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from kpiworks.functions.time import parse_export_time
+from kpiworks.operators.merge import replace_by_key
+from kpiworks.operators.quality import csv_file_headers, file_contract_report, gate_files
+from kpiworks.sources.files import read_csv_by_header
 from kpiworks.sources.tables import read_table
+from kpiworks.sources.versions import (archive_recorded, publish, read_current, record_processed,
+                                       watch_new_files)
 
 
 def order_category_summary(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -120,8 +128,6 @@ def with_file_path(df: DataFrame) -> DataFrame:
 def order_file_validation(orders_files: DataFrame, lines_files: DataFrame) -> DataFrame:
     """Per arriving file: failing contract columns, whether the file, its dataset and the
     whole batch pass. Only rows of passing files are admitted (``admitted_rows``)."""
-    from kpiworks.operators.quality import file_contract_report, gate_files
-
     reports = (file_contract_report(orders_files, "shop_orders", ORDER_CONTRACT)
                .unionByName(file_contract_report(lines_files, "order_lines", LINE_CONTRACT)))
     return gate_files(reports)
@@ -151,10 +157,6 @@ def validate_files(spark: SparkSession, paths: list[str], dataset: str,
                    ) -> tuple[DataFrame, DataFrame]:
     """Contract report for arriving CSV files (one row per file, header-only files included)
     and the files' rows (``columns``, default the contract's) read by header name as text."""
-    from pyspark.sql.types import StringType, StructField, StructType
-
-    from kpiworks.operators.quality import csv_file_headers, file_contract_report
-
     text_schema = StructType([StructField(c, StringType()) for c in (columns or list(contract))])
     headers = csv_file_headers(spark, paths)
     rows = with_file_path_of_csv(spark, paths, text_schema)
@@ -173,8 +175,6 @@ def validate_files(spark: SparkSession, paths: list[str], dataset: str,
 
 def with_file_path_of_csv(spark: SparkSession, paths: list[str], schema) -> DataFrame:
     """Rows of header CSV files matched to ``schema`` by column name, with their file path."""
-    from kpiworks.sources.files import read_csv_by_header
-
     return read_csv_by_header(spark, paths, schema, with_file_path=True)
 
 
@@ -189,13 +189,6 @@ def run_order_arrivals(spark: SparkSession, watched_dir: str, archive_dir: str,
     whole items by key (the last write wins). Processed files move to ``archive_dir``.
     Returns the ids of the batches whose gate was open.
     """
-    import os
-
-    from kpiworks.operators.merge import replace_by_key
-    from kpiworks.operators.quality import gate_files
-    from kpiworks.sources.versions import (archive_recorded, publish, read_current,
-                                           record_processed, watch_new_files)
-
     contracts = {"shop_orders": (ORDER_CONTRACT, ORDER_TYPES),
                  "order_lines": (LINE_CONTRACT, LINE_TYPES)}
     opened: list[int] = []

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kpiworks.session import scratch_path
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Overwrite a Parquet dataset (optionally Hive-partitioned)."""
@@ -51,8 +54,6 @@ def stage(spark: SparkSession, df: DataFrame, name: str) -> tuple[DataFrame, str
     """Write ``df`` once to a new folder under the cluster's checkpoint folder and read it
     back, so several outputs built from it do not recompute it (and its lineage is cut).
     Returns the staged frame and its folder, which the caller removes with ``unstage``."""
-    from kpiworks.session import scratch_path
-
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path), path
@@ -66,8 +67,6 @@ def unstage(spark: SparkSession, path: str) -> None:
 
 def write_json_snapshot(df: DataFrame, root: str, run_ts: str) -> str:
     """Write a result as a new JSON snapshot named by its run time (one line per row)."""
-    import os
-
     path = os.path.join(root, f"run_ts={run_ts}")
     df.write.mode("overwrite").json(path)
     return path
