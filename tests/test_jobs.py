@@ -185,3 +185,40 @@ def test_coverage_windows_survive_a_restart(spark, sf0001, scratch):
         a = _rows(jobs.read_coverage_table(spark, os.path.join(scratch, "out_a"), name))
         b = _rows(jobs.read_coverage_table(spark, os.path.join(scratch, "out_b"), name))
         assert a == b and len(a) > 0
+
+
+def test_retried_click_batch_replaces_its_rows(spark, sf0001, scratch):
+    recs = spark.read.parquet(os.path.join(sf0001, "stream_records.parquet")) \
+        .where(F.col("stream") == "clicks")
+    table, dead = os.path.join(scratch, "clicks"), os.path.join(scratch, "dead")
+    for _ in range(2):
+        jobs.deliver_click_batch(recs, 7, table, dead)
+    assert spark.read.parquet(table).count() == clickstream.enrich_clickstream(recs).count()
+
+
+def test_order_gate_stays_closed_when_a_dataset_has_no_passing_file(spark, sf0001, scratch):
+    orders = read_table(spark, sf0001, "shop_orders")
+    watched = os.path.join(scratch, "in")
+    os.makedirs(os.path.join(watched, "shop_orders"))
+    os.makedirs(os.path.join(watched, "order_lines"))
+    _write_csv(orders, os.path.join(watched, "shop_orders"), "o.csv")
+    # A made-up line file whose only line has a price that is not a number.
+    with open(os.path.join(watched, "order_lines", "l.csv"), "w") as fh:
+        fh.write("id,order_id,user_id,product_id,category,sale_price,status,created_at\n"
+                 "1,1,1,1,c,abc,Complete,2026-03-01 10:00:00\n")
+    wh, arch = os.path.join(scratch, "wh"), os.path.join(scratch, "archive")
+    assert commerce.run_order_arrivals(spark, watched, arch, wh, os.path.join(scratch, "ck")) == []
+    rep = {os.path.basename(r.file_path): r for r in
+           spark.read.parquet(os.path.join(wh, "file_reports")).collect()}
+    assert rep["l.csv"].failing_columns == ["sale_price"] and not rep["l.csv"].gate_open
+    assert current_version(spark, wh, "daily_order_summary") is None
+    assert sorted(os.listdir(arch)) == ["l.csv", "o.csv"]
+
+
+def test_inputs_ready_reports_an_empty_dataset(spark, sf0001):
+    from kpiworks.operators.quality import inputs_ready
+    tables = {n: read_table(spark, sf0001, n) for n in ("plays", "tracks", "listeners")}
+    tables["tracks"] = tables["tracks"].limit(0)
+    rep = {r.dataset: r for r in inputs_ready(spark, tables).collect()}
+    assert not rep["tracks"].has_rows and rep["plays"].has_rows
+    assert not any(r.ready for r in rep.values())
