@@ -118,6 +118,8 @@ def test_listing_refresh_job(spark, sf0001, scratch):
     expected = {r.table_name: r.last_extracted_value
                 for r in listings.load_state_after_run_from_tables(spark, sf0001).collect()}
     assert state == expected
+    users = _rows(spark.read.parquet(current_version(spark, wh, "dim_users")))
+    assert users == _rows(listings.dim_users_from_tables(spark, sf0001))
 
 
 def test_rental_metrics_job(spark, sf0001, scratch):
