@@ -29,7 +29,7 @@ from kpiworks.llm.arrays import mixed, text_bytes
 from kpiworks.sources.tables import read_table
 
 COVER, MODULUS = (0, 1, 3, 13, 32, 36, 43, 52), 57
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 4 << 20
 #: A stretch ends where its first suffix's name is divisible by this.
 STRETCH = 32
 _SAMPLED = np.isin(np.arange(MODULUS), COVER)
@@ -62,28 +62,56 @@ def names_of_27(data: np.ndarray) -> np.ndarray:
     return out
 
 
+def steps_of(size: int) -> list[int]:
+    """Where names of 27 bytes lie that together span ``size`` bytes; an odd number of them."""
+    steps = np.linspace(0, size - 27, max(-(-size // 27), 2)).astype(int).tolist()
+    return steps if len(steps) % 2 else [*steps, steps[-1]]
+
+
 def longer(names: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
     """Names of ``size`` bytes (27 or more) from positions ``at`` on, from names of 27 bytes."""
-    steps = np.linspace(0, size - 27, max(-(-size // 27), 2)).astype(int)
-    steps = [*steps, steps[-1]] if len(steps) % 2 == 0 else steps
-    h = names[at]
-    for left, right in zip(steps[1::2], steps[2::2]):
+    first, *rest = steps_of(size)
+    h = names[at + first]
+    for left, right in zip(rest[::2], rest[1::2]):
         h = triple(h, names[at + left], names[at + right])
     return h
 
 
+def all_longer(names: np.ndarray, size: int) -> np.ndarray:
+    """Names of ``size`` bytes from every position on; 0 where fewer are left."""
+    out = np.zeros(len(names), np.uint64)
+    first, *rest = steps_of(size)
+    end = max(len(names) - size + 1, 0)
+    for at in range(0, end, _BLOCK):
+        to = min(at + _BLOCK, end)
+        h = names[at + first:to + first]
+        for left, right in zip(rest[::2], rest[1::2]):
+            h = triple(h, names[at + left:to + left], names[at + right:to + right])
+        out[at:to] = h
+    return out
+
+
 class SortedNames:
     """The different names of a piece in order, cut into ranges by their highest bits."""
 
-    def __init__(self, names: np.ndarray, bits: int) -> None:
-        self.keys, self.first, self.back, self.times = np.unique(
-            names, return_index=True, return_inverse=True, return_counts=True)
+    def __init__(self, names: np.ndarray, bits: int, track: bool = True) -> None:
+        order = np.argsort(names) if track else None
+        keys = names[order] if track else np.sort(names)
+        new = np.ones(len(keys), bool)
+        new[1:] = keys[1:] != keys[:-1]
+        self.keys = keys[new]
+        if track:
+            begin = np.flatnonzero(new)
+            self.back = np.empty(len(keys), np.int32)
+            self.back[order] = np.cumsum(new, dtype=np.int32) - 1
+            self.first = np.minimum.reduceat(order, begin) if len(keys) else order
+            self.times = np.diff(np.append(begin, len(keys)))
         self.edges = np.searchsorted(self.keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1)) if bits \
             else np.array([0, len(self.keys)])
 
     def rows(self, piece: int, width: int) -> tuple[list, list, list]:
         """For each range its number, the piece and the lowest ``width`` bytes of its names."""
-        raw = self.keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
+        raw = self.keys.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :width]
         some = np.flatnonzero(np.diff(self.edges))
         return (some.tolist(), [piece] * len(some), [raw[self.edges[b]:self.edges[b + 1]].tobytes() for b in some])
 
@@ -105,43 +133,58 @@ def narrowed(names: np.ndarray, bits: int) -> np.ndarray:
 class PieceOfCorpus:
     """The documents of one piece and the names of their suffixes."""
 
-    def __init__(self, rows: pa.Table, text: str, length: int, bits: int) -> None:
+    def __init__(self, rows: pa.Table, text: str, length: int) -> None:
         self.data, self.offs = text_bytes(rows[text].combine_chunks())
-        self.length, self.bits = length, bits
-        n = np.diff(self.offs)
-        place = np.arange(len(self.data)) - np.repeat(self.offs[:-1], n)
-        left = np.repeat(n, n) - place
+        self.length = length
         self.names = names_of_27(self.data)
-        span = length - MODULUS + 1
-        self.sampled = np.flatnonzero(_SAMPLED[place % MODULUS] & (left >= span))
-        self.whole = np.flatnonzero(left >= length)
-        self.suffixes = longer(self.names, self.whole, length)
-        cut = (self.suffixes % np.uint64(STRETCH) == 0) | (place[self.whole] == 0)
-        cut[:1] = True
-        self.stretch = np.flatnonzero(cut)
-        sums = mixed(np.add.reduceat(mixed(self.suffixes), self.stretch)) if len(cut) else self.suffixes
-        self.cover = SortedNames(narrowed(np.concatenate([longer(self.names, self.sampled, span), sums]), bits), bits)
 
-    def unsettled(self, elsewhere: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which whole suffixes repeat for certain, and which need a comparison of their own."""
-        k, cover = len(self.sampled), self.cover
-        again = (elsewhere | (cover.times > 1))[cover.back[:k]]
-        edge = np.zeros(len(self.data) + 1, np.int32)
-        hit = self.sampled[again]
-        np.add.at(edge, np.maximum(hit - MODULUS + 1, 0), 1)
-        np.add.at(edge, hit + 1, -1)
-        open_ = np.cumsum(edge[:-1])[self.whole] > 0
+    def cover(self, bits: int, track: bool) -> SortedNames:
+        """Names of the sampled suffixes and, after them, of the stretches."""
+        n, span = np.diff(self.offs), self.length - MODULUS + 1
+        place = np.flatnonzero(np.resize(_SAMPLED, max(n.max(initial=0), 1)))
+        counts = np.searchsorted(place, np.maximum(n - span + 1, 0))
+        self.sampled = np.concatenate([place[:c] + at for c, at in zip(counts, self.offs)] or [place[:0]])
+        edge = np.zeros(len(self.data) + 1, np.int8)
+        long = n >= self.length
+        edge[self.offs[:-1][long]] += 1
+        edge[self.offs[1:][long] - self.length + 1] -= 1
+        self.whole = np.cumsum(edge[:-1], dtype=np.int8) > 0
+        suffixes = all_longer(self.names, self.length)
+        suffixes[~self.whole] = 0
+        cut = (suffixes & np.uint64(STRETCH - 1)) == 0
+        cut &= self.whole
+        cut[self.offs[:-1][long]] = True
+        self.stretch = np.flatnonzero(cut)
+        sums = mixed(np.add.reduceat(suffixes, self.stretch)) if len(self.stretch) else suffixes[:0]
+        return SortedNames(narrowed(np.concatenate([longer(self.names, self.sampled, span), sums]), bits), bits, track)
+
+    def unsettled(self, cover: SortedNames, elsewhere: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where suffixes begin that repeat for certain, and where those that need a comparison of
+        their own."""
+        k, n = len(self.sampled), len(self.data)
+        hit = self.sampled[(elsewhere | (cover.times > 1))[cover.back[:k]]]
+        edge = np.zeros(n + 1, np.int32)
+        edge[hit + 1] -= 1
+        edge += np.bincount(np.maximum(hit - MODULUS + 1, 0), minlength=n + 1).astype(np.int32)
+        open_ = (np.cumsum(edge[:-1]) > 0) & self.whole
         back = cover.back[k:]
-        copied = earlier[back] | (cover.first[back] != np.arange(k, k + len(back)))
-        sizes = np.diff(np.append(self.stretch, len(self.whole)))
-        repeats = np.repeat(copied, sizes) if len(sizes) else np.zeros(0, bool)
-        return repeats, np.flatnonzero(open_ & ~repeats)
-
-    def removed(self, repeats: np.ndarray, rest: np.ndarray, earlier: np.ndarray, order: SortedNames) -> np.ndarray:
+        repeats = np.zeros(n, bool)
+        if len(back):
+            copied = earlier[back] | (cover.first[back] != np.arange(k, k + len(back)))
+            repeats[self.stretch[0]:] = np.repeat(copied, np.diff(np.append(self.stretch, n)))
+        repeats &= self.whole
+        return repeats, open_ & ~repeats
+
+    def suffixes(self, rest: np.ndarray, bits: int) -> SortedNames:
+        """Names of the suffixes that begin at the true places of ``rest``."""
+        return SortedNames(longer(self.names, np.flatnonzero(rest), self.length), bits)
+
+    def removed(self, repeats: np.ndarray, rest: np.ndarray, order: SortedNames, earlier: np.ndarray) -> np.ndarray:
         """Whether each byte lies in a repeated passage."""
-        repeats[rest] = earlier[order.back] | (order.first[order.back] != np.arange(len(rest)))
+        at = np.flatnonzero(rest)
+        repeats[at] = earlier[order.back] | (order.first[order.back] != np.arange(len(at)))
         edge = np.zeros(len(self.data) + 1, np.int32)
-        at = self.whole[repeats]
+        at = np.flatnonzero(repeats)
         edge[at] += 1
         edge[at + self.length] -= 1
         return np.cumsum(edge[:-1]) > 0
@@ -169,11 +212,10 @@ def compare_neighbours(rows: pa.Table, width: int) -> pa.Table:
                      "later": pa.array(packed[1], pa.binary())})
 
 
-def answers(rows: pa.Table, state: bool) -> tuple[dict[int, bytes], dict[int, bytes]]:
-    """What came back for a piece, by range; ``state`` picks the answers of the first comparison
-    that were passed on under negative numbers."""
-    found = [(b, x, y) for b, x, y in zip(*(rows[c].to_pylist() for c in ("bucket", "names", "later"))) if (b < 0) == state]
-    return {b if b >= 0 else -1 - b: x for b, x, _ in found}, {b if b >= 0 else -1 - b: y for b, _, y in found}
+def answers(rows: pa.Table) -> tuple[dict[int, bytes], dict[int, bytes]]:
+    """What came back for a piece, by range; negative numbers are the piece's own notes."""
+    bucket = rows["bucket"].to_pylist()
+    return dict(zip(bucket, rows["names"].to_pylist())), dict(zip(bucket, rows["later"].to_pylist()))
 
 
 def table_of(bucket: list, piece: list, names: list, later: list) -> pa.Table:
@@ -195,7 +237,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
         raise ValueError(f"length must be {MODULUS + 27} or more")
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     n = max(1, -(-total // PIECE_BYTES))
-    bits = min(16, max(0, (n - 1).bit_length() - 2))
+    bits = min(16, max(0, (n - 1).bit_length()))
     edges = np.unique(docs.approxQuantile(key, [i / n for i in range(1, n)], 0.1 / n)) if n > 1 else np.zeros(0)
     names = docs.columns
     part = "_piece"
@@ -211,28 +253,28 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
 
     def read(rows: pa.Table) -> tuple[pa.Table, PieceOfCorpus]:
         rows = rows.sort_by([(key, "ascending"), (text, "ascending")])
-        return rows, PieceOfCorpus(rows, text, length, bits)
+        return rows, PieceOfCorpus(rows, text, length)
 
     def cover_names(rows: pa.Table) -> pa.Table:
-        _, own = read(rows)
-        bucket, piece, names_ = own.cover.rows(rows[part][0].as_py(), 6)
+        bucket, piece, names_ = read(rows)[1].cover(bits, False).rows(rows[part][0].as_py(), 6)
         return table_of(bucket, piece, names_, [None] * len(bucket))
 
     def other_names(rows: pa.Table, back: pa.Table) -> pa.Table:
-        _, own = read(rows)
-        elsewhere, earlier = answers(back, False)
-        _, rest = own.unsettled(own.cover.flags(elsewhere), own.cover.flags(earlier))
-        bucket, piece, names_ = SortedNames(own.suffixes[rest], bits).rows(rows[part][0].as_py(), 8)
-        state = list(elsewhere)  # goes along, for the last step
-        return table_of(bucket + [-1 - b for b in state], piece + [rows[part][0].as_py()] * len(state),
-                        names_ + [elsewhere[b] for b in state], [None] * len(bucket) + [earlier[b] for b in state])
+        own, number = read(rows)[1], rows[part][0].as_py()
+        cover = own.cover(bits, True)
+        repeats, rest = own.unsettled(cover, *map(cover.flags, answers(back)))
+        bucket, piece, names_ = own.suffixes(rest, bits).rows(number, 8)
+        notes = [np.packbits(x).tobytes() for x in (repeats, rest)]  # for the last step
+        return table_of([*bucket, -1 - number], [*piece, number], [*names_, notes[0]], [None] * len(bucket) + [notes[1]])
 
     def keep(rows: pa.Table, back: pa.Table) -> pa.Table:
+        number = rows[part][0].as_py()
         rows, own = read(rows)
-        elsewhere, earlier = answers(back, True)
-        repeats, rest = own.unsettled(own.cover.flags(elsewhere), own.cover.flags(earlier))
-        order = SortedNames(own.suffixes[rest], bits)
-        gone = own.removed(repeats, rest, order.flags(answers(back, False)[1]), order)
+        notes, earlier = answers(back)
+        repeats, rest = (np.unpackbits(np.frombuffer(x.pop(-1 - number), np.uint8), count=len(own.data)).astype(bool)
+                         for x in (notes, earlier))
+        order = own.suffixes(rest, bits)
+        gone = own.removed(repeats, rest, order, order.flags(earlier))
         if characters and len(gone):
             lead = np.flatnonzero((own.data & 0xC0) != 0x80)
             gone = np.repeat(np.logical_and.reduceat(gone, lead), np.diff(np.append(lead, len(gone))))
