@@ -29,7 +29,7 @@ from kpiworks.llm.storage import stored
 from kpiworks.sources.tables import read_table
 
 _WORD = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
-HELD_SHINGLES = 4_000_000
+HELD_SHINGLES = 1_500_000
 RANGE_BYTES = 32 << 20
 
 
@@ -81,29 +81,30 @@ def name_sets(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
 
 
 def list_shingles(docs: DataFrame, text: str, size: int, ranges: int) -> DataFrame:
-    """The shingles of every set in ranges of fingerprints: names of sets, how many shingles each
-    has in the range, and the lowest 48 bits of those. A task lists equal sets once."""
+    """The shingles of every set in ranges of fingerprints: names of sets, their sizes, how many
+    shingles each has in the range, and the lowest 48 bits of those. A task lists equal sets once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.uint64)
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
         def flush() -> pa.RecordBatch:
-            keys, owner = (np.concatenate(x) for x in zip(*held))
+            keys, owner, n = (np.concatenate(x) for x in zip(*held))
             held.clear()
             part = (keys >> np.uint64(48)) * np.uint64(ranges) >> np.uint64(16)
             order = np.argsort(part, kind="stable")
-            keys, owner, part = keys[order], owner[order], part[order].astype(np.int64)
+            keys, owner, n, part = keys[order], owner[order], n[order], part[order].astype(np.int64)
             edges = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1], [True]]))
-            sets, counts, raw = [], [], []
+            sets, sizes, counts, raw = [], [], [], []
             for lo, hi in zip(edges[:-1], edges[1:]):
                 new = np.flatnonzero(np.concatenate([[True], owner[lo + 1:hi] != owner[lo:hi - 1]]))
                 sets.append(owner[lo:hi][new].tobytes())
+                sizes.append(n[lo:hi][new].astype(np.uint32).tobytes())
                 counts.append(np.diff(np.append(new, hi - lo)).astype(np.uint32).tobytes())
                 raw.append(keys[lo:hi].view(np.uint8).reshape(-1, 8)[:, :6].tobytes())
             return pa.RecordBatch.from_arrays(
-                [pa.array(part[edges[:-1]].astype(np.int32)), *(pa.array(x, pa.binary()) for x in (sets, counts, raw))],
-                names=["part", "sets", "counts", "shingles"])
+                [pa.array(part[edges[:-1]].astype(np.int32)), *(pa.array(x, pa.binary()) for x in (sets, sizes, counts, raw))],
+                names=["part", "sets", "sizes", "counts", "shingles"])
 
         for piece in pieces(batches, text):
             keys, first = shingle_sets(piece.data, piece.offs, size)
@@ -113,57 +114,96 @@ def list_shingles(docs: DataFrame, text: str, size: int, ranges: int) -> DataFra
             new[once] = ~np.isin(names[once], seen) & (n[once] > 0)
             seen = np.union1d(seen, names[new])
             take = np.repeat(new, n)
-            held.append((keys[take], np.repeat(names, n)[take]))
-            if sum(len(k) for k, _ in held) >= HELD_SHINGLES:
+            held.append((keys[take], np.repeat(names, n)[take], np.repeat(n, n)[take]))
+            if sum(len(k) for k, *_ in held) >= HELD_SHINGLES:
                 yield flush()
-        if sum(len(k) for k, _ in held):
+        if sum(len(k) for k, *_ in held):
             yield flush()
 
-    return docs.select(text).mapInArrow(run, "part int, sets binary, counts binary, shingles binary")
-
-
-def shared_shingles(lists: DataFrame) -> DataFrame:
-    """For each set and range the shingles that other sets have too, each as 48 bits of its
-    fingerprint below 16 bits for the length of its posting list, so that their order is from short to long lists."""
-
-    def run(rows: pa.Table) -> pa.Table:
-        owner, keys = [], []
-        for s, c, k in zip(*(rows[x].combine_chunks() for x in ("sets", "counts", "shingles"))):
-            owner.append(np.repeat(np.frombuffer(s.as_buffer(), np.uint64), np.frombuffer(c.as_buffer(), np.uint32)))
-            keys.append(np.frombuffer(k.as_buffer(), np.uint8).reshape(-1, 6))
-        owner = np.concatenate(owner)
-        raw = np.zeros((len(owner), 8), np.uint8)
-        raw[:, :6] = np.concatenate(keys)
-        keys = raw.view(np.uint64)[:, 0]
-        order = np.lexsort((owner, keys))
-        keys, owner = keys[order], owner[order]
-        new = np.ones(len(keys), bool)
-        new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
-        keys, owner = keys[new], owner[new]
-        edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
-        length = np.repeat(np.diff(edges), np.diff(edges))
-        some = length > 1
-        code = np.minimum(length[some], 65535).astype(np.uint64) << np.uint64(48) | keys[some]
-        order = np.argsort(owner[some], kind="stable")
-        code, owner = code[order], owner[some][order]
-        edges = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1], [True]])) if len(owner) else np.zeros(1, int)
-        return pa.table({"set": owner[edges[:-1]].view(np.int64),
-                         "shared": pa.array([code[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())})
-
-    return lists.groupBy("part").applyInArrow(run, "set bigint, shared binary")
-
-
-def sorted_sets(rows: DataFrame) -> DataFrame:
-    """Each set's shared shingles from short to long posting lists, as an array and packed."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            whole = [np.sort(np.frombuffer(b"".join(p), np.uint64)) for p in b.column("parts").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [b.column("set"), b.column("n"), pa.array([w.view(np.int64) for w in whole], pa.list_(pa.int64())),
-                 pa.array([w.tobytes() for w in whole], pa.binary())], names=["set", "n", "shared", "packed"])
-
-    return rows.mapInArrow(run, "set bigint, n bigint, shared array<bigint>, packed binary")
+    return docs.select(text).mapInArrow(run, "part int, sets binary, sizes binary, counts binary, shingles binary")
+
+
+def shared_in_range(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shingles of a range that more than one set has: the set, the set's size, and the shingle as
+    48 bits of its fingerprint below 16 bits for the length of its posting list, so that their order
+    is from short to long lists. Sorted by set."""
+    read = lambda x, kind: np.concatenate([np.frombuffer(b.as_buffer(), kind) for b in rows[x].combine_chunks()])
+    counts = read("counts", np.uint32)
+    owner, n = np.repeat(read("sets", np.uint64), counts), np.repeat(read("sizes", np.uint32), counts)
+    raw = np.zeros((len(owner), 8), np.uint8)
+    raw[:, :6] = read("shingles", np.uint8).reshape(-1, 6)
+    keys = raw.view(np.uint64)[:, 0]
+    order = np.lexsort((owner, keys))
+    keys, owner, n = keys[order], owner[order], n[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
+    keys, owner, n = keys[new], owner[new], n[new]
+    edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
+    length = np.repeat(np.diff(edges), np.diff(edges))
+    some = length > 1
+    code = np.minimum(length[some], 65535).astype(np.uint64) << np.uint64(48) | keys[some]
+    order = np.argsort(owner[some], kind="stable")
+    return owner[some][order], n[some][order], code[order]
+
+
+def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of equal entries begin, and their lengths."""
+    begin = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+    return begin, np.diff(np.append(begin, len(keys)))
+
+
+def by_group(group: np.ndarray, name: str, **columns: np.ndarray) -> pa.Table:
+    """A row for each group number with its entries of every column, packed."""
+    order = np.argsort(group, kind="stable")
+    begin, n = runs(group[order])
+    out = {name: pa.array(group[order][begin], pa.int32())}
+    for column, values in columns.items():
+        values = values[order]
+        out[column] = pa.array([values[b:b + k].tobytes() for b, k in zip(begin, n)], pa.binary())
+    return pa.table(out)
+
+
+def sets_with_partners(lists: DataFrame, ranges: int, percent: int) -> DataFrame:
+    """Sets of which so many shingles occur in other sets that one may be similar: set, n and its
+    ``shared`` shingles from short to long posting lists.
+
+    First only counts go from the ranges of shingles to homes of sets, and the names of the sets that
+    may have partners back; then those sets' shingles are gathered."""
+    home = lambda sets: (sets % np.uint64(ranges)).astype(np.int32)
+    read = lambda rows, x, kind: np.concatenate([np.frombuffer(b.as_buffer(), kind) for b in rows[x].combine_chunks()])
+
+    def count(rows: pa.Table) -> pa.Table:
+        owner, n, _ = shared_in_range(rows)
+        begin, m = runs(owner)
+        part = np.full(len(begin), rows["part"][0].as_py(), np.int32)
+        return by_group(home(owner[begin]), "home", parts=part, sets=owner[begin], sizes=n[begin], counts=m.astype(np.uint32))
+
+    def choose(rows: pa.Table) -> pa.Table:
+        sets, part = read(rows, "sets", np.uint64), read(rows, "parts", np.int32)
+        _, first, back = np.unique(sets, return_index=True, return_inverse=True)
+        able = 100 * np.bincount(back, read(rows, "counts", np.uint32)) >= percent * read(rows, "sizes", np.uint32)[first].astype(np.int64)
+        return by_group(part[able[back]], "part", sets=sets[able[back]])
+
+    def gather(rows: pa.Table, able: pa.Table) -> pa.Table:
+        empty = by_group(np.zeros(0, np.int32), "home", sets=np.zeros(0), sizes=np.zeros(0), codes=np.zeros(0))
+        if not able.num_rows or not rows.num_rows:
+            return empty
+        owner, n, code = shared_in_range(rows)
+        keep = np.isin(owner, read(able, "sets", np.uint64))
+        return by_group(home(owner[keep]), "home", sets=owner[keep], sizes=n[keep], codes=code[keep])
+
+    def assemble(rows: pa.Table) -> pa.Table:
+        sets, n, code = read(rows, "sets", np.uint64), read(rows, "sizes", np.uint32), read(rows, "codes", np.uint64)
+        order = np.lexsort((code, sets))
+        sets, n, code = sets[order], n[order], code[order]
+        begin, _ = runs(sets)
+        shared = pa.ListArray.from_arrays(pa.array(np.append(begin, len(code)), pa.int32()), pa.array(code.view(np.int64)))
+        return pa.table({"set": sets[begin].view(np.int64), "n": n[begin].astype(np.int64), "shared": shared})
+
+    counts = lists.groupBy("part").applyInArrow(count, "home int, parts binary, sets binary, sizes binary, counts binary")
+    able = counts.groupBy("home").applyInArrow(choose, "part int, sets binary").toDF("to", "sets")
+    codes = lists.groupBy("part").cogroup(able.groupBy("to")).applyInArrow(gather, "home int, sets binary, sizes binary, codes binary")
+    return codes.groupBy("home").applyInArrow(assemble, "set bigint, n bigint, shared array<bigint>")
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -192,7 +232,7 @@ def links_in_block(apart: pa.Table, members: pa.Table, percent: int) -> pa.Table
     sides = []
     for rows in (apart, members):
         sides.append((rows["set"].to_numpy(), rows["n"].to_numpy(),
-                      [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["packed"].combine_chunks()]))
+                      [x.values.to_numpy() for x in rows["shared"].combine_chunks()]))
     (a, n_a, left), (b, n_b, right) = sides
     root: dict[int, int] = {}
 
@@ -231,7 +271,7 @@ def similar_links(sets: DataFrame, percent: int, block: int = 1024) -> DataFrame
     rows = probed.join(sizes, "pivot").join(sets, "set")
     number = lambda k: F.pmod(F.xxhash64("set"), F.col(k)).cast("int")
     every = lambda k: F.explode(F.sequence(F.lit(0), F.col(k) - 1))
-    columns = ["pivot", "ub", "vb", "set", "n", "packed"]
+    columns = ["pivot", "ub", "vb", "set", "n", "shared"]
     apart = rows.filter(~F.col("similar")).withColumn("ub", number("u")).withColumn("vb", every("v")).select(columns)
     members = rows.withColumn("vb", number("v")).withColumn("ub", every("u")).select(
         *(F.col(c).alias(f"m_{c}") for c in columns))
@@ -268,11 +308,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     names = stored(name_sets(docs, key, text, size), "sets")
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     ranges = int(min(65536, max(8, 2 * total // RANGE_BYTES)))
-    shared = shared_shingles(list_shingles(docs, text, size, ranges)).groupBy("set").agg(
-        F.collect_list("shared").alias("parts"), (F.sum(F.octet_length("shared")) / 8).alias("m"))
-    classes = names.filter("n > 0").groupBy("set").agg(F.max("n").alias("n"), F.min(key).alias("first"))
-    able = shared.join(classes, "set").filter(100 * F.col("m") >= percent * F.col("n"))
-    sets = stored(sorted_sets(able.select("set", "n", "parts")), "similar")
+    lists = list_shingles(docs, text, size, ranges)
+    sets = stored(sets_with_partners(lists, ranges, percent), "similar")
+    classes = names.filter("n > 0").groupBy("set").agg(F.min(key).alias("first"))
     labels = join_components(similar_links(sets, percent))
     joined = classes.join(labels, "set", "left").withColumn("label", F.coalesce("label", "set"))
     least = joined.groupBy("label").agg(F.min("first").alias("component_id"))

@@ -15,11 +15,14 @@ positions have a common shift below 57 that brings both to sampled residues.
 
 Documents lie in pieces of consecutive keys, so the order of pieces is the order of documents. A
 piece sends each name once, however often it occurs, and gets back one bit for each; a passage that
-a third of all documents share costs one name per piece. The texts are shuffled once.
+a third of all documents share costs one name per piece. The texts are shuffled once,
+compressed.
 """
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +34,7 @@ from kpiworks.sources.tables import read_table
 COVER, MODULUS = (0, 1, 3, 13, 32, 36, 43, 52), 57
 PIECE_BYTES = 4 << 20
 #: A stretch ends where its first suffix's name is divisible by this.
-STRETCH = 32
+STRETCH = 64
 _SAMPLED = np.isin(np.arange(MODULUS), COVER)
 _BLOCK = 1 << 18
 STATE = "bucket int, piece int, names binary, later binary"
@@ -109,24 +112,25 @@ class SortedNames:
         self.edges = np.searchsorted(self.keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1)) if bits \
             else np.array([0, len(self.keys)])
 
-    def rows(self, piece: int, width: int) -> tuple[list, list, list]:
-        """For each range its number, the piece and the lowest ``width`` bytes of its names."""
+    def rows(self, piece: int, width: int, first: int = 0) -> tuple[list, list, list]:
+        """For each range its number (from ``first`` on), the piece and the lowest ``width`` bytes of
+        its names."""
         raw = self.keys.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :width]
         some = np.flatnonzero(np.diff(self.edges))
-        return (some.tolist(), [piece] * len(some), [raw[self.edges[b]:self.edges[b + 1]].tobytes() for b in some])
+        return ((some + first).tolist(), [piece] * len(some), [raw[self.edges[b]:self.edges[b + 1]].tobytes() for b in some])
 
-    def flags(self, answers: dict[int, bytes]) -> np.ndarray:
+    def flags(self, answers: dict[int, bytes], first: int = 0) -> np.ndarray:
         """The bits that the ranges sent back, one for each name."""
         out = np.zeros(len(self.keys), bool)
-        for b, bits in answers.items():
-            n = self.edges[b + 1] - self.edges[b]
-            out[self.edges[b]:self.edges[b + 1]] = np.unpackbits(np.frombuffer(bits, np.uint8), count=n)
+        for b in np.flatnonzero(np.diff(self.edges)).tolist():
+            part = slice(self.edges[b], self.edges[b + 1])
+            out[part] = np.unpackbits(np.frombuffer(answers[first + b], np.uint8), count=part.stop - part.start)
         return out
 
 
 def narrowed(names: np.ndarray, bits: int) -> np.ndarray:
-    """Names with 48 bits besides those that choose the range."""
-    low = names & np.uint64((1 << 48) - 1)
+    """Names with 40 bits besides those that choose the range: enough to rule passages out."""
+    low = names & np.uint64((1 << 40) - 1)
     return low | names >> np.uint64(64 - bits) << np.uint64(64 - bits) if bits else low
 
 
@@ -138,8 +142,8 @@ class PieceOfCorpus:
         self.length = length
         self.names = names_of_27(self.data)
 
-    def cover(self, bits: int, track: bool) -> SortedNames:
-        """Names of the sampled suffixes and, after them, of the stretches."""
+    def cover(self, bits: int, track: bool) -> tuple[SortedNames, SortedNames]:
+        """Names of the sampled suffixes and of the stretches."""
         n, span = np.diff(self.offs), self.length - MODULUS + 1
         place = np.flatnonzero(np.resize(_SAMPLED, max(n.max(initial=0), 1)))
         counts = np.searchsorted(place, np.maximum(n - span + 1, 0))
@@ -156,21 +160,22 @@ class PieceOfCorpus:
         cut[self.offs[:-1][long]] = True
         self.stretch = np.flatnonzero(cut)
         sums = mixed(np.add.reduceat(suffixes, self.stretch)) if len(self.stretch) else suffixes[:0]
-        return SortedNames(narrowed(np.concatenate([longer(self.names, self.sampled, span), sums]), bits), bits, track)
+        return (SortedNames(narrowed(longer(self.names, self.sampled, span), bits), bits, track),
+                SortedNames(sums, bits, track))
 
-    def unsettled(self, cover: SortedNames, elsewhere: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def unsettled(self, cover: SortedNames, elsewhere: np.ndarray, stretches: SortedNames,
+                  earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where suffixes begin that repeat for certain, and where those that need a comparison of
         their own."""
-        k, n = len(self.sampled), len(self.data)
-        hit = self.sampled[(elsewhere | (cover.times > 1))[cover.back[:k]]]
+        n, back = len(self.data), stretches.back
+        hit = self.sampled[(elsewhere | (cover.times > 1))[cover.back]]
         edge = np.zeros(n + 1, np.int32)
         edge[hit + 1] -= 1
         edge += np.bincount(np.maximum(hit - MODULUS + 1, 0), minlength=n + 1).astype(np.int32)
         open_ = (np.cumsum(edge[:-1]) > 0) & self.whole
-        back = cover.back[k:]
         repeats = np.zeros(n, bool)
         if len(back):
-            copied = earlier[back] | (cover.first[back] != np.arange(k, k + len(back)))
+            copied = earlier[back] | (stretches.first[back] != np.arange(len(back)))
             repeats[self.stretch[0]:] = np.repeat(copied, np.diff(np.append(self.stretch, n)))
         repeats &= self.whole
         return repeats, open_ & ~repeats
@@ -190,12 +195,13 @@ class PieceOfCorpus:
         return np.cumsum(edge[:-1]) > 0
 
 
-def compare_neighbours(rows: pa.Table, width: int) -> pa.Table:
+def compare_neighbours(rows: pa.Table, widths: list[int], ranges: int) -> pa.Table:
     """Sort one range of names from all pieces; for each piece, which of its names others have, and
-    which an earlier piece has."""
-    rows = rows.sort_by("piece")
-    if not rows["bucket"][0].as_py() >= 0:
+    which an earlier piece has. ``widths`` has the bytes of a name for each run of ``ranges``."""
+    rows, bucket = rows.sort_by("piece"), rows["bucket"][0].as_py()
+    if bucket < 0:
         return rows
+    width = widths[bucket // ranges]
     raw = [np.frombuffer(x.as_buffer(), np.uint8).reshape(-1, width) for x in rows["names"].combine_chunks()]
     keys = np.zeros((sum(map(len, raw)), 8), np.uint8)
     keys[:, :width] = np.concatenate(raw)
@@ -238,6 +244,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     n = max(1, -(-total // PIECE_BYTES))
     bits = min(16, max(0, (n - 1).bit_length()))
+    ranges, width = 1 << bits, 8 - bits // 8  # the highest bits of a name are its range's number
     edges = np.unique(docs.approxQuantile(key, [i / n for i in range(1, n)], 0.1 / n)) if n > 1 else np.zeros(0)
     names = docs.columns
     part = "_piece"
@@ -245,25 +252,32 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
     def place(batches):
         for b in batches:
             keys = b.column(names.index(key)).fill_null(0).to_numpy(zero_copy_only=False)
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(np.searchsorted(edges, keys, "right").astype(np.int32))],
-                                             names=[*names, part])
+            columns = dict(zip(names, b.columns))
+            columns[text] = pa.array([x and zlib.compress(x.encode(), 1) for x in columns[text].to_pylist()], pa.binary())
+            columns[part] = pa.array(np.searchsorted(edges, keys, "right").astype(np.int32))
+            yield pa.RecordBatch.from_pydict(columns)
 
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema]
-    pieces = docs.mapInArrow(place, ", ".join([*fields, f"{part} int"])).repartition(n, part)
+    fields = {f.name: f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema}
+    packed = fields | {text: f"`{text}` binary", part: f"{part} int"}
+    pieces = docs.mapInArrow(place, ", ".join(packed.values())).repartition(n, part)
 
     def read(rows: pa.Table) -> tuple[pa.Table, PieceOfCorpus]:
-        rows = rows.sort_by([(key, "ascending"), (text, "ascending")])
+        whole = pa.array([x and zlib.decompress(x).decode() for x in rows[text].to_pylist()], pa.string())
+        rows = rows.set_column(names.index(text), text, whole).sort_by([(key, "ascending"), (text, "ascending")])
         return rows, PieceOfCorpus(rows, text, length)
 
     def cover_names(rows: pa.Table) -> pa.Table:
-        bucket, piece, names_ = read(rows)[1].cover(bits, False).rows(rows[part][0].as_py(), 6)
+        own, number = read(rows)[1], rows[part][0].as_py()
+        cover, stretches = own.cover(bits, False)
+        bucket, piece, names_ = map(list.__add__, cover.rows(number, 5), stretches.rows(number, width, ranges))
         return table_of(bucket, piece, names_, [None] * len(bucket))
 
     def other_names(rows: pa.Table, back: pa.Table) -> pa.Table:
         own, number = read(rows)[1], rows[part][0].as_py()
-        cover = own.cover(bits, True)
-        repeats, rest = own.unsettled(cover, *map(cover.flags, answers(back)))
-        bucket, piece, names_ = own.suffixes(rest, bits).rows(number, 8)
+        cover, stretches = own.cover(bits, True)
+        elsewhere, earlier = answers(back)
+        repeats, rest = own.unsettled(cover, cover.flags(elsewhere), stretches, stretches.flags(earlier, ranges))
+        bucket, piece, names_ = own.suffixes(rest, bits).rows(number, width)
         notes = [np.packbits(x).tobytes() for x in (repeats, rest)]  # for the last step
         return table_of([*bucket, -1 - number], [*piece, number], [*names_, notes[0]], [None] * len(bucket) + [notes[1]])
 
@@ -290,13 +304,13 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
             out = out.append_column(name, pa.array(values, kind))
         return out
 
-    def sorted_names(rows: DataFrame, width: int) -> DataFrame:
-        return rows.groupBy("bucket").applyInArrow(lambda t: compare_neighbours(t, width), STATE)
+    def sorted_names(rows: DataFrame, *widths: int) -> DataFrame:
+        return rows.groupBy("bucket").applyInArrow(lambda t: compare_neighbours(t, widths, ranges), STATE)
 
-    first = sorted_names(pieces.groupBy(part).applyInArrow(cover_names, STATE), 6)
-    second = sorted_names(pieces.groupBy(part).cogroup(first.groupBy("piece")).applyInArrow(other_names, STATE), 8)
+    first = sorted_names(pieces.groupBy(part).applyInArrow(cover_names, STATE), 5, width)
+    second = sorted_names(pieces.groupBy(part).cogroup(first.groupBy("piece")).applyInArrow(other_names, STATE), width)
     return pieces.groupBy(part).cogroup(second.groupBy("piece")).applyInArrow(
-        keep, ", ".join([*fields, "kept binary", "n_bytes bigint", "n_removed bigint", "n_spans bigint"]))
+        keep, ", ".join([*fields.values(), "kept binary", "n_bytes bigint", "n_removed bigint", "n_spans bigint"]))
 
 
 def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
