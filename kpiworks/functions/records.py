@@ -20,21 +20,16 @@ def utf8_text(data: Column | str) -> Column:
     return F.try_validate_utf8(_col(data).cast("string"))
 
 
-def json_object(text: Column | str, fields: list[str]) -> Column:
-    """The named fields of a JSON object as a struct of text; NULL unless the text is one
-    JSON object.
+def is_json_object(text: Column | str) -> Column:
+    """True when the whole text is one JSON object, which white space may surround.
 
-    Values keep their text: strings as they are, other JSON values as their JSON text, and
-    absent fields or JSON null as NULL (``has_field`` tells the two apart).
-    """
+    The text must parse as the only element of an array and as the only field of an object: the
+    first rules out trailing text and a second value, the second text that closes the bracket
+    itself. Single quotes and raw line breaks within strings are no JSON."""
     t = _col(text)
-    schema = ", ".join(f"`{f}` string" for f in fields)
-    parsed = F.from_json(t, schema, {"mode": "PERMISSIVE"})
-    # json_object_keys is NULL for anything but a valid JSON object; the bracket test also
-    # rejects trailing text after the object.
-    is_object = (F.json_object_keys(t).isNotNull()
-                 & F.ltrim(t).startswith("{") & F.rtrim(t).endswith("}"))
-    return F.when(is_object, parsed)
+    element = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    value = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}")))
+    return t.rlike(r"^[ \t\r\n]*\{") & element.isNotNull() & value.isNotNull()
 
 
 def with_payload(df, fields: list[str], data_col: str = "data"):
@@ -44,11 +39,9 @@ def with_payload(df, fields: list[str], data_col: str = "data"):
     parsing the payload again for every field."""
     schema = ", ".join(f"`{f}` string" for f in fields)
     staged = df.withColumn("_text", utf8_text(data_col))
-    staged = staged.withColumn("_keys", F.json_object_keys("_text"))
-    is_object = (F.col("_keys").isNotNull() & F.ltrim("_text").startswith("{")
-                 & F.rtrim("_text").endswith("}"))
-    return staged.withColumn("_obj", F.when(is_object, F.from_json("_text", schema,
-                                                                   {"mode": "PERMISSIVE"})))
+    staged = staged.withColumn("_json", F.when(is_json_object("_text"), F.trim(F.translate("_text", "\t\r\n", "   "))))
+    return (staged.withColumn("_keys", F.json_object_keys("_json"))
+            .withColumn("_obj", F.from_json("_json", schema, {"mode": "PERMISSIVE"})).drop("_json"))
 
 
 def named(keys: Column | str, name: str) -> Column:
@@ -61,11 +54,6 @@ def field(obj: Column | str, name: str) -> Column:
     return _col(obj).getField(name)
 
 
-def has_field(text: Column | str, name: str) -> Column:
-    """True when the JSON object text names the field (even with a JSON null value)."""
-    return F.array_contains(F.json_object_keys(_col(text)), F.lit(name))
-
-
 def is_decimal_text(text: Column | str) -> Column:
     """True when the text is a plain decimal number such as ``12``, ``-3.50`` or ``.5``."""
     return _col(text).rlike(r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$")

@@ -14,7 +14,8 @@ def parse_export_time(c: Column | str) -> Column:
     """
     c = F.col(c) if isinstance(c, str) else c
     text = F.trim(F.regexp_replace(c, r"\s*UTC$", ""))
-    # The exports write whole seconds optionally followed by up to six fraction digits.
+    # Fractions finer than a microsecond are cut.
+    text = F.regexp_replace(text, r"(\.\d{6})\d+$", "$1")
     return F.when(
         text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"),
         F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]")),

@@ -22,6 +22,9 @@ RUNTIME_SETTINGS = {
 }
 
 
+# Arriving files are read however old they are; Spark would skip those older than a week.
+ANY_AGE = "36500d"
+
 # Suggested settings for large clusters (not applied by the jobs; a deployment sets them):
 # many shuffle partitions that adaptive execution coalesces to about 256 MB each, larger scan
 # splits, skewed partitions split when five times the median, and the RocksDB state store for
@@ -37,7 +40,9 @@ SCALE_SETTINGS = {
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Report dates and hours in UTC."""
+    """Report dates and hours in UTC, and read JSON objects that repeat a key."""
+    if spark.conf.get("spark.sql.variant.allowDuplicateKeys", "false") != "true":
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 

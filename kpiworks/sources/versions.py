@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from kpiworks.session import ANY_AGE
 from kpiworks.sources.lake import list_names, path_exists
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -66,6 +67,7 @@ def watch_new_files(spark: SparkSession, watched_dir: str, checkpoint_dir: str,
     """
     listing = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
                .option("pathGlobFilter", glob).option("maxFilesPerTrigger", max_files_per_batch)
+               .option("maxFileAge", ANY_AGE)
                .option("recursiveFileLookup", str(recursive).lower())
                .load(watched_dir).select("path"))
 

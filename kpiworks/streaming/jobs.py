@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kpiworks.plans import clickstream, telemetry, trips
-from kpiworks.session import use_utc
-from kpiworks.sources.lake import list_names, path_exists, write_json_snapshot
+from kpiworks.session import ANY_AGE, use_utc
+from kpiworks.sources.lake import list_names, write_json_snapshot
 
 RECORD_SCHEMA = ("seq bigint, stream string, partition_key string, arrived_at timestamp, "
                  "data binary")
@@ -36,7 +36,7 @@ def read_records(spark: SparkSession, path: str, max_files_per_trigger: int | No
                  ) -> DataFrame:
     """The record stream from Parquet files arriving under ``path`` (earliest first)."""
     use_utc(spark)
-    reader = spark.readStream.schema(RECORD_SCHEMA)
+    reader = spark.readStream.schema(RECORD_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
@@ -88,6 +88,8 @@ def start_coverage_windows(spark: SparkSession, source_path: str, output_root: s
     for name, (keys, aggs, partitions) in COVERAGE_OUTPUTS.items():
         out = coverage_window_stream(read_records(spark, source_path, max_files_per_trigger),
                                      keys, aggs())
+        # A folder name cannot tell blank text from NULL, so the keys are also kept in the files.
+        out = out.withColumns({f"{k}_text": F.col(k) for k in keys if k in partitions})
         writer = (out.writeStream.format("parquet").outputMode("append")
                   .partitionBy(*partitions)
                   .option("checkpointLocation", os.path.join(checkpoint_root, name)))
@@ -105,11 +107,13 @@ COVERAGE_VALUES = {"signal_strength_by_operator": "average_signal double",
 def read_coverage_table(spark: SparkSession, output_root: str, name: str) -> DataFrame:
     """A window output read back with a declared schema, so its partition columns stay text
     (``'00'`` stays ``'00'``, a postal code like ``'250236.0'`` is not turned into a number)."""
-    keys, _, _ = COVERAGE_OUTPUTS[name]
+    keys, _, partitions = COVERAGE_OUTPUTS[name]
+    kept = [k for k in keys if k in partitions]
     schema = ", ".join(["window_start timestamp", "window_end timestamp",
                         *[f"{k} string" for k in keys], "partition_hour string",
-                        COVERAGE_VALUES[name]])
-    return spark.read.schema(schema).parquet(os.path.join(output_root, name))
+                        COVERAGE_VALUES[name], *[f"{k}_text string" for k in kept]])
+    rows = spark.read.schema(schema).parquet(os.path.join(output_root, name))
+    return rows.withColumns({k: F.col(f"{k}_text") for k in kept}).drop(*[f"{k}_text" for k in kept])
 
 
 def register_coverage_tables(spark: SparkSession, output_root: str) -> None:
@@ -158,13 +162,13 @@ def fold_trip_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     every field supplied. The previous state version is read, only trips touched by the batch
     are re-folded (the rest are carried over by an anti join), and the result is written as a
     new version named by the batch id; a retried batch rewrites the same version. The fare
-    report is refreshed for the pickup dates the batch touched.
+    report is refreshed for the pickup dates that its trips had or have.
     """
     spark = batch.sparkSession
     prev_id = batch_id - 1
+    # A missing earlier version fails the batch: going on without it would lose every trip.
     state = (spark.read.schema(STATE_SCHEMA).parquet(_state_version(root, prev_id))
-             if prev_id >= 0 and path_exists(spark, _state_version(root, prev_id))
-             else spark.createDataFrame([], STATE_SCHEMA))
+             if prev_id >= 0 else spark.createDataFrame([], STATE_SCHEMA))
     decoded = trips.decode_trip_events(trips.trip_events(batch))
     touched = decoded.where(F.col("trip_id").isNotNull()).select("trip_id").distinct()
     touched_state = state.join(touched, "trip_id", "left_semi")
@@ -181,7 +185,10 @@ def fold_trip_batch(batch: DataFrame, batch_id: int, root: str) -> None:
      .select("seq", "trip_id", F.col("unapplied_reason").alias("reason"))
      .write.mode("overwrite").parquet(os.path.join(out, "unapplied_trip_ends", tag)))
     current = trips.typed_trips(spark.read.parquet(_state_version(root, batch_id)))
-    dates = (trips.typed_trips(folded).where(F.col("pickup_datetime").isNotNull())
+    # A restarted trip may move to another date; then its old date changes too.
+    changed = trips.typed_trips(folded).select("pickup_datetime").unionAll(
+        trips.typed_trips(touched_state).select("pickup_datetime"))
+    dates = (changed.where(F.col("pickup_datetime").isNotNull())
              .select(F.substring("pickup_datetime", 1, 10).alias("pickup_date")).distinct())
     fares = trips.daily_trip_fares(current).join(dates, "pickup_date", "left_semi")
     write_json_snapshot(fares, os.path.join(out, "daily_trip_fares"), f"batch-{batch_id:012d}")

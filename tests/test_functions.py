@@ -3,8 +3,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from kpiworks.functions.labels import age_group, is_mobile, traffic_category
-from kpiworks.functions.records import json_object, to_decimal, to_double, utf8_text
+from kpiworks.functions.records import to_decimal, to_double, with_payload
 from kpiworks.functions.time import anchor_time_of_day, parse_export_time
+from kpiworks.session import use_utc
 
 
 def test_age_bins_are_right_closed(spark):
@@ -50,13 +51,28 @@ def test_payload_decoding_never_fails(spark):
     # Payloads made up for the test, including invalid UTF-8 and cut-off JSON.
     data = [b'{"a": "1", "b": 2}', b"\xff\xfe{}", b'{"a": "1", bad', b"[1]", b'{"a": null}']
     df = spark.createDataFrame([(bytearray(d),) for d in data], "data binary")
-    obj = json_object(utf8_text("data"), ["a", "b"])
-    got = df.select(obj.alias("o")).collect()
+    got = with_payload(df, ["a", "b"]).select(F.col("_obj").alias("o")).collect()
     assert got[0].o.a == "1" and got[0].o.b == "2"
     assert got[1].o is None and got[2].o is None and got[3].o is None
     assert got[4].o.a is None
 
 
+def test_only_whole_json_objects_are_decoded(spark):
+    # Payloads made up for the test: what follows or surrounds an object decides.
+    use_utc(spark)
+    cases = {'{"id":"5"}\n': "5", '\t{"id":"5"}': "5", '{"id":"5"}{"id":"6"}': None, '{"id":"5"} x}': None,
+             "{'id':'5'}": None, '{"id":"a\nb"}': None, '{"id":"5"}}': None, '{"id":"5"}],[{"id":"6"}': None,
+             '{"id":"5"},{"id":"6"}': None, '{"id":"5","id":"5"}': "5", '{"id":"a\\nb"}': "a\nb"}
+    df = spark.createDataFrame([(bytearray(t.encode()),) for t in cases], "data binary")
+    got = [r[0] for r in with_payload(df, ["id"]).select("_obj.id").collect()]
+    assert got == list(cases.values())
+
+
+def test_long_fractions_are_cut_to_microseconds(spark):
+    df = spark.createDataFrame([("2026-03-21 23:47:07.038935999 UTC",)], "t string")
+    assert df.select(parse_export_time("t")).first()[0] == dt.datetime(2026, 3, 21, 23, 47, 7, 38935)
+
+
 def test_number_conversions(spark):
     df = spark.createDataFrame([("4.0",), ("",), ("x",), ("12.345",), (" 7 ",)], "t string")
     got = df.select(to_double("t").alias("d"), to_decimal("t").alias("m")).collect()

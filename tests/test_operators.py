@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from kpiworks.functions.records import (decode_envelope, encode_envelope, encode_records,
-                                        json_object, utf8_text)
+                                        with_payload)
 from kpiworks.operators.merge import update_existing
 from kpiworks.operators.quality import quarantine_rows
 from kpiworks.operators.relational import lookup_keyed, most_frequent, top_k
@@ -16,8 +16,7 @@ def test_encode_records_round_trip(spark):
     rows = [(1, "a", 2.5, None), (2, 'q"uote', None, dt.datetime(2026, 3, 1, 10))]
     df = spark.createDataFrame(rows, "id bigint, name string, x double, t timestamp")
     enc = encode_records(df, "id")
-    obj = json_object(utf8_text("data"), ["id", "name", "x", "t"])
-    back = enc.select("partition_key", obj.alias("o")).collect()
+    back = with_payload(enc, ["id", "name", "x", "t"]).select("partition_key", F.col("_obj").alias("o")).collect()
     got = {r.partition_key: (r.o.name, r.o.x) for r in back}
     assert got == {"1": ("a", "2.5"), "2": ('q"uote', None)}
 
