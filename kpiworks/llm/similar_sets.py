@@ -5,9 +5,11 @@ either, so of a set's shingles all but a few, its long posting lists, can be ski
 for partners: every partner also occurs in one of the few short lists. Candidates from the short
 lists are then probed in the long ones.
 
-1. Documents are reduced to sets of shingles; equal sets become one. The shingles are counted in
-   ranges of their fingerprints, which gives every posting list's length.
-2. Shingles of a single set match nothing. A set with too many of them has no partner and is done.
+1. Documents are reduced to sets of shingles; equal sets become one. A set of n shingles that has more
+   than (1 - s) n for itself has no partner. Most such sets show in a fixed share of all fingerprints,
+   so only that share is compared first, and those sets are done.
+2. All shingles of the other sets are counted in ranges of their fingerprints, which gives every
+   posting list's length.
 3. Each short list names a pivot, the member with the fewest shingles of its own, and members are
    probed against pivots. A group of near copies thus takes as many probes as it has members.
 4. Two similar sets share a short list and thus a pivot. What is not similar to its pivot is
@@ -30,7 +32,7 @@ from kpiworks.sources.tables import read_table
 
 _WORD = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 HELD_SHINGLES = 1_500_000
-RANGE_BYTES = 32 << 20
+RANGE_SHINGLES = 2_500_000
 
 
 def shingle_sets(data: np.ndarray, offs: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,22 +68,34 @@ def set_names(keys: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def name_sets(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
-    """Per document its key, the name of its set and the set's size."""
+def sampled(keys: np.ndarray, share: int) -> np.ndarray:
+    """Which shingles belong to the first ``share`` hundredths of all fingerprints. The lowest bits
+    decide, so that the sampled ones still spread over all ranges."""
+    return (keys & np.uint64(65535)) * np.uint64(100) < np.uint64(share * 65536)
+
+
+def number_of_ranges(shingles: int | None) -> int:
+    """How many ranges keep each within the memory of a task."""
+    return int(min(65536, max(8, (shingles or 0) // RANGE_SHINGLES)))
+
+
+def name_sets(docs: DataFrame, key: str, text: str, size: int, share: int) -> DataFrame:
+    """Per document its key, the name of its set, the set's size and how many of it are sampled."""
     kind = docs.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, text):
             keys, first = shingle_sets(piece.data, piece.offs, size)
+            before = np.append(0, np.cumsum(sampled(keys, share)))
             yield pa.RecordBatch.from_arrays(
-                [piece.rows.column(0), pa.array(set_names(keys, first).view(np.int64)), pa.array(np.diff(first))],
-                names=[key, "set", "n"])
+                [piece.rows.column(0), pa.array(set_names(keys, first).view(np.int64)), pa.array(np.diff(first)),
+                 pa.array(np.diff(before[first]))], names=[key, "set", "n", "k"])
 
-    return docs.select(key, text).mapInArrow(run, f"{key} {kind}, set bigint, n bigint")
+    return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, set bigint, n bigint, k bigint")
 
 
-def list_shingles(docs: DataFrame, text: str, size: int, ranges: int) -> DataFrame:
-    """The shingles of every set in ranges of fingerprints: names of sets, their sizes, how many
+def list_shingles(docs: DataFrame, text: str, size: int, ranges: int, share: int = 100) -> DataFrame:
+    """The sampled shingles of every set in ranges of fingerprints: names of sets, their sizes, how many
     shingles each has in the range, and the lowest 48 bits of those. A task lists equal sets once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +127,7 @@ def list_shingles(docs: DataFrame, text: str, size: int, ranges: int) -> DataFra
             new = np.zeros(len(names), bool)
             new[once] = ~np.isin(names[once], seen) & (n[once] > 0)
             seen = np.union1d(seen, names[new])
-            take = np.repeat(new, n)
+            take = np.repeat(new, n) & sampled(keys, share)
             held.append((keys[take], np.repeat(names, n)[take], np.repeat(n, n)[take]))
             if sum(len(k) for k, *_ in held) >= HELD_SHINGLES:
                 yield flush()
@@ -127,11 +141,10 @@ def shared_in_range(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     """The shingles of a range that more than one set has: the set, the set's size, and the shingle as
     48 bits of its fingerprint below 16 bits for the length of its posting list, so that their order
     is from short to long lists. Sorted by set."""
-    read = lambda x, kind: np.concatenate([np.frombuffer(b.as_buffer(), kind) for b in rows[x].combine_chunks()])
-    counts = read("counts", np.uint32)
-    owner, n = np.repeat(read("sets", np.uint64), counts), np.repeat(read("sizes", np.uint32), counts)
+    counts = unpacked(rows, "counts", np.uint32)
+    owner, n = (np.repeat(unpacked(rows, x, kind), counts) for x, kind in (("sets", np.uint64), ("sizes", np.uint32)))
     raw = np.zeros((len(owner), 8), np.uint8)
-    raw[:, :6] = read("shingles", np.uint8).reshape(-1, 6)
+    raw[:, :6] = unpacked(rows, "shingles", np.uint8).reshape(-1, 6)
     keys = raw.view(np.uint64)[:, 0]
     order = np.lexsort((owner, keys))
     keys, owner, n = keys[order], owner[order], n[order]
@@ -163,46 +176,54 @@ def by_group(group: np.ndarray, name: str, **columns: np.ndarray) -> pa.Table:
     return pa.table(out)
 
 
-def sets_with_partners(lists: DataFrame, ranges: int, percent: int) -> DataFrame:
-    """Sets of which so many shingles occur in other sets that one may be similar: set, n and its
-    ``shared`` shingles from short to long posting lists.
+def home(sets: np.ndarray, ranges: int) -> np.ndarray:
+    """Where what the ranges know of a set is put together."""
+    return (sets % np.uint64(ranges)).astype(np.int32)
+
+
+def unpacked(rows: pa.Table, column: str, kind: type) -> np.ndarray:
+    """The packed entries of all rows."""
+    return np.concatenate([np.frombuffer(b.as_buffer(), kind) for b in rows[column].combine_chunks()])
+
 
-    First only counts go from the ranges of shingles to homes of sets, and the names of the sets that
-    may have partners back; then those sets' shingles are gathered."""
-    home = lambda sets: (sets % np.uint64(ranges)).astype(np.int32)
-    read = lambda rows, x, kind: np.concatenate([np.frombuffer(b.as_buffer(), kind) for b in rows[x].combine_chunks()])
+def shared_counts(lists: DataFrame, ranges: int) -> DataFrame:
+    """How many of its listed shingles each set has in common with others; sets without any have no row."""
 
     def count(rows: pa.Table) -> pa.Table:
-        owner, n, _ = shared_in_range(rows)
+        owner, _, _ = shared_in_range(rows)
         begin, m = runs(owner)
-        part = np.full(len(begin), rows["part"][0].as_py(), np.int32)
-        return by_group(home(owner[begin]), "home", parts=part, sets=owner[begin], sizes=n[begin], counts=m.astype(np.uint32))
-
-    def choose(rows: pa.Table) -> pa.Table:
-        sets, part = read(rows, "sets", np.uint64), read(rows, "parts", np.int32)
-        _, first, back = np.unique(sets, return_index=True, return_inverse=True)
-        able = 100 * np.bincount(back, read(rows, "counts", np.uint32)) >= percent * read(rows, "sizes", np.uint32)[first].astype(np.int64)
-        return by_group(part[able[back]], "part", sets=sets[able[back]])
-
-    def gather(rows: pa.Table, able: pa.Table) -> pa.Table:
-        empty = by_group(np.zeros(0, np.int32), "home", sets=np.zeros(0), sizes=np.zeros(0), codes=np.zeros(0))
-        if not able.num_rows or not rows.num_rows:
-            return empty
+        return by_group(home(owner[begin], ranges), "home", sets=owner[begin], counts=m.astype(np.uint32))
+
+    def total(rows: pa.Table) -> pa.Table:
+        sets, back = np.unique(unpacked(rows, "sets", np.uint64), return_inverse=True)
+        m = np.bincount(back, unpacked(rows, "counts", np.uint32)).astype(np.int64)
+        return pa.table({"set": sets.view(np.int64), "common": m})
+
+    return lists.groupBy("part").applyInArrow(count, "home int, sets binary, counts binary").groupBy(
+        "home").applyInArrow(total, "set bigint, common bigint")
+
+
+def sets_with_partners(lists: DataFrame, ranges: int, percent: int) -> DataFrame:
+    """Sets of which so many shingles occur in other sets that one may be similar: set, n and its
+    ``shared`` shingles from short to long posting lists."""
+
+    def gather(rows: pa.Table) -> pa.Table:
         owner, n, code = shared_in_range(rows)
-        keep = np.isin(owner, read(able, "sets", np.uint64))
-        return by_group(home(owner[keep]), "home", sets=owner[keep], sizes=n[keep], codes=code[keep])
+        return by_group(home(owner, ranges), "home", sets=owner, sizes=n, codes=code)
 
     def assemble(rows: pa.Table) -> pa.Table:
-        sets, n, code = read(rows, "sets", np.uint64), read(rows, "sizes", np.uint32), read(rows, "codes", np.uint64)
+        sets, n, code = (unpacked(rows, x, kind) for x, kind in
+                         (("sets", np.uint64), ("sizes", np.uint32), ("codes", np.uint64)))
         order = np.lexsort((code, sets))
         sets, n, code = sets[order], n[order], code[order]
-        begin, _ = runs(sets)
-        shared = pa.ListArray.from_arrays(pa.array(np.append(begin, len(code)), pa.int32()), pa.array(code.view(np.int64)))
-        return pa.table({"set": sets[begin].view(np.int64), "n": n[begin].astype(np.int64), "shared": shared})
-
-    counts = lists.groupBy("part").applyInArrow(count, "home int, parts binary, sets binary, sizes binary, counts binary")
-    able = counts.groupBy("home").applyInArrow(choose, "part int, sets binary").toDF("to", "sets")
-    codes = lists.groupBy("part").cogroup(able.groupBy("to")).applyInArrow(gather, "home int, sets binary, sizes binary, codes binary")
+        begin, m = runs(sets)
+        able = 100 * m >= percent * n[begin].astype(np.int64)
+        code = code[np.repeat(able, m)]
+        edges = np.append(0, np.cumsum(m[able]))
+        shared = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(code.view(np.int64)))
+        return pa.table({"set": sets[begin[able]].view(np.int64), "n": n[begin[able]].astype(np.int64), "shared": shared})
+
+    codes = lists.groupBy("part").applyInArrow(gather, "home int, sets binary, sizes binary, codes binary")
     return codes.groupBy("home").applyInArrow(assemble, "set bigint, n bigint, shared array<bigint>")
 
 
@@ -305,12 +326,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     all their shingles. Words are parted by ASCII white space; A-Z count as a-z. Texts of fewer
     words are one shingle. NULL texts and texts without words are linked to nothing, not even
     to each other; rows of equal text are linked, whatever their keys."""
-    names = stored(name_sets(docs, key, text, size), "sets")
-    total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    ranges = int(min(65536, max(8, 2 * total // RANGE_BYTES)))
-    lists = list_shingles(docs, text, size, ranges)
-    sets = stored(sets_with_partners(lists, ranges, percent), "similar")
-    classes = names.filter("n > 0").groupBy("set").agg(F.min(key).alias("first"))
+    share = min(100, 3 * (100 - percent))
+    names = stored(name_sets(docs, key, text, size, share), "sets")
+    classes = names.filter("n > 0").groupBy("set").agg(
+        F.min(key).alias("first"), F.first("n").alias("n"), F.first("k").alias("k"))
+    ranges = number_of_ranges(classes.agg(F.sum("k")).first()[0])
+    common = shared_counts(list_shingles(docs, text, size, ranges, share), ranges)
+    alone = F.col("k") - F.coalesce("common", F.lit(0))
+    able = stored(classes.join(common, "set", "left").filter(100 * alone <= (100 - percent) * F.col("n")), "able")
+    ranges = number_of_ranges(able.agg(F.sum("n")).first()[0])
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(
+        able.select("first"), F.col("key").eqNullSafe(F.col("first")), "left_semi")
+    sets = stored(sets_with_partners(list_shingles(texts, "text", size, ranges), ranges, percent), "similar")
     labels = join_components(similar_links(sets, percent))
     joined = classes.join(labels, "set", "left").withColumn("label", F.coalesce("label", "set"))
     least = joined.groupBy("label").agg(F.min("first").alias("component_id"))

@@ -73,6 +73,15 @@ def test_near_duplicates_equal_brute_force(documents, size, percent):
     assert found == {k: (len(sets[k]), label[k]) for k in sets}
 
 
+def test_near_duplicates_with_odd_keys(spark):
+    text = prose(7, 80)
+    rows = [(None, text), (4, text), (4, prose(8, 80)), (6, text + " more"), (None, prose(8, 80) + " more"), (9, None)]
+    docs = spark.createDataFrame(rows, "key bigint, first string")
+    found = similar_sets.near_duplicates(docs, key="key", text="first").collect()
+    assert sorted((r[0] or 0, r[2]) for r in found) == [(0, 4), (0, 4), (4, 4), (4, 4), (6, 4), (9, 9)]
+    assert similar_sets.near_duplicates(docs.limit(0), key="key", text="first").count() == 0
+
+
 def test_encoding_round_trip_and_ranks():
     letters = {bytes([b]): b for b in range(256)}
     coder = byte_bpe.BytePairs(letters | {b"ab": 256, b"bc": 257, b"abc": 258, b"aa": 259})
