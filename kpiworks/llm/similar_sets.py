@@ -31,8 +31,9 @@ from kpiworks.llm.storage import stored
 from kpiworks.sources.tables import read_table
 
 _WORD = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
-HELD_SHINGLES = 1_500_000
-RANGE_SHINGLES = 2_500_000
+HELD_SHINGLES = 750_000
+RANGE_SHINGLES = 1_500_000
+PIECE_BYTES = 1 << 20
 
 
 def shingle_sets(data: np.ndarray, offs: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +85,7 @@ def name_sets(docs: DataFrame, key: str, text: str, size: int, share: int) -> Da
     kind = docs.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, text):
+        for piece in pieces(batches, text, PIECE_BYTES):
             keys, first = shingle_sets(piece.data, piece.offs, size)
             before = np.append(0, np.cumsum(sampled(keys, share)))
             yield pa.RecordBatch.from_arrays(
@@ -120,7 +121,7 @@ def list_shingles(docs: DataFrame, text: str, size: int, ranges: int, share: int
                 [pa.array(part[edges[:-1]].astype(np.int32)), *(pa.array(x, pa.binary()) for x in (sets, sizes, counts, raw))],
                 names=["part", "sets", "sizes", "counts", "shingles"])
 
-        for piece in pieces(batches, text):
+        for piece in pieces(batches, text, PIECE_BYTES):
             keys, first = shingle_sets(piece.data, piece.offs, size)
             names, n = set_names(keys, first), np.diff(first)
             _, once = np.unique(names, return_index=True)
