@@ -232,5 +232,5 @@ def run_order_arrivals(spark: SparkSession, watched_dir: str, archive_dir: str,
 
     watch_new_files(spark, watched_dir, checkpoint_dir, handle, glob="*.csv",
                     recursive=True).awaitTermination()
-    archive_recorded(spark, warehouse_root, archive_dir)
+    archive_recorded(spark, warehouse_root, watched_dir, archive_dir)
     return opened

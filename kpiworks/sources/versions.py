@@ -80,19 +80,37 @@ def watch_new_files(spark: SparkSession, watched_dir: str, checkpoint_dir: str,
             .foreachBatch(run).trigger(availableNow=True).start())
 
 
-def move_files(spark: SparkSession, paths: list[str], target_dir: str) -> int:
-    """Move files (that still exist) into ``target_dir``; returns how many moved."""
+def move_files(spark: SparkSession, paths: list[str], target_dir: str,
+               source_dir: str | None = None) -> int:
+    """Move files (that still exist) into ``target_dir``; returns how many moved.
+
+    Files below ``source_dir`` keep their subfolders. A file never replaces one already there: it
+    gets a number before its suffix. A move that fails raises, so callers can try it again.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(target_dir)
+    hadoop_path = jvm.org.apache.hadoop.fs.Path
+    base = None
+    if source_dir is not None:
+        base = hadoop_path(source_dir)
+        base = base.getFileSystem(conf).makeQualified(base).toString().rstrip("/") + "/"
     moved = 0
     for p in paths:
-        src = jvm.org.apache.hadoop.fs.Path(p)
+        src = hadoop_path(p)
         fs = src.getFileSystem(conf)
-        if fs.exists(src):
-            fs.mkdirs(target)
-            if fs.rename(src, jvm.org.apache.hadoop.fs.Path(target, src.getName())):
-                moved += 1
+        if not fs.exists(src):
+            continue
+        full = fs.makeQualified(src).toString()
+        name = full[len(base):] if base and full.startswith(base) else src.getName()
+        stem, suffix = os.path.splitext(name)
+        target, number = hadoop_path(f"{target_dir}/{name}"), 1
+        while fs.exists(target):
+            number += 1
+            target = hadoop_path(f"{target_dir}/{stem}-{number}{suffix}")
+        fs.mkdirs(target.getParent())
+        if not fs.rename(src, target):
+            raise OSError(f"could not move {full} to {target.toString()}")
+        moved += 1
     return moved
 
 
@@ -102,8 +120,9 @@ def record_processed(spark: SparkSession, root: str, batch_id: int, paths: list[
      .parquet(os.path.join(root, "_processed_files", f"batch={batch_id}")))
 
 
-def archive_recorded(spark: SparkSession, root: str, archive_dir: str) -> int:
-    """Move the recorded files of batches not yet archived, then mark those batches archived.
+def archive_recorded(spark: SparkSession, root: str, watched_dir: str, archive_dir: str) -> int:
+    """Move the recorded files of batches not yet archived out of ``watched_dir``, then mark those
+    batches archived. If a move fails, none of them is marked and the next run moves the rest.
 
     Batches that a crashed run processed but did not archive are picked up by the next run;
     archived batches are skipped without touching the file system.
@@ -117,7 +136,7 @@ def archive_recorded(spark: SparkSession, root: str, archive_dir: str) -> int:
         recorded = recorded.join(spark.read.schema("batch int").parquet(done_path), "batch",
                                  "left_anti")
     pending = recorded.collect()
-    moved = move_files(spark, [r.path for r in pending], archive_dir)
+    moved = move_files(spark, [r.path for r in pending], archive_dir, watched_dir)
     batches = sorted({r.batch for r in pending})
     if batches:
         (spark.createDataFrame([(b,) for b in batches], "batch int").write.mode("append")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kpiworks.plans import clickstream, commerce, listings, music, rentals
 from kpiworks.sources.tables import read_table
-from kpiworks.sources.versions import current_version
+from kpiworks.sources.versions import archive_recorded, current_version, record_processed
 from kpiworks.streaming import jobs
 
 
@@ -99,7 +99,8 @@ def test_order_arrival_job(spark, sf0001, scratch):
     got = spark.read.parquet(current_version(spark, wh, "daily_order_summary"))
     assert [tuple(round(x, 6) if isinstance(x, float) else x for x in r) for r in sorted(got.collect())] == \
         [tuple(round(x, 6) if isinstance(x, float) else x for x in r) for r in sorted(expected.collect())]
-    assert sorted(os.listdir(arch)) == ["l.csv", "o-bad.csv", "o-ok.csv"]
+    assert sorted(os.path.relpath(p, arch) for p in glob.glob(os.path.join(arch, "*", "*.csv"))) == [
+        "order_lines/l.csv", "shop_orders/o-bad.csv", "shop_orders/o-ok.csv"]
 
 
 def test_listing_refresh_job(spark, sf0001, scratch):
@@ -214,7 +215,8 @@ def test_order_gate_stays_closed_when_a_dataset_has_no_passing_file(spark, sf000
            spark.read.parquet(os.path.join(wh, "file_reports")).collect()}
     assert rep["l.csv"].failing_columns == ["sale_price"] and not rep["l.csv"].gate_open
     assert current_version(spark, wh, "daily_order_summary") is None
-    assert sorted(os.listdir(arch)) == ["l.csv", "o.csv"]
+    assert sorted(os.path.relpath(p, arch) for p in glob.glob(os.path.join(arch, "*", "*.csv"))) == [
+        "order_lines/l.csv", "shop_orders/o.csv"]
 
 
 def test_inputs_ready_reports_an_empty_dataset(spark, sf0001):
@@ -224,3 +226,19 @@ def test_inputs_ready_reports_an_empty_dataset(spark, sf0001):
     rep = {r.dataset: r for r in inputs_ready(spark, tables).collect()}
     assert not rep["tracks"].has_rows and rep["plays"].has_rows
     assert not any(r.ready for r in rep.values())
+
+
+def test_archived_files_keep_their_folders_and_replace_nothing(spark, tmp_path):
+    incoming, archive = tmp_path / "in", tmp_path / "archive"
+
+    def arrive(batch: int, files: dict[str, str]) -> int:
+        for name, text in files.items():
+            (incoming / name).parent.mkdir(parents=True, exist_ok=True)
+            (incoming / name).write_text(text)
+        record_processed(spark, str(tmp_path / "wh"), batch, [f"file:{incoming}/{n}" for n in files])
+        return archive_recorded(spark, str(tmp_path / "wh"), str(incoming), str(archive))
+
+    assert arrive(0, {"orders/d 1.csv": "a", "lines/d 1.csv": "b"}) == 2
+    assert arrive(1, {"orders/d 1.csv": "c"}) == 1
+    found = {str(p.relative_to(archive)): p.read_text() for p in archive.rglob("*.csv")}
+    assert found == {"orders/d 1.csv": "a", "lines/d 1.csv": "b", "orders/d 1-2.csv": "c"}
