@@ -55,18 +55,20 @@ def publish(df: DataFrame, root: str, name: str, version: int | str) -> str:
 
 def watch_new_files(spark: SparkSession, watched_dir: str, checkpoint_dir: str,
                     handle: Callable[[list[str], int], None], glob: str = "*",
-                    max_files_per_batch: int = 10_000, recursive: bool = False
+                    max_files_per_batch: int | None = None, recursive: bool = False
                     ) -> StreamingQuery:
     """Call ``handle(paths, batch_id)`` for files that arrived since the last run, then stop.
 
     A file-listing stream (file contents are not read) with a checkpoint: each file is handed
     over exactly once across stops and restarts, and a failed batch is handed over again with
     the same id, so ``handle`` must write only outputs named by the batch id. A run with no new
-    files calls nothing. Only the paths of one batch (at most ``max_files_per_batch``) reach the
-    driver. ``recursive`` also watches subfolders.
+    files calls nothing. All files of a run come in one batch, so that files which belong together
+    are judged together; ``max_files_per_batch`` splits them. Only their paths reach the driver.
+    ``recursive`` also watches subfolders.
     """
+    limit = {} if max_files_per_batch is None else {"maxFilesPerTrigger": max_files_per_batch}
     listing = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-               .option("pathGlobFilter", glob).option("maxFilesPerTrigger", max_files_per_batch)
+               .option("pathGlobFilter", glob).options(**limit)
                .option("maxFileAge", ANY_AGE)
                .option("recursiveFileLookup", str(recursive).lower())
                .load(watched_dir).select("path"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kpiworks.plans import clickstream, commerce, listings, music, rentals
 from kpiworks.sources.tables import read_table
-from kpiworks.sources.versions import archive_recorded, current_version, record_processed
+from kpiworks.sources.versions import archive_recorded, current_version, record_processed, watch_new_files
 from kpiworks.streaming import jobs
 
 
@@ -242,3 +242,20 @@ def test_archived_files_keep_their_folders_and_replace_nothing(spark, tmp_path):
     assert arrive(1, {"orders/d 1.csv": "c"}) == 1
     found = {str(p.relative_to(archive)): p.read_text() for p in archive.rglob("*.csv")}
     assert found == {"orders/d 1.csv": "a", "lines/d 1.csv": "b", "orders/d 1-2.csv": "c"}
+
+
+def test_files_of_any_age_are_handed_over_once_and_together(spark, tmp_path):
+    watched, batches = tmp_path / "in", []
+    watched.mkdir()
+
+    def arrive(names: list[str], days_old: int) -> None:
+        for name in names:
+            (watched / name).write_text("x")
+            when = (watched / name).stat().st_mtime - days_old * 86400
+            os.utime(watched / name, (when, when))
+        watch_new_files(spark, str(watched), str(tmp_path / "ck"),
+                        lambda paths, _: batches.append([os.path.basename(p) for p in paths])).awaitTermination()
+
+    arrive(["a", "b", "c"], 0)
+    arrive(["old"], 10)
+    assert batches == [["a", "b", "c"], ["old"]]
