@@ -51,8 +51,8 @@ def decode_clicks(records: DataFrame) -> DataFrame:
     )
 
 
-def _typed(decoded: DataFrame) -> DataFrame:
-    cols = []
+def _typed(decoded: DataFrame, *kept: str) -> DataFrame:
+    cols = [F.col(c) for c in kept]
     for f in CSV_ORDER:
         if f in ("id", "user_id"):
             cols.append(F.col(f"{f}_text").try_cast("bigint").alias(f))
@@ -117,6 +117,39 @@ def page_event_counts(clicks: DataFrame) -> DataFrame:
     return clicks.groupBy("uri", "event_type").agg(F.count(F.lit(1)).alias("event_count"))
 
 
+def purchase_funnel(records: DataFrame, steps: tuple[str, ...] = ("product", "cart", "purchase")) -> DataFrame:
+    """Per traffic category and step: the users who reached it, and their share of the first step's.
+
+    A user reaches the first step with their first event of that type, each further one with their
+    first event of its type after the step before, and belongs to the category of the event that
+    reached the first step. Events without a user are left out; events equal in all columns count
+    once, at the earliest. Each step is one aggregation per user, so no user's events are gathered.
+    """
+    events = (_typed(decode_clicks(click_records(records)), "seq")
+              .where(F.col("user_id").isNotNull() & F.col("event_type").isin(*steps))
+              .groupBy(*CSV_ORDER).agg(F.min("seq").alias("seq")))
+    reached = (events.where(F.col("event_type") == steps[0]).groupBy("user_id")
+               .agg(F.min_by("traffic_source_category", "seq").alias("traffic_source_category"),
+                    F.min("seq").alias("at_1")))
+    for n, step in enumerate(steps[1:], 2):
+        later = (events.where(F.col("event_type") == step).select("user_id", "seq")
+                 .join(reached.select("user_id", f"at_{n - 1}"), "user_id")
+                 .where(F.col("seq") > F.col(f"at_{n - 1}"))
+                 .groupBy("user_id").agg(F.min("seq").alias(f"at_{n}")))
+        reached = reached.join(later, "user_id", "left")
+    counts = reached.groupBy("traffic_source_category").agg(
+        *[F.count(f"at_{n}").alias(f"users_{n}") for n in range(1, len(steps) + 1)])
+    rows = F.array(*[F.struct(F.lit(n).alias("step"), F.lit(step).alias("event_type"),
+                              F.col(f"users_{n}").alias("users"),
+                              (F.col(f"users_{n}") / F.col("users_1")).alias("conversion"))
+                     for n, step in enumerate(steps, 1)])
+    return counts.select("traffic_source_category", F.inline(rows))
+
+
+def purchase_funnel_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchase_funnel(read_table(spark, data_dir, "stream_records"))
+
+
 def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_clickstream(read_table(spark, data_dir, "stream_records"))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiworks.functions.time import duration_hours
@@ -18,6 +18,8 @@ from kpiworks.operators.relational import top_k
 from kpiworks.sources.lake import register_table, stage, unstage, write_parquet
 from kpiworks.sources.tables import read_table
 
+DAY_MICROS = 86_400_000_000
+
 
 def distinct_transactions(rentals: DataFrame) -> DataFrame:
     """One row per transaction_id (repeated rows of a transaction are identical copies)."""
@@ -153,6 +155,42 @@ def run_rental_metrics(spark: SparkSession, input_dir: str, output_dir: str) ->
     return paths
 
 
+def fleet_utilization(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Per vehicle type and UTC date: hours in use, vehicles used and their share of the fleet's day.
+
+    Rentals are cut at midnight first, so the time that several rentals of a vehicle cover is
+    merged within one vehicle and day, however many rentals a vehicle has. Rentals without a
+    positive duration and of unknown vehicles do not count; NULL is a vehicle type of its own.
+    """
+    r = (distinct_transactions(rentals).where(F.col("rental_end_time") > F.col("rental_start_time"))
+         .join(vehicles.select("vehicle_id"), "vehicle_id", "left_semi")
+         .select("vehicle_id", F.unix_micros("rental_start_time").alias("start"),
+                 F.unix_micros("rental_end_time").alias("end")))
+    day_start = F.col("day") * DAY_MICROS
+    parts = (r.select("*", F.explode(F.sequence(F.floor(F.col("start") / DAY_MICROS),
+                                                F.floor((F.col("end") - 1) / DAY_MICROS))).alias("day"))
+             .select("vehicle_id", "day", F.greatest("start", day_start).alias("start"),
+                     F.least("end", day_start + DAY_MICROS).alias("end"))
+             .groupBy("vehicle_id", "day", "start").agg(F.max("end").alias("end")))
+    before = (Window.partitionBy("vehicle_id", "day").orderBy("start")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    covered = F.coalesce(F.max("end").over(before), F.col("start"))
+    used = (parts.withColumn("added", F.greatest(F.col("end") - F.greatest("start", covered), F.lit(0)))
+            .groupBy("vehicle_id", "day").agg(F.sum("added").alias("used")))
+    fleet = vehicles.groupBy(F.col("vehicle_type").alias("fleet_type")).agg(F.count(F.lit(1)).alias("fleet_size"))
+    per_type = (used.join(vehicles.select("vehicle_id", "vehicle_type"), "vehicle_id")
+                .groupBy("vehicle_type", "day")
+                .agg((F.sum("used") / 3.6e9).alias("hours_in_use"), F.count(F.lit(1)).alias("vehicles_used")))
+    return (per_type.join(fleet, F.col("vehicle_type").eqNullSafe(F.col("fleet_type")))
+            .select("vehicle_type", F.date_from_unix_date(F.col("day").cast("int")).alias("use_date"),
+                    "hours_in_use", "vehicles_used", "fleet_size",
+                    (F.col("hours_in_use") / (24 * F.col("fleet_size"))).alias("utilization")))
+
+
+def fleet_utilization_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet_utilization(_rentals(spark, data_dir), read_table(spark, data_dir, "vehicles"))
+
+
 def _rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rentals")
 
@@ -270,3 +308,28 @@ SELECT user_id, SUM(total_amount) AS user_total_revenue,
 FROM r WHERE user_id IS NOT NULL GROUP BY user_id
 ORDER BY 2 DESC NULLS LAST, 1 ASC LIMIT 20
 """
+
+FLEET_UTILIZATION_SQL = """
+WITH r AS (
+  SELECT DISTINCT transaction_id, vehicle_id, vehicle_type, rental_start_time AS s, rental_end_time AS e
+  FROM rentals JOIN vehicles USING (vehicle_id) WHERE rental_end_time > rental_start_time
+), marked AS (
+  SELECT *, s > MAX(e) OVER (PARTITION BY vehicle_id ORDER BY s, e
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS gap FROM r
+), numbered AS (
+  SELECT *, SUM(CASE WHEN gap THEN 1 ELSE 0 END) OVER (PARTITION BY vehicle_id ORDER BY s, e
+                                                       ROWS UNBOUNDED PRECEDING) AS island FROM marked
+), islands AS (
+  SELECT vehicle_id, vehicle_type, MIN(s) AS s, MAX(e) AS e FROM numbered GROUP BY vehicle_id, vehicle_type, island
+), days AS (
+  SELECT *, UNNEST(generate_series(date_trunc('day', s), e - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS d
+  FROM islands
+), fleet AS (SELECT vehicle_type, COUNT(*) AS fleet_size FROM vehicles GROUP BY vehicle_type)
+SELECT days.vehicle_type, CAST(d AS DATE) AS use_date,
+       SUM(epoch_us(LEAST(e, d + INTERVAL 1 DAY)) - epoch_us(GREATEST(s, d))) / 3.6e9 AS hours_in_use,
+       COUNT(DISTINCT vehicle_id) AS vehicles_used, ANY_VALUE(fleet_size) AS fleet_size,
+       SUM(epoch_us(LEAST(e, d + INTERVAL 1 DAY)) - epoch_us(GREATEST(s, d))) / 3.6e9
+         / (24 * ANY_VALUE(fleet_size)) AS utilization
+FROM days JOIN fleet ON days.vehicle_type IS NOT DISTINCT FROM fleet.vehicle_type
+GROUP BY days.vehicle_type, d
+"""

@@ -19,7 +19,7 @@ seeded with the stored state, serves the streaming job's micro-batches
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiworks.functions.records import (field, is_decimal_text, named, to_decimal, to_double,
@@ -231,6 +231,33 @@ def completed_trip_summary(trips: DataFrame) -> DataFrame:
                  F.sum("passenger_count").alias("total_passengers")))
 
 
+def _event_time(name: str) -> Column:
+    """A text time of an event in whole seconds; NULL unless it reads ``yyyy-MM-dd HH:mm:ss``."""
+    return F.when(F.col(name).rlike(r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"),
+                  F.unix_timestamp(F.try_to_timestamp(F.col(name), F.lit("yyyy-MM-dd HH:mm:ss"))))
+
+
+def trip_peak_hours(trips: DataFrame) -> DataFrame:
+    """Per pickup location and hour of day: trips, mean fare, how far fares and arrivals miss their
+    estimates, and whether it is the location's busiest hour (the earliest one on a tie).
+
+    Means take only the trips that have every value they need."""
+    picked, left, expected = map(_event_time, ("pickup_datetime", "dropoff_datetime",
+                                               "estimated_dropoff_datetime"))
+    fare = F.col("fare_amount").cast("double")
+    per_hour = (trips.where(F.col("pickup_location_id").isNotNull() & picked.isNotNull())
+                .groupBy("pickup_location_id",
+                         F.floor(F.pmod(picked, F.lit(86400)) / 3600).cast("int").alias("pickup_hour"))
+                .agg(F.count(F.lit(1)).alias("trips"),
+                     F.count_if("is_completed").alias("completed_trips"),
+                     F.avg(fare).alias("average_fare"),
+                     F.avg((F.col("fare_amount") - F.col("estimated_fare_amount")).cast("double"))
+                     .alias("fare_error"),
+                     F.avg((left - expected) / 60).alias("delay_minutes")))
+    busiest = Window.partitionBy("pickup_location_id").orderBy(F.col("trips").desc(), "pickup_hour")
+    return per_hour.withColumn("is_peak", F.row_number().over(busiest) == 1)
+
+
 # ------------------------------------------------------------------------ table access
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,6 +268,10 @@ def trip_details_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_details(_records(spark, data_dir))
 
 
+def trip_peak_hours_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trip_peak_hours(trip_details(_records(spark, data_dir)))
+
+
 def unapplied_trip_ends_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return unapplied_trip_ends(_records(spark, data_dir))
 
@@ -388,3 +419,19 @@ SELECT substr(pickup_datetime, 1, 10) AS pickup_date, COUNT(*)::BIGINT AS total_
 FROM td WHERE is_completed AND pickup_datetime IS NOT NULL
 GROUP BY 1
 """
+
+TRIP_PEAK_HOURS_SQL = _TRIP_EVENTS_SQL + """, timed AS (
+  SELECT *, try_strptime(pickup_datetime, '%Y-%m-%d %H:%M:%S') AS picked,
+         epoch(try_strptime(dropoff_datetime, '%Y-%m-%d %H:%M:%S'))
+         - epoch(try_strptime(estimated_dropoff_datetime, '%Y-%m-%d %H:%M:%S')) AS delay
+  FROM td
+), hours AS (
+  SELECT pickup_location_id, CAST(hour(picked) AS INTEGER) AS pickup_hour, COUNT(*) AS trips,
+         COUNT(*) FILTER (is_completed) AS completed_trips, AVG(CAST(fare_amount AS DOUBLE)) AS average_fare,
+         AVG(CAST(fare_amount - estimated_fare_amount AS DOUBLE)) AS fare_error, AVG(delay / 60) AS delay_minutes
+  FROM timed WHERE pickup_location_id IS NOT NULL AND picked IS NOT NULL GROUP BY 1, 2
+)
+SELECT *, pickup_hour = FIRST_VALUE(pickup_hour) OVER (PARTITION BY pickup_location_id
+                                                       ORDER BY trips DESC, pickup_hour) AS is_peak
+FROM hours
+"""
