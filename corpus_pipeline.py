@@ -19,6 +19,9 @@ from kpiworks.llm.suffixes import remove_repeats
 from kpiworks.llm.toxicity import grammar_from_tables, score_toxicity
 from kpiworks.sources.tables import read_table
 
+#: Texts that one task sorts at a time: executors still hold memory of the stages before.
+PIECE_BYTES = 2 << 20
+
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` whose key is not in ``rejected``. The keys are written first, so the planner knows
@@ -39,7 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages of 100 bytes that an earlier one has; texts may end up empty."""
-    left = remove_repeats(docs, characters=True).withColumn(
+    left = remove_repeats(docs, characters=True, piece_bytes=PIECE_BYTES).withColumn(
         "text", F.when(F.col("text").isNotNull(), F.col("kept").cast("string")))
     return left.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
                            .cast(docs.schema["n_chars"].dataType)).select(docs.columns)

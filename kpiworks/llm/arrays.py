@@ -1,7 +1,7 @@
 """Whole texts as numpy arrays of UTF-8 bytes, as the vectorised operators read them.
 
-Spark hands a task its rows as Arrow batches. ``pieces`` cuts them into pieces of a few
-megabytes of text without copying or decoding, so a task's memory is bounded by the piece size
+Spark hands a task its rows as Arrow batches. ``pieces`` cuts them into pieces of about a
+megabyte of text without copying or decoding, so a task's memory is bounded by the piece size
 (or by its longest single text). Fingerprints of words are 64-bit sums of random byte values
 times powers of an odd base, so that one running sum serves every word of a piece.
 """
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 _ODD = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 #: Values of the bytes when every byte differs.

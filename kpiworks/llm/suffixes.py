@@ -73,11 +73,15 @@ def steps_of(size: int) -> list[int]:
 
 def longer(names: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
     """Names of ``size`` bytes (27 or more) from positions ``at`` on, from names of 27 bytes."""
+    out = np.empty(len(at), np.uint64)
     first, *rest = steps_of(size)
-    h = names[at + first]
-    for left, right in zip(rest[::2], rest[1::2]):
-        h = triple(h, names[at + left], names[at + right])
-    return h
+    for begin in range(0, len(at), _BLOCK):
+        some = at[begin:begin + _BLOCK]
+        h = names[some + first]
+        for left, right in zip(rest[::2], rest[1::2]):
+            h = triple(h, names[some + left], names[some + right])
+        out[begin:begin + _BLOCK] = h
+    return out
 
 
 def all_longer(names: np.ndarray, size: int) -> np.ndarray:
@@ -172,7 +176,7 @@ class PieceOfCorpus:
         edge = np.zeros(n + 1, np.int32)
         edge[hit + 1] -= 1
         edge += np.bincount(np.maximum(hit - MODULUS + 1, 0), minlength=n + 1).astype(np.int32)
-        open_ = (np.cumsum(edge[:-1]) > 0) & self.whole
+        open_ = (np.cumsum(edge[:-1], dtype=np.int32) > 0) & self.whole
         repeats = np.zeros(n, bool)
         if len(back):
             copied = earlier[back] | (stretches.first[back] != np.arange(len(back)))
@@ -192,7 +196,7 @@ class PieceOfCorpus:
         at = np.flatnonzero(repeats)
         edge[at] += 1
         edge[at + self.length] -= 1
-        return np.cumsum(edge[:-1]) > 0
+        return np.cumsum(edge[:-1], dtype=np.int32) > 0
 
 
 def compare_neighbours(rows: pa.Table, widths: list[int], ranges: int) -> pa.Table:
@@ -230,19 +234,20 @@ def table_of(bucket: list, piece: list, names: list, later: list) -> pa.Table:
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text: str = "text",
-                   characters: bool = False) -> DataFrame:
+                   characters: bool = False, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """``docs`` with ``kept`` (the bytes left of each text), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     A byte goes if a string of ``length`` bytes that covers it also starts earlier: in a document
     with a smaller key, or further up in its own. Strings are judged on the texts as given and lie
     within one text. With ``characters``, a character of several bytes stays unless all of them go.
     NULL and empty texts keep nothing and lose nothing. Keys are whole numbers; rows with equal
-    keys are taken in the order of their texts. Two different strings are taken for equal with a
+    keys are taken in the order of their texts. A task's memory grows with ``piece_bytes``, the bytes
+    of text that it sorts at a time; the result does not depend on it. Two different strings are taken for equal with a
     chance of one in 2**64 for each pair compared."""
     if length < MODULUS + 27:
         raise ValueError(f"length must be {MODULUS + 27} or more")
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    n = max(1, -(-total // PIECE_BYTES))
+    n = max(1, -(-total // piece_bytes))
     bits = min(16, max(0, (n - 1).bit_length()))
     ranges, width = 1 << bits, 8 - bits // 8  # the highest bits of a name are its range's number
     edges = np.unique(docs.approxQuantile(key, [i / n for i in range(1, n)], 0.1 / n)) if n > 1 else np.zeros(0)
