@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from kpiworks.llm.arrays import owners, pieces, spans, text_bytes
 from kpiworks.llm.language import fold_of
+from kpiworks.llm.storage import stored
 from kpiworks.sources.tables import read_table
 
 # Word lists of the grammar, in English, German, French and Spanish.
@@ -178,19 +179,24 @@ class ToxicGrammar:
         return 1 / (1 + np.exp(-(self.base + self.slope * np.clip(self.evidence(texts), -20, 20))))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Texts with their label ``toxic``: at most ``SAMPLED_TOXIC`` and ``SAMPLED_OTHER`` of either,
-    chosen by a hash of their keys. Only the chosen keys are broadcast."""
-    known = labels.filter("toxic is not null").select(key, "toxic").dropDuplicates([key])
-    order = F.xxhash64(key)
-    chosen = (known.filter("toxic = 1").orderBy(order).limit(SAMPLED_TOXIC)
-              .unionAll(known.filter("toxic <> 1").orderBy(order).limit(SAMPLED_OTHER)))
-    return docs.join(F.broadcast(chosen), key).select(key, "text", "toxic")
+def labelled_sample(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> tuple[DataFrame, tuple[int, int]]:
+    """Different texts with their label ``toxic``, at most ``SAMPLED_TOXIC`` and ``SAMPLED_OTHER`` of
+    either, chosen by a hash of the text; and how many different toxic and other labelled texts
+    there are in all. Only the chosen keys are broadcast."""
+    known = labels.filter("toxic is not null").select(key, (F.col("toxic") == 1).cast("int").alias("toxic")).dropDuplicates([key])
+    texts = docs.filter("text is not null").select(key, "text", F.xxhash64("text").alias("order"))
+    labelled = stored(texts.select(key, "order").join(known, key).groupBy("order").agg(
+        F.min(key).alias(key), F.max("toxic").alias("toxic")), "labelled")
+    sizes = labelled.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
+    chosen = (labelled.filter("toxic = 1").orderBy("order").limit(SAMPLED_TOXIC)
+              .unionAll(labelled.filter("toxic = 0").orderBy("order").limit(SAMPLED_OTHER)))
+    return texts.join(F.broadcast(chosen), [key, "order"]).select(key, "text", "toxic"), (sizes[0], sizes[1])
 
 
-def learn_grammar(sample: DataFrame) -> ToxicGrammar:
+def learn_grammar(sample: DataFrame, sizes: tuple[int, int] | None = None) -> ToxicGrammar:
     """Insults, weights and calibration from labelled texts (columns text and toxic). Equal texts
-    count once."""
+    count once. ``sizes`` says how many toxic and other texts the sample stands for, if more than
+    it has: the probability is fitted to their shares, whatever the sample's own are."""
     sample = sample.filter("text is not null").groupBy("text").agg(F.max("toxic").alias("toxic"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,6 +242,9 @@ def learn_grammar(sample: DataFrame) -> ToxicGrammar:
     grammar.weights = {m: float(np.log((b + 0.5) / (g + 0.5) / odds)) if b + g else 0.0
                        for m, b, g in zip(MARKED, bad, good)}
     x = np.clip(n @ np.array([grammar.weights[m] for m in MARKED]), -20, 20)
+    if sizes:  # the weights above compare each label with itself, so its share does not touch them
+        drawn = times @ toxic, times @ (1 - toxic)
+        times = times * np.where(toxic == 1, sizes[0] / max(drawn[0], 1), sizes[1] / max(drawn[1], 1))
     at = np.zeros(2)
     for _ in range(50):  # Newton's steps with a small ridge
         p = 1 / (1 + np.exp(-(at[0] + at[1] * x)))
@@ -265,7 +274,7 @@ def score_toxicity(docs: DataFrame, grammar: ToxicGrammar, key: str = "doc_id",
 
 def grammar_from_tables(docs: DataFrame, labels: DataFrame) -> ToxicGrammar:
     """The grammar learned from labelled ``docs``, without the quarter held out for tests."""
-    return learn_grammar(labelled_sample(docs, labels.filter(fold_of("doc_id") != 2)))
+    return learn_grammar(*labelled_sample(docs, labels.filter(fold_of("doc_id") != 2)))
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

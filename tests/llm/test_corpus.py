@@ -122,6 +122,18 @@ def test_toxic_grammar(spark):
     assert by_key(toxicity.score_toxicity(new, grammar), "predicted") == {1: (1,), 2: (0,), 3: (0,), 4: (0,)}
 
 
+def test_toxic_share_survives_sampling(spark, monkeypatch):
+    # Made-up texts: a tenth is toxic, and a part of either kind has the insult.
+    rows = [(i, prose(i, 30) + (" zorbling you" if i % 10 == 0 and i % 40 or i % 100 == 1 else ""), int(i % 10 == 0))
+            for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    monkeypatch.setattr(toxicity, "SAMPLED_TOXIC", 60)
+    monkeypatch.setattr(toxicity, "SAMPLED_OTHER", 120)
+    grammar = toxicity.grammar_from_tables(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    score = toxicity.score_toxicity(docs, grammar).agg(F.avg("score")).first()[0]
+    assert 0.07 < score < 0.13
+
+
 def test_languages(spark):
     rows = [(i, " ".join(random.Random(i).choice(w) for _ in range(40)), name)
             for i in range(60) for name, w in (("x", ["the", "then", "that"]), ("y", ["oui", "eau", "aux"]))]
