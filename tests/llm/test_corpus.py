@@ -8,6 +8,8 @@ import os
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,6 +145,18 @@ def test_languages(spark):
     assert by_key(language.identify(docs, None), "lang_pred")[1] == ("und",)
 
 
+def test_languages_keep_rare_runs_and_whole_texts(spark):
+    # Made-up texts of random letters: nearly every run of four is a different one.
+    rnd = random.Random(5)
+    texts = ["\u4e00" * 3000 + "".join(chr(rnd.randrange(0x4e00, 0x9000)) for _ in range(45_000)) for _ in range(10)]
+    models = language.learn_languages(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)],
+                                                            "doc_id bigint, text string, lang string"))
+    spaced = [f" {t} " for t in texts]
+    assert len(models.grams) == len({t[i:i + 4] for t in spaced for i in range(len(t) - 3)}) > 400_000
+    entropies, _ = models.entropies(pa.array(texts))
+    assert models.unlike == pytest.approx(np.quantile(entropies[:, 0], 0.999) * 1.1)
+
+
 def test_quality(documents, spark):
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
     found = by_key(quality.judge_quality(documents, labels), "n_words", "base_failed", "kept")
