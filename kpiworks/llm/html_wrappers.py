@@ -14,6 +14,7 @@ rows per task; wrappers are inferred for parts of a host and then merged.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -132,6 +133,11 @@ def blocks(page: str) -> list[tuple[str, str, bool, float]]:
     return out
 
 
+def digest(text: str) -> str:
+    """Stands for a whole text where texts are compared."""
+    return hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
 def folded(paths: list[str]) -> list[tuple[str, bool]]:
     """Paths with runs of up to three repeating ones written once and marked as repeated."""
     out = [(p, False) for p in paths]
@@ -183,8 +189,9 @@ SLOT = "struct<path:string,optional:boolean,repeated:boolean,pages:bigint,linked
 
 
 def page_streams(pages: DataFrame) -> DataFrame:
-    """Distinct folded streams of each host with the number of pages, their blocks' mean share of
-    links, and a block's text where all pages of the stream have the same."""
+    """Distinct folded streams of each host with the number of different pages, their blocks' share
+    of links, and the digest of a block's text where all pages of the stream have the same. Pages
+    with equal blocks count once."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
@@ -195,14 +202,18 @@ def page_streams(pages: DataFrame) -> DataFrame:
                 linked, texts = {}, {}
                 for path, text, _, share in found:
                     linked.setdefault(path, []).append(share)
-                    texts[path] = None if path in texts else text[:200]
-                rows.append((host, "\n".join(p + "\t+" * r for p, r in steps), [p for p, _ in steps], [r for _, r in steps],
+                    texts[path] = None if path in texts else digest(text)
+                rows.append((host, digest(repr(found)), "\n".join(p + "\t+" * r for p, r in steps),
                              [sum(linked[p]) / len(linked[p]) for p, _ in steps], [texts[p] or "" for p, _ in steps]))
-            yield pd.DataFrame(rows, columns=["host", "stream", "paths", "repeated", "linked", "texts"])
+            yield pd.DataFrame(rows, columns=["host", "page", "stream", "linked", "texts"])
 
     rows = pages.select("host", "html").mapInPandas(
-        run, "host string, stream string, paths array<string>, repeated array<boolean>, linked array<double>, texts array<string>")
-    slots = rows.select("host", "stream", F.posexplode(F.arrays_zip("paths", "repeated", "linked", "texts")).alias("at", "x"))
+        run, "host string, page string, stream string, linked array<double>, texts array<string>")
+    rows = rows.filter(F.size("texts") > 0).dropDuplicates(["host", "page"])
+    step = F.transform(F.split("stream", "\n"), lambda s: F.struct(
+        F.substring_index(s, "\t", 1).alias("paths"), s.endswith("\t+").alias("repeated")))
+    slots = rows.select("host", "stream", F.posexplode(F.arrays_zip(step.alias("step"), "linked", "texts")).alias("at", "x"))
+    slots = slots.select("host", "stream", "at", F.struct("x.step.paths", "x.step.repeated", "x.linked", "x.texts").alias("x"))
     slots = slots.groupBy("host", "stream", "at").agg(
         F.first("x.paths").alias("path"), F.first("x.repeated").alias("repeated"), F.count("*").alias("pages"),
         F.sum("x.linked").alias("linked"), F.min("x.texts").alias("low"), F.max("x.texts").alias("high"))
@@ -227,19 +238,26 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     return parts.withColumn("part", F.lit(0)).groupBy("host").applyInPandas(merge, schema).select("host", "slots")
 
 
-def surroundings(slots: list | None) -> set[str]:
-    """Paths of a wrapper outside the article that hold the same text on every page or mostly
-    links."""
-    return {s["path"] for s in (slots if slots is not None else []) if not ARTICLE.search(s["path"]) and s["pages"] >= MANY_PAGES
-            and (s["text"] or s["linked"] > 0.6 * s["pages"])}
+def surroundings(slots: list | None) -> set[tuple[str, str]]:
+    """What a wrapper has outside the article: paths with the digest of the text that every page
+    has there, and paths of mostly links with an empty digest."""
+    out = set()
+    for s in slots if slots is not None else []:
+        if s["pages"] >= MANY_PAGES and not ARTICLE.search(s["path"]):
+            if s["text"]:
+                out.add((s["path"], s["text"]))
+            if s["linked"] > 0.6 * s["pages"]:
+                out.add((s["path"], ""))
+    return out
 
 
-def main_text(page: str, dropped: set[str]) -> str:
+def main_text(page: str, dropped: set[tuple[str, str]]) -> str:
     """The article's blocks joined by empty lines; without an article, all blocks that are not of
     another role and not in ``dropped``."""
     found = [(path, text) for path, text, other, _ in blocks(page) if not other]
     inner = [text for path, text in found if ARTICLE.search(path)]
-    return "\n\n".join(inner or [text for path, text in found if path not in dropped])
+    return "\n\n".join(inner or [text for path, text in found
+                                 if (path, "") not in dropped and (path, digest(text)) not in dropped])
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", source: str = "html") -> DataFrame:
@@ -251,7 +269,7 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", sourc
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
-            known: dict[str, set[str]] = {}
+            known: dict[str, set[tuple[str, str]]] = {}
             texts = []
             for host, page, slots in zip(frame["host"], frame["html"], frame["slots"]):
                 if host not in known:

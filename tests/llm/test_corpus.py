@@ -180,6 +180,14 @@ def test_page_text(spark):
     assert by_key(html_wrappers.extract_text(pages), "text") == {1: ("A & B\n\none two three\n\nfour",), 2: ("",), 3: ("plain",)}
 
 
+def test_page_text_keeps_blocks_that_only_begin_alike(spark):
+    head = "Minutes of the meeting. " * 10
+    rows = [(i, "http://a.b/c", f"<body><pre>{head}{i}</pre>") for i in range(6)]
+    rows += [(i, "http://c.d/e", "<body><h1>Title</h1><pre>text</pre>") for i in range(6, 12)]
+    found = by_key(html_wrappers.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")), "text")
+    assert found == {i: (f"{head}{i}",) if i < 6 else ("Title\n\ntext",) for i in range(12)}
+
+
 def test_archives(spark):
     pages = spark.createDataFrame([(1, "http://a/\r\nX: y", "z" * 1000), (2, None, "z" * 1000), (3, "u", None), (4, "u", "é")],
                                   "page_id bigint, url string, html string")
