@@ -5,8 +5,8 @@ blocks fold into repeated groups. The streams of a host's pages are aligned one
 what all have stays, what some lack becomes optional, what repeats in some becomes a repeated
 group, and differing text becomes a slot. The result is the host's wrapper, a regular expression
 without alternatives. Its slots tell the article from what surrounds it: slots in elements that
-name their role (navigation, adverts, comments and the like) are never text, nor are those outside
-the article that hold the same text on every page or little but links.
+name their role (navigation, adverts, comments and the like) are never text, nor are those that
+hold the same text on every page or, outside the article, little but links.
 
 Pages are first reduced to their distinct streams, so a host with a third of all pages costs a few
 rows per task; wrappers are inferred for parts of a host and then merged.
@@ -239,25 +239,28 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def surroundings(slots: list | None) -> set[tuple[str, str]]:
-    """What a wrapper has outside the article: paths with the digest of the text that every page
-    has there, and paths of mostly links with an empty digest."""
+    """What a wrapper tells from the article's text: paths with the digest of the text that every
+    page has there, and paths of mostly links with an empty digest. Within elements named as the
+    article, only what no page of the host lacks counts, and links are text."""
     out = set()
     for s in slots if slots is not None else []:
-        if s["pages"] >= MANY_PAGES and not ARTICLE.search(s["path"]):
-            if s["text"]:
+        if s["pages"] >= MANY_PAGES:
+            named = ARTICLE.search(s["path"])
+            if s["text"] and not (named and s["optional"]):
                 out.add((s["path"], s["text"]))
-            if s["linked"] > 0.6 * s["pages"]:
+            if s["linked"] > 0.6 * s["pages"] and not named:
                 out.add((s["path"], ""))
     return out
 
 
 def main_text(page: str, dropped: set[tuple[str, str]]) -> str:
-    """The article's blocks joined by empty lines; without an article, all blocks that are not of
-    another role and not in ``dropped``."""
+    """The article's blocks that are not in ``dropped``, joined by empty lines, or all of them if
+    none is left; without an article, all blocks that are not of another role and not in
+    ``dropped``."""
     found = [(path, text) for path, text, other, _ in blocks(page) if not other]
-    inner = [text for path, text in found if ARTICLE.search(path)]
-    return "\n\n".join(inner or [text for path, text in found
-                                 if (path, "") not in dropped and (path, digest(text)) not in dropped])
+    kept = [(path, text) for path, text in found if (path, "") not in dropped and (path, digest(text)) not in dropped]
+    inner = [[text for path, text in some if ARTICLE.search(path)] for some in (kept, found)]
+    return "\n\n".join(inner[0] or inner[1] or [text for _, text in kept])
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", source: str = "html") -> DataFrame:

@@ -188,6 +188,12 @@ def test_page_text_keeps_blocks_that_only_begin_alike(spark):
     assert found == {i: (f"{head}{i}",) if i < 6 else ("Title\n\ntext",) for i in range(12)}
 
 
+def test_page_text_leaves_out_repeated_notices_in_articles(spark):
+    rows = [(i, "http://a.b/c", f"<article><div>Read our paper</div><p>text {i}</p></article>") for i in range(6)]
+    found = by_key(html_wrappers.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")), "text")
+    assert found == {i: (f"text {i}",) for i in range(6)}
+
+
 def test_archives(spark):
     pages = spark.createDataFrame([(1, "http://a/\r\nX: y", "z" * 1000), (2, None, "z" * 1000), (3, "u", None), (4, "u", "é")],
                                   "page_id bigint, url string, html string")
