@@ -13,6 +13,8 @@ def new_folder(spark: SparkSession, name: str) -> str:
     """A folder name not used before, below ``spark.checkpoint.dir``. A session without that
     setting (a single machine) gets a temporary folder for it first."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder that all machines share")
     if not root:
         root = tempfile.mkdtemp(prefix="kpiworks-")
         spark.conf.set("spark.checkpoint.dir", root)
