@@ -24,6 +24,7 @@ SAMPLES = 64
 RUN = 5
 #: The weight of one word where one run of words weighs 1.
 WORD_WEIGHT = 1 / 8
+CACHED_TERMS = 1 << 16
 _WORD = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 
 
@@ -38,48 +39,51 @@ _LOG_GAMMA = np.log(_gamma_quantiles()).astype(np.float32)
 
 
 def weighted_terms(data: np.ndarray, offs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different terms of each text with their weights, and the text each belongs to, in order."""
+    """The different terms of each text with the logarithms of their weights, and the text each belongs to, in
+    order. A term is 48 bits of its fingerprint, of which the last tells runs from words."""
     inside = _WORD[data]
     starts, _ = spans(inside, offs)
     words, first = word_fingerprints(data, inside, starts), owners(starts, offs)
     runs, begin = windows(words, first, RUN)
-    term = np.concatenate([words, mixed(runs + np.uint64(RUN))])
-    text = np.searchsorted(first, np.concatenate([np.arange(len(words)), begin]), "right") - 1
-    weight = np.repeat([WORD_WEIGHT, 1.0], [len(words), len(runs)])
-    order = np.lexsort((term, text))
-    term, text, weight = term[order], text[order], weight[order]
-    new = np.flatnonzero(np.append(True, (term[1:] != term[:-1]) | (text[1:] != text[:-1]))) if len(term) else np.zeros(0, int)
-    return term[new], np.add.reduceat(weight, new) if len(new) else weight, text[new]
-
-
-def sampled(term: np.ndarray, log_weight: np.ndarray, sample: int) -> np.ndarray:
-    """The arrival of each weighted term in a sample, above 32 bits that name the term and its step."""
-    draw = mixed(term + np.uint64(0x9E3779B97F4A7C15 * (sample + 1) & (1 << 64) - 1))
-    low = np.uint64(0xFFFF)
-    width, offset = _GAMMA[draw & low], ((draw >> np.uint64(16)) & low).astype(np.float32) / np.float32(65536)
+    text = np.repeat(np.arange(len(offs) - 1, dtype=np.uint64), np.diff(first))
+    low, one = np.uint64((1 << 48) - 2), np.uint64(1)
+    keys = np.concatenate([text << np.uint64(48) | words & low, text[begin] << np.uint64(48) | runs & low | one])
+    keys.sort()
+    new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+    times, keys = np.diff(np.append(new, len(keys))), keys[new]
+    weight = np.where(keys & one, 1.0, WORD_WEIGHT) * times
+    return keys & (low | one), np.log(weight).astype(np.float32), (keys >> np.uint64(48)).astype(np.int64)
+
+
+def arrivals(term: np.ndarray, log_weight: np.ndarray, sample: int) -> tuple[np.ndarray, np.ndarray]:
+    """When each weighted term arrives in a sample, and the step that its weight lies on."""
+    draw = term * np.uint64(0x9E3779B97F4A7C15 * (2 * sample + 1) & (1 << 64) - 1)
+    draw ^= draw >> np.uint64(32)
+    draw *= np.uint64(0xD6E8FEB86659FD93)
+    three = draw.view(np.uint16).reshape(-1, 4)
+    width, offset = _GAMMA.take(three[:, 3], mode="wrap"), three[:, 2] * np.float32(1 / 65536)
     step = np.floor(log_weight / width + offset)
-    arrival = _LOG_GAMMA[(draw >> np.uint64(32)) & low] - width * (step - offset + 1)
-    bits = arrival.view(np.uint32)
-    ordered = np.where(bits >> np.uint32(31), ~bits, bits | np.uint32(1 << 31)).astype(np.uint64)
-    name = (draw ^ step.astype(np.int64).view(np.uint64) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(32)
-    return ordered << np.uint64(32) | name
+    return _LOG_GAMMA.take(three[:, 1], mode="wrap") - width * (step - offset + np.float32(1)), step
 
 
 def signatures(data: np.ndarray, offs: np.ndarray, samples: int) -> np.ndarray:
-    """A row of samples for each text; texts without words have zeros."""
-    term, weight, text = weighted_terms(data, offs)
+    """A row of samples for each of up to 65,536 texts; texts without words have zeros."""
+    term, log_weight, text = weighted_terms(data, offs)
     out = np.zeros((len(offs) - 1, samples), np.uint32)
-    if not len(term):
-        return out
-    order = np.lexsort((weight, term))
-    term, weight = term[order], weight[order]
-    new = np.append(True, (term[1:] != term[:-1]) | (weight[1:] != weight[:-1]))
-    at = np.empty(len(order), np.int64)
-    at[order] = np.cumsum(new) - 1
-    term, log_weight = term[new], np.log(weight[new]).astype(np.float32)
-    begin = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
-    for s in range(samples):
-        out[text[begin], s] = np.minimum.reduceat(sampled(term, log_weight, s)[at], begin).astype(np.uint32)
+    begin = np.flatnonzero(np.append(True, text[1:] != text[:-1])) if len(term) else np.zeros(0, np.int64)
+    ends = np.append(begin[1:], len(term))
+    lo = 0
+    while lo < len(begin):
+        # Some texts at a time, whose terms stay in the processor's cache.
+        hi = max(lo + 1, int(np.searchsorted(ends, begin[lo] + CACHED_TERMS, "right")))
+        here = slice(begin[lo], ends[hi - 1])
+        terms, logs, edges, n = term[here], log_weight[here], begin[lo:hi] - begin[lo], (ends - begin)[lo:hi]
+        for s in range(samples):
+            arrival, step = arrivals(terms, logs, s)
+            hit = np.flatnonzero(arrival == np.repeat(np.minimum.reduceat(arrival, edges), n))
+            hit = hit[np.searchsorted(hit, edges)]  # the first one of a text, should two arrive at once
+            out[text[begin[lo:hi]], s] = mixed(terms[hit] + (step[hit].astype(np.int64).view(np.uint64) << np.uint64(48)))
+        lo = hi
     return out
 
 
