@@ -23,13 +23,21 @@ def utf8_text(data: Column | str) -> Column:
 def is_json_object(text: Column | str) -> Column:
     """True when the whole text is one JSON object, which white space may surround.
 
-    The text must parse as the only element of an array and as the only field of an object: the
-    first rules out trailing text and a second value, the second text that closes the bracket
-    itself. Single quotes and raw line breaks within strings are no JSON."""
+    The text must parse as the first of two elements of an array whose second is a zero: trailing text,
+    a second value or a bracket of its own would end the array early or add elements. Single quotes
+    and raw line breaks within strings are no JSON."""
     t = _col(text)
-    element = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
-    value = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}")))
-    return t.rlike(r"^[ \t\r\n]*\{") & element.isNotNull() & value.isNotNull()
+    pair = F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]")))
+    element = lambda i: F.try_variant_get(pair, f"$[{i}]", "string")
+    return t.rlike(r"^[ \t\r\n]*\{") & F.coalesce((element(1) == "0") & F.is_variant_null(
+        F.coalesce(F.try_variant_get(pair, "$[2]", "variant"), F.parse_json(F.lit("null")))), F.lit(False))
+
+
+def _computed_once(df, **columns: Column):
+    """``df`` with columns that later filters and expressions read but never compute again: the
+    optimizer would otherwise copy their expressions into each place that uses them."""
+    values = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.inline(F.array(values)))
 
 
 def with_payload(df, fields: list[str], data_col: str = "data"):
@@ -38,10 +46,10 @@ def with_payload(df, fields: list[str], data_col: str = "data"):
     NULL unless it is one JSON object). Later expressions read these columns instead of
     parsing the payload again for every field."""
     schema = ", ".join(f"`{f}` string" for f in fields)
-    staged = df.withColumn("_text", utf8_text(data_col))
-    staged = staged.withColumn("_json", F.when(is_json_object("_text"), F.trim(F.translate("_text", "\t\r\n", "   "))))
-    return (staged.withColumn("_keys", F.json_object_keys("_json"))
-            .withColumn("_obj", F.from_json("_json", schema, {"mode": "PERMISSIVE"})).drop("_json"))
+    staged = _computed_once(df, _text=utf8_text(data_col))
+    staged = _computed_once(staged, _json=F.when(is_json_object("_text"), F.trim(F.translate("_text", "\t\r\n", "   "))))
+    return _computed_once(staged, _keys=F.json_object_keys("_json"),
+                          _obj=F.from_json("_json", schema, {"mode": "PERMISSIVE"})).drop("_json")
 
 
 def named(keys: Column | str, name: str) -> Column:

@@ -20,11 +20,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from kpiworks.functions.time import parse_export_time
 from kpiworks.operators.merge import replace_by_key
-from kpiworks.operators.quality import csv_file_headers, file_contract_report, gate_files
+from kpiworks.operators.quality import (admitted_rows, csv_file_headers, file_contract_report,
+                                        gate_files)
 from kpiworks.sources.files import read_csv_by_header
-from kpiworks.sources.tables import read_table
-from kpiworks.sources.versions import (archive_recorded, publish, read_current, record_processed,
-                                       watch_new_files)
+from kpiworks.sources.lake import stage, unstage
+from kpiworks.sources.tables import read_table, table_path
+from kpiworks.sources.versions import (BINARY_FILE_SCHEMA, archive_recorded, current_version,
+                                       publish, read_current, record_processed, watch_new_files)
 
 
 def order_category_summary(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -134,8 +136,15 @@ def order_file_validation(orders_files: DataFrame, lines_files: DataFrame) -> Da
 
 
 def order_file_validation_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_file_validation(with_file_path(read_table(spark, data_dir, "shop_orders")),
-                                 with_file_path(read_table(spark, data_dir, "order_lines")))
+    names = ("shop_orders", "order_lines")
+    report = order_file_validation(*[with_file_path(read_table(spark, data_dir, n)) for n in names])
+    # Files without rows have no failing value; their names come from a listing that reads no content.
+    listed = [spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(table_path(data_dir, n))
+              .select(F.lit(n).alias("dataset"), F.col("path").alias("file_path")) for n in names]
+    checked = listed[0].unionByName(listed[1]).join(report, ["dataset", "file_path"], "left").select(
+        "dataset", "file_path", F.coalesce("failing_columns", F.array().cast("array<string>")).alias("failing_columns"),
+        F.coalesce("passes", F.lit(True)).alias("passes"))
+    return gate_files(checked)
 
 
 # -------------------------------------------------------------------------------- jobs
@@ -180,57 +189,93 @@ def with_file_path_of_csv(spark: SparkSession, paths: list[str], schema) -> Data
 
 def run_order_arrivals(spark: SparkSession, watched_dir: str, archive_dir: str,
                        warehouse_root: str, checkpoint_dir: str) -> list[int]:
-    """Validate arriving order files once, admit passing files and refresh the order KPIs.
+    """Validate arriving order files once, hold the valid ones and refresh the order KPIs.
 
     Files arrive under ``watched_dir/shop_orders/`` and ``watched_dir/order_lines/``. Each new
-    file is checked against its contract on arrival; the per-file report is kept. Rows of
-    passing files are admitted; only when every dataset of the arrival has a passing file is
-    the gate open, and then the category and daily KPIs of the admitted rows are stored as
-    whole items by key (the last write wins). Processed files move to ``archive_dir``.
-    Returns the ids of the batches whose gate was open.
+    file is checked against its contract on arrival; the per-file report is kept, and rows of
+    valid files are added to the ``held`` tables. Orders and their lines may arrive in different
+    runs: the gate opens once both datasets have valid files that no KPI has used yet. Then all
+    of them are used, and the KPIs of every date they touch are computed again from all rows used
+    so far and stored as whole items by key. Until then valid files stay where they arrived;
+    rejected files and used ones move to ``archive_dir``.
+    Returns the ids of the batches that opened the gate.
     """
     contracts = {"shop_orders": (ORDER_CONTRACT, ORDER_TYPES),
                  "order_lines": (LINE_CONTRACT, LINE_TYPES)}
     opened: list[int] = []
 
     def handle(paths: list[str], batch_id: int) -> None:
-        reports, admitted = [], {}
         for dataset, (contract, types) in contracts.items():
             mine = [p for p in paths if f"/{dataset}/" in p]
-            if not mine:
-                continue
-            report, rows = validate_files(spark, mine, dataset, contract, list(types))
-            ok = rows.join(report.where("passes").select("file_path"), "file_path", "left_semi")
-            admitted[dataset] = ok.select(*[F.trim(F.col(c)).try_cast(t).alias(c)
-                                            if t != "string" else F.col(c)
-                                            for c, t in types.items()])
-            reports.append(report)
-        expected = spark.createDataFrame([(d,) for d in contracts], "dataset string")
-        report = reports[0]
-        for r in reports[1:]:
-            report = report.unionByName(r)
-        gated = gate_files(report.join(expected, "dataset", "right")
-                           .withColumn("passes", F.coalesce("passes", F.lit(False))))
-        gated.write.mode("overwrite").parquet(
-            os.path.join(warehouse_root, "file_reports", f"batch={batch_id}"))
-        if not all(r.gate_open for r in gated.select("gate_open").distinct().collect()):
-            record_processed(spark, warehouse_root, batch_id, paths)
+            if mine:
+                _hold_valid_files(spark, warehouse_root, batch_id, mine, dataset, contract, types)
+        if not any(f"/{dataset}/" in p for p in paths for dataset in contracts):
             return
-        summary = order_category_summary(admitted["shop_orders"], admitted["order_lines"])
-        category = category_wise_summary(summary)
-        daily = daily_order_summary(summary)
-        publish(replace_by_key(read_current(spark, warehouse_root, "category_wise_summary",
-                                            CATEGORY_SCHEMA, before=batch_id),
-                               category, ["order_date", "category"]),
-                warehouse_root, "category_wise_summary", batch_id)
-        publish(replace_by_key(read_current(spark, warehouse_root, "daily_order_summary",
-                                            DAILY_SCHEMA, before=batch_id),
-                               daily, ["order_date"]),
-                warehouse_root, "daily_order_summary", batch_id)
-        record_processed(spark, warehouse_root, batch_id, paths)
-        opened.append(batch_id)
+        files = (spark.read.schema(FILE_REPORT_SCHEMA).parquet(os.path.join(warehouse_root, "arrived_files"))
+                 .where(F.col("batch") <= batch_id))
+        used = _last_used_batch(spark, warehouse_root, batch_id)
+        waiting = {r.dataset for r in files.where(F.col("passes") & (F.col("batch") > used))
+                   .select("dataset").distinct().collect()}
+        gate_open = waiting == set(contracts)
+        (files.where(F.col("batch") == batch_id).drop("batch", "of")
+         .withColumn("dataset_passes", F.col("dataset").isin(*waiting))
+         .withColumn("gate_open", F.lit(gate_open)).write.mode("overwrite")
+         .parquet(os.path.join(warehouse_root, "file_reports", f"batch={batch_id}")))
+        done = (F.col("batch") == batch_id) & ~F.col("passes")
+        if gate_open:
+            _refresh_order_kpis(spark, warehouse_root, batch_id, used)
+            done = done | (F.col("passes") & (F.col("batch") > used))
+            opened.append(batch_id)
+        record_processed(spark, warehouse_root, batch_id,
+                         [r.file_path for r in files.where(done).select("file_path").collect()])
 
     watch_new_files(spark, watched_dir, checkpoint_dir, handle, glob="*.csv",
                     recursive=True).awaitTermination()
     archive_recorded(spark, warehouse_root, watched_dir, archive_dir)
     return opened
+
+
+FILE_REPORT_SCHEMA = ("dataset string, file_path string, failing_columns array<string>, "
+                      "passes boolean, batch int")
+
+
+def _hold_valid_files(spark: SparkSession, root: str, batch_id: int, paths: list[str], dataset: str,
+                      contract: dict[str, str], types: dict[str, str]) -> None:
+    """Store the report of a batch's files of one dataset, and the typed rows of the valid ones."""
+    report, rows = validate_files(spark, paths, dataset, contract, list(types))
+    report_path = os.path.join(root, "arrived_files", f"batch={batch_id}", f"of={dataset}")
+    report.write.mode("overwrite").parquet(report_path)
+    valid = admitted_rows(rows, spark.read.parquet(report_path))
+    (valid.select(*[F.trim(F.col(c)).try_cast(t).alias(c) if t != "string" else F.col(c)
+                    for c, t in types.items()])
+     .write.mode("overwrite").parquet(os.path.join(root, "held", dataset, f"batch={batch_id}")))
+
+
+def _last_used_batch(spark: SparkSession, root: str, batch_id: int) -> int:
+    """The last batch before this one whose files the stored KPIs contain; -1 if there is none.
+    The daily table is stored last, so its version tells that both tables are complete."""
+    path = current_version(spark, root, "daily_order_summary", before=batch_id)
+    return -1 if path is None else int(path.rsplit("=", 1)[1])
+
+
+def _refresh_order_kpis(spark: SparkSession, root: str, batch_id: int, used: int) -> None:
+    """Store the KPIs of all dates that batches after ``used`` touch, from all rows up to ``batch_id``."""
+    held = lambda name, types: (
+        spark.read.schema(", ".join(f"{c} {t}" for c, t in types.items()) + ", batch int")
+        .parquet(os.path.join(root, "held", name)).where(F.col("batch") <= batch_id))
+    orders = held("shop_orders", ORDER_TYPES).withColumn("order_date", F.to_date(parse_export_time("created_at")))
+    lines = held("order_lines", LINE_TYPES)
+    new = F.col("batch") > used
+    touched = (orders.where(new).select("order_date")
+               .union(orders.join(lines.where(new).select("order_id"), "order_id", "left_semi").select("order_date"))
+               .distinct())
+    # The dates are stored first, so that the planner knows how few they are.
+    dates, path = stage(spark, touched, "touched_dates")
+    summary, summary_path = stage(spark, order_category_summary(orders.join(dates, "order_date", "left_semi"), lines), "order_summary")
+    for name, rows, keys, schema in (
+            ("category_wise_summary", category_wise_summary(summary), ["order_date", "category"], CATEGORY_SCHEMA),
+            ("daily_order_summary", daily_order_summary(summary), ["order_date"], DAILY_SCHEMA)):
+        before = read_current(spark, root, name, schema, before=batch_id)
+        publish(replace_by_key(before, rows, keys), root, name, batch_id)
+    unstage(spark, path)
+    unstage(spark, summary_path)

@@ -103,6 +103,38 @@ def test_order_arrival_job(spark, sf0001, scratch):
         "order_lines/l.csv", "shop_orders/o-bad.csv", "shop_orders/o-ok.csv"]
 
 
+def _order_files(folder, name, rows):
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w") as fh:
+        fh.write("\n".join(rows) + "\n")
+
+
+def test_valid_order_files_wait_for_each_other(spark, scratch):
+    # Made-up orders and lines: they arrive in separate runs, and later lines belong to earlier orders.
+    watched, arch, wh, ck = (os.path.join(scratch, n) for n in ("in", "archive", "wh", "ck"))
+    orders, lines = (os.path.join(watched, d) for d in ("shop_orders", "order_lines"))
+    os.makedirs(orders)
+    os.makedirs(lines)
+    run = lambda: commerce.run_order_arrivals(spark, watched, arch, wh, ck)
+    daily = lambda: {str(r[0]): (r[1], r[2]) for r in spark.read.parquet(current_version(spark, wh, "daily_order_summary")).collect()}
+    order_head, line_head = "order_id,user_id,num_of_item,status,created_at", "sale_price,id,order_id,user_id,product_id,status,created_at"
+    _order_files(orders, "a.csv", [order_head, "1,7,1,Complete,2026-03-01 10:00:00", "2,8,2,Returned,2026-03-02 10:00:00"])
+    _order_files(orders, "bad.csv", [order_head, "3,,1,Complete,2026-03-01 10:00:00"])
+    _order_files(orders, "empty.csv", [order_head])
+    assert run() == [] and current_version(spark, wh, "daily_order_summary") is None
+    assert sorted(os.listdir(orders)) == ["a.csv", "empty.csv"]  # valid files wait, the rejected one is set aside
+    reports = {os.path.basename(r.file_path): r.failing_columns for r in spark.read.parquet(os.path.join(wh, "file_reports")).collect()}
+    assert reports == {"a.csv": [], "bad.csv": ["user_id"], "empty.csv": []}
+    _order_files(lines, "a.csv", [line_head, "5.0,1,1,7,1,Complete,x"])
+    _order_files(lines, "suffix.csv", [line_head, "5.0f,9,1,7,1,Complete,x"])
+    assert run() == [1] and daily() == {"2026-03-01": (1, 5.0)} and os.listdir(orders) == os.listdir(lines) == []
+    _order_files(lines, "b.csv", [line_head, "2.5,2,2,8,1,Complete,x", "1.0,3,1,7,1,Complete,x"])
+    assert run() == [] and daily() == {"2026-03-01": (1, 5.0)}
+    _order_files(orders, "c.csv", [order_head, "4,9,1,Complete,2026-03-05 10:00:00"])
+    assert run() == [3] and daily() == {"2026-03-01": (1, 6.0), "2026-03-02": (1, 5.0)}
+    assert run() == [] and sorted(os.listdir(os.path.join(arch, "shop_orders"))) == ["a.csv", "bad.csv", "c.csv", "empty.csv"]
+
+
 def test_listing_refresh_job(spark, sf0001, scratch):
     src = [read_table(spark, sf0001, n) for n in ("listings", "listing_details", "listing_views")]
     wh = os.path.join(scratch, "wh")
@@ -215,8 +247,8 @@ def test_order_gate_stays_closed_when_a_dataset_has_no_passing_file(spark, sf000
            spark.read.parquet(os.path.join(wh, "file_reports")).collect()}
     assert rep["l.csv"].failing_columns == ["sale_price"] and not rep["l.csv"].gate_open
     assert current_version(spark, wh, "daily_order_summary") is None
-    assert sorted(os.path.relpath(p, arch) for p in glob.glob(os.path.join(arch, "*", "*.csv"))) == [
-        "order_lines/l.csv", "shop_orders/o.csv"]
+    assert [os.path.relpath(p, arch) for p in glob.glob(os.path.join(arch, "*", "*.csv"))] == ["order_lines/l.csv"]
+    assert os.listdir(os.path.join(watched, "shop_orders")) == ["o.csv"]  # it waits for valid lines
 
 
 def test_inputs_ready_reports_an_empty_dataset(spark, sf0001):
