@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 
 def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
-               rows_per_block: int = 1_000_000) -> DataFrame:
+               rows_per_block: int = 1_000_000, keys: DataFrame | None = None) -> DataFrame:
     """Add ``out_col``: the greatest ``value_col`` among rows with a smaller ``order_col``.
 
     ``order_col`` must be unique and non-NULL. NULL values are ignored; the first row (and
-    rows preceded only by NULL values) get NULL.
+    rows preceded only by NULL values) get NULL. ``keys`` may give the same rows before costly
+    columns were added; it is only counted.
     """
     # One scalar subquery (a single small aggregate job over the order column).
-    stats = df.agg(F.struct(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
+    stats = (df if keys is None else keys).agg(F.struct(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
                             F.count(F.lit(1)).alias("n"))).scalar()
     lo, hi, n = stats.getField("lo"), stats.getField("hi"), stats.getField("n")
     blocks = F.greatest(F.lit(1), F.ceil(n / F.lit(float(rows_per_block))))

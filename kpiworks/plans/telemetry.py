@@ -10,11 +10,13 @@ event-time watermark rules with a two-minute delay:
   the delay) has reached its end; later windows are withheld until more data arrives.
 
 The batch functions here compute exactly that over a table of records; ``kpiworks.streaming.
-telemetry`` runs the same aggregates as Structured Streaming queries.
+coverage`` applies the same rules to a stream, however it is cut into micro-batches.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,10 +54,13 @@ def parse_coverage(records: DataFrame) -> DataFrame:
     )
 
 
-def coverage_typed_records(records: DataFrame) -> DataFrame:
-    """Typed coverage rows with the watermark each was compared with and its late flag."""
-    typed = max_before(parse_coverage(records), "seq", "event_time", "_max_before")
-    watermark = F.col("_max_before") - _delay()
+def coverage_typed_records(records: DataFrame, earlier: datetime | None = None) -> DataFrame:
+    """Typed coverage rows with the watermark each was compared with and its late flag.
+
+    ``earlier`` is the greatest event time of records that came before all of these."""
+    typed = max_before(parse_coverage(records), "seq", "event_time", "_max_before",
+                       keys=records.where(F.col("stream") == "coverage"))
+    watermark = F.greatest("_max_before", F.lit(earlier).cast("timestamp")) - _delay()
     return (typed.withColumn("watermark", watermark)
             .withColumn("late", F.coalesce(F.col("event_time") <= F.col("watermark"), F.lit(False)))
             .drop("_max_before"))
@@ -70,6 +75,12 @@ def late_coverage_records(typed: DataFrame) -> DataFrame:
     return typed.where("late").select("seq", "event_time", "postal_code", "watermark")
 
 
+def event_times(records: DataFrame) -> DataFrame:
+    """The event times of coverage records, decoding nothing else."""
+    decoded = with_payload(records.where(F.col("stream") == "coverage"), ["hour"])
+    return decoded.select(anchor_time_of_day(field("_obj", "hour"), F.col("arrived_at")).alias("event_time"))
+
+
 def final_watermark(parsed: DataFrame) -> Column:
     """The watermark after all records: greatest accepted event time minus the delay.
 
@@ -144,7 +155,7 @@ def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def _accepted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
     records = read_table(spark, data_dir, "stream_records")
     return (accepted_records(coverage_typed_records(records)),
-            final_watermark(parse_coverage(records)))
+            final_watermark(event_times(records)))
 
 
 def coverage_typed_records_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,6 @@ Parquet file stream (``read_records``), in production a message-bus source with
 columns. Each job reuses the batch transform of its domain plan, so batch and stream give the
 same rows; only source and sink differ.
 
-* ``start_coverage_windows`` – three independent checkpointed queries (signal, GPS precision,
-  status counts) on one source, each with a two-minute event-time watermark, appending every
-  final window once to Parquet partitioned by hour and key.
 * ``start_click_delivery`` – enriches click records per micro-batch and writes good rows and
   dead letters into that batch's own folder, overwriting it, so a retried batch replaces its
   rows instead of duplicating them.
@@ -24,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kpiworks.plans import clickstream, telemetry, trips
+from kpiworks.plans import clickstream, trips
 from kpiworks.session import ANY_AGE, use_utc
 from kpiworks.sources.lake import list_names, write_json_snapshot
 
@@ -42,85 +39,12 @@ def read_records(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(path)
 
 
-def _trigger(writer, trigger: str | None, available_now: bool):
+def triggered(writer, trigger: str | None, available_now: bool):
     if available_now:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger or "20 seconds")
 
 
-# ------------------------------------------------------------------------ telemetry
-
-# Per window job: grouping keys, aggregates (built when the query is), partition columns.
-COVERAGE_OUTPUTS = {
-    "signal_strength_by_operator": (["postal_code", "operator"],
-                                    lambda: [F.avg("signal").alias("average_signal")],
-                                    ["partition_hour", "postal_code"]),
-    "gps_precision_by_provider": (["provider"],
-                                  lambda: [F.avg("precission").alias("average_precision"),
-                                           F.avg("satellites").alias("average_satellites")],
-                                  ["partition_hour", "provider"]),
-    "status_count": (["postal_code", "status"],
-                     lambda: [F.count(F.lit(1)).alias("status_count")],
-                     ["partition_hour", "postal_code"]),
-}
-
-
-def coverage_window_stream(records: DataFrame, keys: list[str], aggs: list) -> DataFrame:
-    """Watermarked two-minute window aggregate of the coverage records (append mode emits
-    each window once, after the watermark passes its end; later rows for it are dropped)."""
-    typed = (telemetry.parse_coverage(records).where(F.col("event_time").isNotNull())
-             .withWatermark("event_time", telemetry.DELAY))
-    grouped = typed.groupBy(F.window("event_time", telemetry.WINDOW).alias("w"), *keys).agg(*aggs)
-    return grouped.select(F.col("w.start").alias("window_start"),
-                          F.col("w.end").alias("window_end"), *keys,
-                          F.date_format("w.start", "HH").alias("partition_hour"),
-                          *[c for c in grouped.columns if c not in ("w", *keys)])
-
-
-def start_coverage_windows(spark: SparkSession, source_path: str, output_root: str,
-                           checkpoint_root: str, trigger: str = "20 seconds",
-                           available_now: bool = False,
-                           max_files_per_trigger: int | None = None) -> dict[str, StreamingQuery]:
-    """Start the three window queries; each reads the source itself and has its own checkpoint
-    (the checkpoint fixes shuffle partitions and state, so a restart neither loses nor repeats
-    windows). Partition columns are written as text."""
-    queries = {}
-    for name, (keys, aggs, partitions) in COVERAGE_OUTPUTS.items():
-        out = coverage_window_stream(read_records(spark, source_path, max_files_per_trigger),
-                                     keys, aggs())
-        # A folder name cannot tell blank text from NULL, so the keys are also kept in the files.
-        out = out.withColumns({f"{k}_text": F.col(k) for k in keys if k in partitions})
-        writer = (out.writeStream.format("parquet").outputMode("append")
-                  .partitionBy(*partitions)
-                  .option("checkpointLocation", os.path.join(checkpoint_root, name)))
-        queries[name] = _trigger(writer, trigger, available_now).start(
-            os.path.join(output_root, name))
-    return queries
-
-
-# Value columns of each window output, for reading it back with declared types.
-COVERAGE_VALUES = {"signal_strength_by_operator": "average_signal double",
-                   "gps_precision_by_provider": "average_precision double, average_satellites double",
-                   "status_count": "status_count bigint"}
-
-
-def read_coverage_table(spark: SparkSession, output_root: str, name: str) -> DataFrame:
-    """A window output read back with a declared schema, so its partition columns stay text
-    (``'00'`` stays ``'00'``, a postal code like ``'250236.0'`` is not turned into a number)."""
-    keys, _, partitions = COVERAGE_OUTPUTS[name]
-    kept = [k for k in keys if k in partitions]
-    schema = ", ".join(["window_start timestamp", "window_end timestamp",
-                        *[f"{k} string" for k in keys], "partition_hour string",
-                        COVERAGE_VALUES[name], *[f"{k}_text string" for k in kept]])
-    rows = spark.read.schema(schema).parquet(os.path.join(output_root, name))
-    return rows.withColumns({k: F.col(f"{k}_text") for k in kept}).drop(*[f"{k}_text" for k in kept])
-
-
-def register_coverage_tables(spark: SparkSession, output_root: str) -> None:
-    for name in COVERAGE_OUTPUTS:
-        read_coverage_table(spark, output_root, name).createOrReplaceTempView(name)
-
-
 # ----------------------------------------------------------------------- clickstream
 
 def deliver_click_batch(batch: DataFrame, batch_id: int, table_path: str,
@@ -142,7 +66,7 @@ def start_click_delivery(spark: SparkSession, source_path: str, table_path: str,
     writer = (records.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, i: deliver_click_batch(df, i, table_path,
                                                               dead_letter_path)))
-    return _trigger(writer, trigger, available_now).start()
+    return triggered(writer, trigger, available_now).start()
 
 
 # ------------------------------------------------------------------------------ trips
@@ -204,7 +128,7 @@ def start_trip_fold(spark: SparkSession, source_path: str, root: str, checkpoint
         F.col("stream").isin(trips.START, trips.END))
     writer = (events.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, i: fold_trip_batch(df, i, root)))
-    return _trigger(writer, trigger, available_now).start()
+    return triggered(writer, trigger, available_now).start()
 
 
 def current_trip_state(spark: SparkSession, root: str) -> DataFrame:
@@ -215,5 +139,4 @@ def current_trip_state(spark: SparkSession, root: str) -> DataFrame:
         os.path.join(root, "state", versions[-1])))
 
 
-__all__ = ["read_records", "start_coverage_windows", "register_coverage_tables",
-           "start_click_delivery", "start_trip_fold", "current_trip_state"]
+__all__ = ["read_records", "start_click_delivery", "start_trip_fold", "current_trip_state"]

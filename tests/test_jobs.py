@@ -3,21 +3,27 @@
 import datetime as dt
 import glob
 import os
+import shutil
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from kpiworks.plans import clickstream, commerce, listings, music, rentals
+from kpiworks.plans import clickstream, commerce, listings, music, rentals, telemetry
 from kpiworks.sources.tables import read_table
 from kpiworks.sources.versions import archive_recorded, current_version, record_processed, watch_new_files
-from kpiworks.streaming import jobs
+from kpiworks.streaming import coverage, jobs
 
 
 def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def _rounded(df):
+    """Rows with sums and means rounded, as their order of addition differs."""
+    return sorted(repr([round(v, 6) if isinstance(v, float) else v for v in r]) for r in df.collect())
+
+
 def _write_csv(df, folder, name):
     tmp = os.path.join(folder, f"_{name}")
     df.coalesce(1).write.option("header", True).option("nullValue", "").csv(tmp)
@@ -185,10 +191,10 @@ def test_click_delivery_stream(spark, sf0001, scratch):
 def test_coverage_window_streams(spark, sf0001, scratch):
     _, src = _split_records(spark, sf0001, scratch)
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    qs = jobs.start_coverage_windows(spark, src, out, ck, available_now=True)
+    qs = coverage.start_coverage_windows(spark, src, out, ck, available_now=True)
     for q in qs.values():
         q.awaitTermination()
-    jobs.register_coverage_tables(spark, out)
+    coverage.register_coverage_tables(spark, out)
     hours = spark.table("status_count").select("partition_hour").distinct().collect()
     assert all(isinstance(r.partition_hour, str) and len(r.partition_hour) == 2 for r in hours)
     assert spark.table("signal_strength_by_operator").count() > 0
@@ -205,7 +211,7 @@ def test_coverage_windows_survive_a_restart(spark, sf0001, scratch):
              .write.parquet(os.path.join(src, f"part={i:03d}")))
 
     def run(src, out, ck):
-        qs = jobs.start_coverage_windows(spark, os.path.join(src, "*"), out, ck,
+        qs = coverage.start_coverage_windows(spark, os.path.join(src, "*"), out, ck,
                                          available_now=True, max_files_per_trigger=1)
         for q in qs.values():
             q.awaitTermination()
@@ -216,10 +222,20 @@ def test_coverage_windows_survive_a_restart(spark, sf0001, scratch):
     for parts in ((0, 1), (2, 3)):
         write(twice_src, parts)
         run(twice_src, os.path.join(scratch, "out_b"), os.path.join(scratch, "ck_b"))
-    for name in jobs.COVERAGE_OUTPUTS:
-        a = _rows(jobs.read_coverage_table(spark, os.path.join(scratch, "out_a"), name))
-        b = _rows(jobs.read_coverage_table(spark, os.path.join(scratch, "out_b"), name))
-        assert a == b and len(a) > 0
+    typed = telemetry.accepted_records(telemetry.coverage_typed_records(recs))
+    for name in coverage.COVERAGE_TABLES:
+        a = _rows(coverage.read_coverage_table(spark, os.path.join(scratch, "out_a"), name))
+        b = _rows(coverage.read_coverage_table(spark, os.path.join(scratch, "out_b"), name))
+        assert [r[:2] for r in a] == [r[:2] for r in b] and len(a) > 0
+        batch = getattr(telemetry, name)(typed)
+        for streamed in ("out_a", "out_b"):
+            rows = coverage.read_coverage_table(spark, os.path.join(scratch, streamed), name).select(batch.columns)
+            assert _rounded(rows) == _rounded(batch)
+    # Without the windows that were still open the job must not go on.
+    shutil.rmtree(os.path.join(scratch, "out_b", "status_count", "progress"))
+    write(twice_src, [4])
+    with pytest.raises(Exception, match="is missing"):
+        run(twice_src, os.path.join(scratch, "out_b"), os.path.join(scratch, "ck_b"))
 
 
 def test_retried_click_batch_replaces_its_rows(spark, sf0001, scratch):

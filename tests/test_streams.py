@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from kpiworks.operators.ordered import max_before
 from kpiworks.plans import telemetry, trips
-from kpiworks.streaming import jobs
+from kpiworks.streaming import coverage, jobs
 
 from .oracle import assert_matches
 
@@ -119,15 +119,14 @@ def test_window_stream_emits_final_windows_once(spark, scratch):
             seq += 1
             rows.append(_rec(seq, "coverage", _coverage(h), day))
         spark.createDataFrame(rows, REC).coalesce(1).write.parquet(os.path.join(src, f"f{i}"))
-    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    reader = jobs.read_records(spark, os.path.join(src, "*"), max_files_per_trigger=1)
-    stream = jobs.coverage_window_stream(reader, ["postal_code", "status"],
-                                         [F.count(F.lit(1)).alias("status_count")])
-    q = (stream.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", ckpt).trigger(availableNow=True).start(out))
-    q.awaitTermination()
-    rows = spark.read.parquet(out).collect()
-    assert [(r.window_start, r.status_count) for r in rows] == [(dt.datetime(2026, 3, 1), 2)]
+    for name, files in (("each", 1), ("all", None)):
+        out = os.path.join(scratch, name)
+        for q in coverage.start_coverage_windows(spark, os.path.join(src, "*"), out, os.path.join(scratch, f"ck-{name}"),
+                                                 available_now=True, max_files_per_trigger=files).values():
+            q.awaitTermination()
+        rows = coverage.read_coverage_table(spark, out, "status_count").collect()
+        assert [(r.window_start, r.status_count) for r in rows] == [(dt.datetime(2026, 3, 1), 2)]
+        assert [r.seq for r in spark.read.parquet(os.path.join(out, "status_count", "late")).collect()] == [5]
 
 
 def test_trip_queries_match_sql(spark, sf001, odd):
