@@ -132,9 +132,9 @@ def fold_trips(decoded: DataFrame, state: DataFrame | None = None) -> tuple[Data
     return trips, ends
 
 
-def typed_trips(trips: DataFrame) -> DataFrame:
+def typed_trips(trips: DataFrame, counts: tuple[str, ...] = ()) -> DataFrame:
     """Trip state with typed fields: ids as int, counts and distances as double, money as
-    decimal(18,2); times and codes stay text."""
+    decimal(18,2); times and codes stay text. ``counts`` are columns to keep after them."""
     cols = [F.col("trip_id")]
     for f in STATE_FIELDS:
         if f in INT_FIELDS:
@@ -145,8 +145,7 @@ def typed_trips(trips: DataFrame) -> DataFrame:
             cols.append(to_decimal(F.col(f)).alias(f))
         else:
             cols.append(F.col(f))
-    cols.append(F.col("is_completed"))
-    return trips.select(*cols)
+    return trips.select(*cols, "is_completed", *counts)
 
 
 def trip_details(records: DataFrame) -> DataFrame:
@@ -212,6 +211,59 @@ def daily_trip_fares(trips: DataFrame, completed_only: bool = False) -> DataFram
                         F.col("total_fare").cast("double") / F.col("count_trips")))
 
 
+FARE_FIGURES = ["total_fare", "count_trips", "max_fare", "min_fare", "average_fare"]
+
+
+def with_lost_dates(dates: DataFrame, keys: list[str], fares: DataFrame) -> DataFrame:
+    """The fare figures of each of ``dates``; one that has no trips (any more) has zero trips and a zero total."""
+    found = dates.join(fares, keys, "left")
+    return found.select(*keys, F.coalesce("total_fare", F.lit(0)).cast("decimal(28,2)").alias("total_fare"),
+                        F.coalesce("count_trips", F.lit(0)).alias("count_trips"), *FARE_FIGURES[2:])
+
+
+def fare_refresh_log(records: DataFrame, batch: Column) -> DataFrame:
+    """How the daily fare report changed from batch to batch: a row per ``batch_end`` and pickup date whose
+    figures after that batch differ from those before it.
+
+    ``batch`` gives the batch of each record; batches come in its order, and the report after one covers
+    all records up to it. A trip counts for the date and with the fare that it has then. Trips that
+    appear, move or leave together are summed first, so a date costs a few rows per batch."""
+    events = trip_events(records).withColumn("batch_end", batch)
+    ends = events.select(F.col("seq"), "batch_end")
+    valid = decode_trip_events(events).where(F.col("reason").isNull()).join(ends, "seq")
+    supplied = lambda f: F.when((F.col("stream") == END) & F.col(f"{f}__has"), F.struct("seq", F.col(f).alias("v")))
+    per_batch = valid.groupBy("trip_id", "batch_end").agg(
+        F.max(F.when(F.col("stream") == START, F.struct("seq", "pickup_datetime", "fare_amount"))).alias("s"),
+        F.max(supplied("pickup_datetime")).alias("pickup_datetime"), F.max(supplied("fare_amount")).alias("fare_amount"))
+    so_far = Window.partitionBy("trip_id").orderBy("batch_end")
+    state = per_batch.select("trip_id", "batch_end", *[F.max(c).over(so_far).alias(c) for c in ("s", "pickup_datetime", "fare_amount")])
+    now = lambda f: F.when(F.col(f"{f}.seq") > F.col("s.seq"), F.col(f"{f}.v")).otherwise(F.col(f"s.{f}"))
+    versions = state.where(F.col("s").isNotNull()).select(
+        F.substring(now("pickup_datetime"), 1, 10).alias("pickup_date"), F.col("batch_end").alias("since"),
+        F.lead("batch_end").over(so_far).alias("until"),
+        F.coalesce(to_decimal(now("fare_amount")), F.lit(0).cast("decimal(18,2)")).alias("fare")).where("pickup_date is not null")
+    spans = versions.groupBy("pickup_date", "since", "until").agg(
+        F.sum("fare").alias("total"), F.count(F.lit(1)).alias("n"), F.max("fare").alias("high"), F.min("fare").alias("low"))
+    touched = (spans.select("pickup_date", F.explode(F.array("since", "until")).alias("batch_end"))
+               .where("batch_end is not null").distinct())
+    fares = (touched.join(spans, "pickup_date").where("since <= batch_end and (until is null or batch_end < until)")
+             .groupBy("batch_end", "pickup_date")
+             .agg(F.sum("total").cast("decimal(28,2)").alias("total_fare"), F.sum("n").alias("count_trips"),
+                  F.max("high").alias("max_fare"), F.min("low").alias("min_fare"))
+             .withColumn("average_fare", F.col("total_fare").cast("double") / F.col("count_trips")))
+    report = with_lost_dates(touched, ["batch_end", "pickup_date"], fares)
+    figures = F.struct(*FARE_FIGURES)
+    before = F.lag(figures).over(Window.partitionBy("pickup_date").orderBy("batch_end"))
+    return report.withColumn("_before", before).where(~figures.eqNullSafe(F.col("_before"))).drop("_before")
+
+
+def daily_fare_refresh_log_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of a report that is refreshed every day at noon, UTC."""
+    half_day = F.expr("INTERVAL 12 HOURS")
+    noon = F.date_trunc("day", F.col("arrived_at") + half_day) + half_day
+    return fare_refresh_log(read_table(spark, data_dir, "stream_records"), noon)
+
+
 def run_daily_trip_fares(trips: DataFrame, output_root: str, run_ts: str,
                          completed_only: bool = False) -> str:
     """Write the fare report of the current trip state as a new JSON snapshot stamped with

@@ -8,9 +8,9 @@ same rows; only source and sink differ.
 * ``start_click_delivery`` – enriches click records per micro-batch and writes good rows and
   dead letters into that batch's own folder, overwriting it, so a retried batch replaces its
   rows instead of duplicating them.
-* ``start_trip_fold`` – folds trip events into keyed state per micro-batch: the new state is
-  the fold of the stored state and the batch, written as a new version; side outputs (dead
-  letters, unapplied ends, outcome counts) and the fare report are written per batch.
+
+The phone-coverage windows are in ``kpiworks.streaming.coverage``, the taxi trips in
+``kpiworks.streaming.trip_state``.
 """
 
 from __future__ import annotations
@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kpiworks.plans import clickstream, trips
+from kpiworks.plans import clickstream
 from kpiworks.session import ANY_AGE, use_utc
-from kpiworks.sources.lake import list_names, write_json_snapshot
 
 RECORD_SCHEMA = ("seq bigint, stream string, partition_key string, arrived_at timestamp, "
                  "data binary")
@@ -67,76 +66,3 @@ def start_click_delivery(spark: SparkSession, source_path: str, table_path: str,
               .foreachBatch(lambda df, i: deliver_click_batch(df, i, table_path,
                                                               dead_letter_path)))
     return triggered(writer, trigger, available_now).start()
-
-
-# ------------------------------------------------------------------------------ trips
-
-STATE_SCHEMA = ", ".join(["trip_id string", "start_seq bigint",
-                          *[f"{f} string" for f in trips.STATE_FIELDS], "is_completed boolean"])
-
-
-def _state_version(root: str, batch_id: int) -> str:
-    return os.path.join(root, "state", f"batch_id={batch_id:012d}")
-
-
-def fold_trip_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Fold one micro-batch into the stored trip state and write the outputs of that batch.
-
-    Batches arrive in ``seq`` order, so the stored state acts as each trip's latest start with
-    every field supplied. The previous state version is read, only trips touched by the batch
-    are re-folded (the rest are carried over by an anti join), and the result is written as a
-    new version named by the batch id; a retried batch rewrites the same version. The fare
-    report is refreshed for the pickup dates that its trips had or have.
-    """
-    spark = batch.sparkSession
-    prev_id = batch_id - 1
-    # A missing earlier version fails the batch: going on without it would lose every trip.
-    state = (spark.read.schema(STATE_SCHEMA).parquet(_state_version(root, prev_id))
-             if prev_id >= 0 else spark.createDataFrame([], STATE_SCHEMA))
-    decoded = trips.decode_trip_events(trips.trip_events(batch))
-    touched = decoded.where(F.col("trip_id").isNotNull()).select("trip_id").distinct()
-    touched_state = state.join(touched, "trip_id", "left_semi")
-    folded, ends = trips.fold_trips(decoded, touched_state)
-    new_state = (state.join(touched, "trip_id", "left_anti")
-                 .unionByName(folded.select(*state.columns)))
-    new_state.write.mode("overwrite").parquet(_state_version(root, batch_id))
-
-    out = os.path.join(root, "outputs")
-    tag = f"batch_id={batch_id}"
-    (decoded.where(F.col("reason").isNotNull()).select("seq", "stream", "data", "reason")
-     .write.mode("overwrite").parquet(os.path.join(out, "quarantined_trip_events", tag)))
-    (ends.where(~F.col("applied"))
-     .select("seq", "trip_id", F.col("unapplied_reason").alias("reason"))
-     .write.mode("overwrite").parquet(os.path.join(out, "unapplied_trip_ends", tag)))
-    current = trips.typed_trips(spark.read.parquet(_state_version(root, batch_id)))
-    # A restarted trip may move to another date; then its old date changes too.
-    changed = trips.typed_trips(folded).select("pickup_datetime").unionAll(
-        trips.typed_trips(touched_state).select("pickup_datetime"))
-    dates = (changed.where(F.col("pickup_datetime").isNotNull())
-             .select(F.substring("pickup_datetime", 1, 10).alias("pickup_date")).distinct())
-    fares = trips.daily_trip_fares(current).join(dates, "pickup_date", "left_semi")
-    write_json_snapshot(fares, os.path.join(out, "daily_trip_fares"), f"batch-{batch_id:012d}")
-
-
-def start_trip_fold(spark: SparkSession, source_path: str, root: str, checkpoint: str,
-                    trigger: str = "20 seconds", available_now: bool = False,
-                    max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Read trip start and end events as one stream (ordered by ``seq`` within each batch)
-    and fold every micro-batch into the state under ``root``; restarts resume from the
-    checkpoint without reapplying or losing events."""
-    events = read_records(spark, source_path, max_files_per_trigger).where(
-        F.col("stream").isin(trips.START, trips.END))
-    writer = (events.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, i: fold_trip_batch(df, i, root)))
-    return triggered(writer, trigger, available_now).start()
-
-
-def current_trip_state(spark: SparkSession, root: str) -> DataFrame:
-    """The newest trip state version, typed."""
-    versions = sorted(d for d in list_names(spark, os.path.join(root, "state"))
-                      if d.startswith("batch_id="))
-    return trips.typed_trips(spark.read.schema(STATE_SCHEMA).parquet(
-        os.path.join(root, "state", versions[-1])))
-
-
-__all__ = ["read_records", "start_click_delivery", "start_trip_fold", "current_trip_state"]

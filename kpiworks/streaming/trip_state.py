@@ -1,16 +1,17 @@
-"""Trip-state fold kept in Spark's streaming state store.
-
-``jobs.start_trip_fold`` rewrites a state table per micro-batch; this variant keeps each trip's
-state in the state store instead (one entry per trip, checkpointed with the query), so a batch
-costs work only for the trips it touches. Per micro-batch the fold emits, for each touched
-trip, its new state row (a change stream), and the valid ends it could not apply. Both are
-written under the batch's own id, so a retried batch replaces its rows. The current trip table
-is the latest change per trip (``current_trips``).
-
-The per-trip step is a small pandas function over that trip's events of one batch, sorted by
-``seq``: a start replaces the state, an end after the state's start overlays the fields it
-supplies, any other end is reported as unapplied. Invalid events are dead-lettered before the
-state step.
+"""Taxi trips folded from the event stream, each trip's state kept in Spark's state store.
+
+A micro-batch costs work only for the trips it touches. Two queries read the events:
+
+* ``fold`` keeps the state of every trip and writes the new state of touched ones (``changes``). The
+  current table is the latest change per trip, over the newest compacted base. It also refreshes the
+  daily fare report: every date that a touched trip had or has is computed again, and
+  ``fare_changes`` logs those whose figures differ, a date that lost its last trip included.
+* ``events`` writes which valid events arrived (``events``) and the payloads of invalid ones
+  (``quarantined_trip_events``). Whether an end was applied can change with a later start, so the
+  unapplied ends and the outcome counts are read from these tables and the current state.
+
+All outputs of a batch lie in folders named by its id, which a retried batch replaces. The per-trip
+step is a small function over that trip's events of one batch in ``seq`` order.
 """
 
 from __future__ import annotations
@@ -25,46 +26,37 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kpiworks.plans import trips
+from kpiworks.sources.lake import path_exists
 from kpiworks.sources.versions import current_version, publish
-from kpiworks.streaming.jobs import read_records
+from kpiworks.streaming.jobs import read_records, triggered
 
 FIELDS = trips.STATE_FIELDS
-STATE_SCHEMA = ", ".join(["start_seq bigint", *[f"{f} string" for f in FIELDS],
-                          "is_completed boolean"])
-OUTPUT_SCHEMA = ", ".join(["kind string", "trip_id string", "seq bigint", "reason string",
-                           "start_seq bigint", *[f"{f} string" for f in FIELDS],
-                           "is_completed boolean"])
-
-
-def _fold_trip(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-               ) -> Iterator[pd.DataFrame]:
-    trip_id = key[0]
-    events = pd.concat(list(batches), ignore_index=True).sort_values("seq")
-    current = dict(zip(["start_seq", *FIELDS, "is_completed"], state.get)) if state.exists else None
-    unapplied = []
-    changed = False
-    for ev in events.itertuples(index=False):
-        ev = ev._asdict()
-        if ev["stream"] == trips.START:
-            current = {"start_seq": ev["seq"], **{f: ev[f] for f in FIELDS}, "is_completed": False}
-            changed = True
-        elif current is not None and ev["seq"] > current["start_seq"]:
-            for f in FIELDS:
-                if ev[f"{f}__has"]:
-                    current[f] = ev[f]
-            current["is_completed"] = True
-            changed = True
+COUNTS = ("applied_ends", "unapplied_ends")
+STATE = ["start_seq", *FIELDS, "is_completed", *COUNTS]
+STATE_SCHEMA = ", ".join(["start_seq bigint", *[f"{f} string" for f in FIELDS], "is_completed boolean",
+                          *[f"{c} bigint" for c in COUNTS]])
+CHANGE_SCHEMA = f"trip_id string, {STATE_SCHEMA}, earlier_pickup string"
+FARE_SCHEMA = ("pickup_date string, total_fare decimal(28,2), count_trips bigint, max_fare decimal(18,2), "
+               "min_fare decimal(18,2), average_fare double, batch_id int")
+
+
+def _fold_trip(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """A trip's state after its events of one batch. A trip without a start only counts its ends."""
+    now = dict(zip(STATE, state.get)) if state.exists else dict.fromkeys(STATE) | dict.fromkeys(COUNTS, 0)
+    earlier = now["pickup_datetime"]
+    for event in sorted((e for b in batches for e in b.to_dict("records")), key=lambda e: e["seq"]):
+        if event["stream"] == trips.START:
+            erased = now["applied_ends"] + now["unapplied_ends"]
+            now = {"start_seq": event["seq"], **{f: event[f] for f in FIELDS}, "is_completed": False,
+                   "applied_ends": 0, "unapplied_ends": erased}
+        elif now["start_seq"] is None or event["seq"] < now["start_seq"]:
+            now["unapplied_ends"] += 1
         else:
-            unapplied.append((ev["seq"], "no_start" if current is None else "before_last_start"))
-    rows = []
-    if changed:
-        state.update(tuple(current[c] for c in ["start_seq", *FIELDS, "is_completed"]))
-        rows.append({"kind": "state", "trip_id": trip_id, "seq": None, "reason": None, **current})
-    for seq, reason in unapplied:
-        rows.append({"kind": "unapplied", "trip_id": trip_id, "seq": seq, "reason": reason})
-    cols = [c.split(" ")[0] for c in OUTPUT_SCHEMA.split(", ")]
-    out = pd.DataFrame(rows, columns=cols)
-    yield out.astype({"seq": "Int64", "start_seq": "Int64"})
+            now |= {f: event[f] for f in FIELDS if event[f"{f}__has"]}
+            now |= {"is_completed": True, "applied_ends": now["applied_ends"] + 1}
+    state.update(tuple(now[c] for c in STATE))
+    row = pd.DataFrame([{"trip_id": key[0], **now, "earlier_pickup": earlier}])
+    yield row.astype({"start_seq": "Int64", "is_completed": "boolean"})
 
 
 def trip_changes(events: DataFrame) -> DataFrame:
@@ -72,51 +64,63 @@ def trip_changes(events: DataFrame) -> DataFrame:
     decoded = trips.decode_trip_events(trips.trip_events(events))
     valid = decoded.where(F.col("reason").isNull()).drop("data", "reason")
     return valid.groupBy("trip_id").applyInPandasWithState(
-        _fold_trip, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+        _fold_trip, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
-def write_trip_changes(batch: DataFrame, batch_id: int, root: str) -> None:
-    tag = f"batch_id={batch_id}"
-    (batch.where(F.col("kind") == "state").drop("kind", "seq", "reason")
-     .write.mode("overwrite").parquet(os.path.join(root, "changes", tag)))
-    (batch.where(F.col("kind") == "unapplied").select("seq", "trip_id", "reason")
-     .write.mode("overwrite").parquet(os.path.join(root, "unapplied_trip_ends", tag)))
+def _folder(root: str, output: str, batch_id: int) -> str:
+    return os.path.join(root, output, f"batch_id={batch_id}")
 
 
-def write_dead_letters(batch: DataFrame, batch_id: int, root: str) -> None:
-    (trips.decode_trip_events(trips.trip_events(batch)).where(F.col("reason").isNotNull())
-     .select("seq", "stream", "data", "reason").write.mode("overwrite")
-     .parquet(os.path.join(root, "quarantined_trip_events", f"batch_id={batch_id}")))
+def write_trip_changes(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Store the trips a batch touched, then refresh the fares of their dates. The changes of the batch before
+    must exist: without them the tables would silently lack trips."""
+    spark = batch.sparkSession
+    if batch_id > 0 and not path_exists(spark, _folder(root, "changes", batch_id - 1)):
+        raise RuntimeError(f"the trips of batch {batch_id - 1} are missing below {root}")
+    batch.write.mode("overwrite").parquet(_folder(root, "changes", batch_id))
+    changed = spark.read.schema(CHANGE_SCHEMA).parquet(_folder(root, "changes", batch_id))
+    day = lambda c: F.substring(c, 1, 10)
+    dates = (changed.select(F.explode(F.array(day("pickup_datetime"), day("earlier_pickup"))).alias("pickup_date"))
+             .where("pickup_date is not null").distinct())
+    touched = current_trips(spark, root).withColumn("pickup_date", day("pickup_datetime")).join(dates, "pickup_date", "left_semi")
+    report = trips.with_lost_dates(dates, ["pickup_date"], trips.daily_trip_fares(touched))
+    before = _latest_fares(spark, root, batch_id).select("pickup_date", F.struct(*trips.FARE_FIGURES).alias("_before"))
+    (report.join(before, "pickup_date", "left").where(~F.struct(*trips.FARE_FIGURES).eqNullSafe(F.col("_before")))
+     .drop("_before").write.mode("overwrite").parquet(_folder(root, "fare_changes", batch_id)))
+
+
+def write_event_log(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Store which valid events a batch brought, and the payloads of invalid ones."""
+    decoded = trips.decode_trip_events(trips.trip_events(batch))
+    (decoded.where(F.col("reason").isNull()).select("seq", "stream", "trip_id")
+     .write.mode("overwrite").parquet(_folder(root, "events", batch_id)))
+    (decoded.where(F.col("reason").isNotNull()).select("seq", "stream", "data", "reason")
+     .write.mode("overwrite").parquet(_folder(root, "quarantined_trip_events", batch_id)))
 
 
 def start_trip_state(spark: SparkSession, source_path: str, root: str, checkpoint_root: str,
                      trigger: str = "20 seconds", available_now: bool = False,
                      max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Start the state-store fold and its dead-letter query (each with its own checkpoint)."""
-    def trig(w):
-        return w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger)
-
-    records = read_records(spark, source_path, max_files_per_trigger)
-    fold = trig(trip_changes(records).writeStream.outputMode("update")
-                .option("checkpointLocation", os.path.join(checkpoint_root, "fold"))
-                .foreachBatch(lambda df, i: write_trip_changes(df, i, root))).start()
-    dead = trig(read_records(spark, source_path, max_files_per_trigger).writeStream
-                .option("checkpointLocation", os.path.join(checkpoint_root, "dead_letters"))
-                .foreachBatch(lambda df, i: write_dead_letters(df, i, root))).start()
-    return [fold, dead]
+    """Start the two queries, each with its own checkpoint."""
+    records = lambda: read_records(spark, source_path, max_files_per_trigger)
+    fold = (trip_changes(records()).writeStream.outputMode("update")
+            .option("checkpointLocation", os.path.join(checkpoint_root, "fold"))
+            .foreachBatch(lambda df, i: write_trip_changes(df, i, root)))
+    events = (records().writeStream.option("checkpointLocation", os.path.join(checkpoint_root, "events"))
+              .foreachBatch(lambda df, i: write_event_log(df, i, root)))
+    return [triggered(q, trigger, available_now).start() for q in (fold, events)]
 
 
 def _latest(changes: DataFrame) -> DataFrame:
-    cols = ["start_seq", *FIELDS, "is_completed", "batch_id"]
-    return (changes.groupBy("trip_id")
-            .agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("s"))
+    return (changes.groupBy("trip_id").agg(F.max_by(F.struct(*STATE, "batch_id"), "batch_id").alias("s"))
             .select("trip_id", "s.*"))
 
 
 def _changes_after_base(spark: SparkSession, root: str) -> DataFrame:
     """The compacted base (if any) plus the changes of later batches; the batch filter prunes
     the older change partitions from the scan."""
-    changes = spark.read.parquet(os.path.join(root, "changes"))
+    changes = (spark.read.schema(f"{CHANGE_SCHEMA}, batch_id int").parquet(os.path.join(root, "changes"))
+               .drop("earlier_pickup"))
     base_path = current_version(spark, root, "base")
     if base_path is None:
         return changes
@@ -136,6 +140,42 @@ def compact_trip_changes(spark: SparkSession, root: str) -> str:
 
 
 def current_trips(spark: SparkSession, root: str) -> DataFrame:
-    """The trip table: each trip's latest change (a keyed aggregation over the compacted base
-    and the newer change log)."""
-    return trips.typed_trips(_latest(_changes_after_base(spark, root)))
+    """The trip table: each started trip's latest change, with the numbers of its applied and unapplied ends."""
+    return trips.typed_trips(_latest(_changes_after_base(spark, root)).where("start_seq is not null"), COUNTS)
+
+
+def unapplied_trip_ends(spark: SparkSession, root: str) -> DataFrame:
+    """Valid ends that no trip contains, as the current state has it."""
+    starts = _latest(_changes_after_base(spark, root)).select("trip_id", "start_seq")
+    ends = spark.read.parquet(os.path.join(root, "events")).where(F.col("stream") == trips.END)
+    reason = (F.when(F.col("start_seq").isNull(), F.lit("no_start"))
+              .when(F.col("seq") < F.col("start_seq"), F.lit("before_last_start")))
+    return ends.join(starts, "trip_id", "left").select("seq", "trip_id", reason.alias("reason")).where("reason is not null")
+
+
+def trip_event_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Processed, invalid and skipped events of each stream so far."""
+    read = lambda name: spark.read.parquet(os.path.join(root, name))
+    counts = (read("events").select("stream", F.lit("valid").alias("kind"))
+              .unionAll(read("quarantined_trip_events").select("stream", F.lit("errors")))
+              .unionAll(unapplied_trip_ends(spark, root).select(F.lit(trips.END), F.lit("skipped")))
+              .groupBy("stream").agg(*[F.count_if(F.col("kind") == k).alias(k) for k in ("valid", "errors", "skipped")]))
+    streams = spark.createDataFrame([(trips.START,), (trips.END,)], "stream string")
+    return streams.join(counts, "stream", "left").na.fill(0).select(
+        "stream", (F.col("valid") - F.col("skipped")).alias("processed"), "errors", "skipped")
+
+
+def _latest_fares(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    path = os.path.join(root, "fare_changes")
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], FARE_SCHEMA)
+    changes = spark.read.schema(FARE_SCHEMA).parquet(path)
+    if before is not None:
+        changes = changes.where(F.col("batch_id") < before)
+    return (changes.groupBy("pickup_date").agg(F.max_by(F.struct(*trips.FARE_FIGURES), "batch_id").alias("s"))
+            .select("pickup_date", "s.*"))
+
+
+def current_fares(spark: SparkSession, root: str) -> DataFrame:
+    """The daily fare report as the last batch left it."""
+    return _latest_fares(spark, root).where("count_trips > 0")

@@ -1,12 +1,15 @@
 import datetime as dt
 import json
 import os
+import shutil
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kpiworks.operators.ordered import max_before
 from kpiworks.plans import telemetry, trips
-from kpiworks.streaming import coverage, jobs
+from kpiworks.streaming import coverage, trip_state
 
 from .oracle import assert_matches
 
@@ -93,21 +96,6 @@ def test_trip_order_golden(spark):
     assert (out["trip_end"].processed, out["trip_end"].errors, out["trip_end"].skipped) == (1, 1, 3)
 
 
-def test_trip_stream_equals_batch(spark, sf0001, scratch):
-    source = os.path.join(scratch, "records")
-    recs = spark.read.parquet(os.path.join(sf0001, "stream_records.parquet"))
-    # Several files in arrival order, so the stream folds over several micro-batches.
-    from pyspark.sql import Window
-    (recs.withColumn("_f", F.floor(F.percent_rank().over(Window.orderBy("seq")) * 4))
-     .repartition(4, "_f").sortWithinPartitions("seq").drop("_f").write.parquet(source))
-    root, ckpt = os.path.join(scratch, "trips"), os.path.join(scratch, "ckpt")
-    q = jobs.start_trip_fold(spark, source, root, ckpt, available_now=True, max_files_per_trigger=1)
-    q.awaitTermination()
-    streamed = sorted(tuple(r) for r in jobs.current_trip_state(spark, root).collect())
-    batch = sorted(tuple(r) for r in trips.trip_details(recs).collect())
-    assert streamed == batch
-
-
 def test_window_stream_emits_final_windows_once(spark, scratch):
     src = os.path.join(scratch, "cov")
     day = dt.datetime(2026, 3, 1, 0, 59)
@@ -140,47 +128,54 @@ def test_trip_queries_match_sql(spark, sf001, odd):
 
 def test_trip_stream_restart_neither_loses_nor_repeats(spark, sf0001, scratch):
     recs = spark.read.parquet(os.path.join(sf0001, "stream_records.parquet"))
-    from pyspark.sql import Window
-    bucket = F.least(F.floor(F.percent_rank().over(Window.orderBy("seq")) * 4), F.lit(3))
+    bucket = F.least(F.floor(F.percent_rank().over(Window.orderBy("seq")) * 4), F.lit(3)).cast("int")
     staged = recs.withColumn("_b", bucket)
     source = os.path.join(scratch, "records")
     root, ckpt = os.path.join(scratch, "trips"), os.path.join(scratch, "ckpt")
-    for first, last in ((0, 1), (2, 3)):
-        for i in range(first, last + 1):
-            (staged.where(F.col("_b") == i).drop("_b").coalesce(1).sortWithinPartitions("seq")
-             .write.parquet(os.path.join(source, f"part={i:03d}")))
-        jobs.start_trip_fold(spark, os.path.join(source, "*"), root, ckpt, available_now=True,
-                             max_files_per_trigger=1).awaitTermination()
-    # A run with nothing new changes nothing.
-    jobs.start_trip_fold(spark, os.path.join(source, "*"), root, ckpt,
-                         available_now=True).awaitTermination()
-    streamed = sorted(tuple(r) for r in jobs.current_trip_state(spark, root).collect())
-    assert streamed == sorted(tuple(r) for r in trips.trip_details(recs).collect())
-    dead = spark.read.parquet(os.path.join(root, "outputs", "quarantined_trip_events"))
-    assert sorted(r.seq for r in dead.collect()) == \
-        sorted(r.seq for r in trips.quarantined_trip_events(recs).collect())
-
 
-def test_state_store_trip_fold_equals_batch(spark, sf0001, scratch):
-    from pyspark.sql import Window
-
-    from kpiworks.streaming import trip_state
+    def run():
+        for q in trip_state.start_trip_state(spark, os.path.join(source, "*"), root, ckpt,
+                                             available_now=True, max_files_per_trigger=1):
+            q.awaitTermination()
 
-    recs = spark.read.parquet(os.path.join(sf0001, "stream_records.parquet"))
-    bucket = F.least(F.floor(F.percent_rank().over(Window.orderBy("seq")) * 4), F.lit(3))
-    staged = recs.withColumn("_b", bucket)
-    source = os.path.join(scratch, "records")
-    root, ckpt = os.path.join(scratch, "trips"), os.path.join(scratch, "ckpt")
     for parts in ((0, 1), (2, 3)):
         for i in parts:
             (staged.where(F.col("_b") == i).drop("_b").coalesce(1).sortWithinPartitions("seq")
              .write.parquet(os.path.join(source, f"part={i:03d}")))
-        for q in trip_state.start_trip_state(spark, os.path.join(source, "*"), root, ckpt,
-                                             available_now=True, max_files_per_trigger=1):
-            q.awaitTermination()
+        run()
         if parts == (0, 1):
             trip_state.compact_trip_changes(spark, root)
-    got = sorted(tuple(r) for r in trip_state.current_trips(spark, root).collect())
-    assert got == sorted(tuple(r) for r in trips.trip_details(recs).collect())
-    unapplied = {r.seq for r in spark.read.parquet(os.path.join(root, "unapplied_trip_ends")).collect()}
-    assert unapplied == {r.seq for r in trips.unapplied_trip_ends(recs).collect()}
+            # As if the job had stopped before it recorded its last batch as done.
+            for name in ("1", ".1.crc"):
+                os.remove(os.path.join(ckpt, "fold", "commits", name))
+    run()  # nothing new: nothing changes
+    rows = lambda df: sorted(tuple(r) for r in df.collect())
+    current = trip_state.current_trips(spark, root)
+    assert rows(current.drop(*trip_state.COUNTS)) == rows(trips.trip_details(recs))
+    assert rows(trip_state.unapplied_trip_ends(spark, root)) == rows(trips.unapplied_trip_ends(recs))
+    assert rows(trip_state.trip_event_outcomes(spark, root)) == rows(trips.trip_event_outcomes(recs))
+    dead = spark.read.parquet(os.path.join(root, "quarantined_trip_events")).drop("batch_id")
+    assert rows(dead.drop("data")) == rows(trips.quarantined_trip_events(recs).drop("data"))
+    ends = current.agg(F.sum("applied_ends")).first()[0]
+    assert ends == trips.trip_event_outcomes(recs).where("stream = 'trip_end'").first().processed
+    assert rows(trip_state.current_fares(spark, root)) == rows(trips.daily_trip_fares(trips.trip_details(recs)))
+    log = spark.read.parquet(os.path.join(root, "fare_changes"))
+    batches = trips.fare_refresh_log(staged, F.col("_b"))
+    assert rows(log.select("batch_id", *batches.columns[1:])) == rows(batches)
+    shutil.rmtree(os.path.join(root, "changes", "batch_id=3"))
+    (staged.limit(5).drop("_b").write.parquet(os.path.join(source, "part=004")))
+    with pytest.raises(Exception, match="missing"):
+        run()
+
+
+def test_fare_log_has_moved_and_lost_dates(spark):
+    start = lambda seq, trip, day: _rec(seq, "trip_start", {"trip_id": trip, "pickup_datetime": f"2026-03-0{day} 10:00:00"}, None)
+    end = lambda seq, trip, fare: _rec(seq, "trip_end", {"trip_id": trip, "fare_amount": fare}, None)
+    # Made-up events: A moves from the 1st to the 2nd, which leaves the 1st without trips, and back again.
+    rows = [start(1, "A", 1), end(2, "A", "5"), start(3, "B", 2), start(11, "A", 2), end(12, "C", "9"),
+            end(21, "A", "7"), end(22, "B", "0"), start(31, "A", 1), end(32, "A", "7")]
+    log = trips.fare_refresh_log(spark.createDataFrame(rows, REC), F.floor(F.col("seq") / 10))
+    figures = lambda r: (r.batch_end, r.pickup_date[-1], r.count_trips, float(r.total_fare), r.min_fare is None)
+    assert sorted(map(figures, log.collect())) == [
+        (0, "1", 1, 5, False), (0, "2", 1, 0, False), (1, "1", 0, 0, True), (1, "2", 2, 0, False),
+        (2, "2", 2, 7, False), (3, "1", 1, 7, False), (3, "2", 1, 0, False)]
