@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from kpiworks.plans import clickstream, commerce, listings, music, rentals, telemetry
 from kpiworks.sources.tables import read_table
-from kpiworks.sources.versions import archive_recorded, current_version, record_processed, watch_new_files
+from kpiworks.sources.versions import (archive_recorded, current_version, publish, record_processed,
+                                       watch_new_files)
 from kpiworks.streaming import coverage, jobs
 
 
@@ -161,6 +162,45 @@ def test_listing_refresh_job(spark, sf0001, scratch):
     assert users == _rows(listings.dim_users_from_tables(spark, sf0001))
 
 
+def test_second_listing_refresh_loads_only_what_changed(spark, scratch):
+    # Made-up listings and viewings: listing 1 gets a new price between the runs, and a viewing without a
+    # time and two that contradict each other cannot be loaded.
+    at = lambda day, hour=10: dt.datetime(2026, 3, day, hour)
+    price = lambda *rows: spark.createDataFrame(
+        [(i, "t", "s", p, "USD", at(1), True, m) for i, p, m in rows],
+        "id bigint, title string, source string, price int, currency string, listing_created_on timestamp, is_active boolean, "
+        "last_modified_timestamp timestamp").withColumn("price", F.col("price").cast("decimal(10,2)"))
+    details = read_details(spark, [1, 2])
+    view = lambda *rows: spark.createDataFrame(rows, "user_id int, apartment_id bigint, viewed_at timestamp, is_wishlisted string, call_to_action string")
+    old = [(7, 1, at(2), "Y", "a"), (7, 2, at(3), "N", "a"), (7, 2, None, "N", "a")]
+    new = [(8, 1, at(4), "Y", "a"), (8, 2, at(5), "Y", "a"), (8, 2, at(5), "N", "a")]
+    wh, now = os.path.join(scratch, "wh"), dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+    run = lambda i, l, v: listings.run_listing_refresh(spark, price(*l), details, view(*v), wh, i, now)
+    table = lambda name: spark.read.parquet(current_version(spark, wh, name))
+    fact = lambda: {(r.apartment_id, r.user_id, r.viewed_at.day): (r.viewing_id, int(r.price)) for r in table("fact_apartment_viewings").collect()}
+    run(1, [(1, 10, at(1)), (2, 20, None)], old)
+    first = fact()
+    assert {k: p for k, (_, p) in first.items()} == {(1, 7, 2): 10, (2, 7, 3): 20}
+    assert [r.reason for r in table("quarantined_viewings").collect()] == ["null_key"]
+    for i in (2, 3):  # the third run finds nothing new
+        run(i, [(1, 11, at(6)), (2, 99, None)], old + new)
+        assert {k: p for k, (_, p) in fact().items()} == {(1, 7, 2): 10, (2, 7, 3): 20, (1, 8, 4): 11}
+        assert {k: fact()[k] for k in first} == first and len({i for i, _ in fact().values()}) == 3
+        landed = spark.read.parquet(current_version(spark, os.path.join(wh, "landed"), "listing_views"))
+        assert landed.count() == (3 if i == 2 else 0)
+    state = table("load_state").withColumn("load_column", F.when(F.col("table_name") == "apartments", F.col("load_column")))
+    publish(state, wh, "load_state", 4)
+    with pytest.raises(ValueError, match="no load column"):
+        run(5, [(1, 11, at(6))], old)
+
+
+def read_details(spark, ids):
+    schema = "id bigint, category string, body string, amenities string, bathrooms decimal(3,1), bedrooms decimal(3,1), " \
+             "fee decimal(10,2), has_photo string, pets_allowed string, price_display string, price_type string, square_feet int, " \
+             "address string, cityname string, state string, latitude decimal(10,7), longitude decimal(10,7)"
+    return spark.createDataFrame([(i, *[None] * 16) for i in ids], schema)
+
+
 def test_rental_metrics_job(spark, sf0001, scratch):
     paths = rentals.run_rental_metrics(spark, sf0001, scratch)
     assert set(paths) == {"transaction_metrics", "user_metrics", "location_performance",
