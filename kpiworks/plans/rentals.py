@@ -8,15 +8,14 @@ inner join, so a rental at an unknown site or with an unknown vehicle leaves bot
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiworks.functions.time import duration_hours
 from kpiworks.operators.relational import top_k
-from kpiworks.sources.lake import register_table, stage, unstage, write_parquet
+from kpiworks.sources.lake import stage, unstage
 from kpiworks.sources.tables import read_table
+from kpiworks.sources.versions import replace_table
 
 DAY_MICROS = 86_400_000_000
 
@@ -126,7 +125,7 @@ def top_spenders(users: DataFrame, n: int = 20) -> DataFrame:
 # -------------------------------------------------------------------------------- jobs
 
 def run_rental_metrics(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, str]:
-    """Write the four metric tables as Parquet (replacing earlier output) and register them.
+    """Write the four metric tables as Parquet and register them by name, replacing earlier rows.
 
     The two transaction tables come from the rentals alone; the location and vehicle-type
     tables from one three-way join. Returns the output path of each table.
@@ -144,12 +143,7 @@ def run_rental_metrics(spark: SparkSession, input_dir: str, output_dir: str) ->
             "location_performance": location_performance(joined),
             "vehicle_performance": vehicle_performance(joined),
         }
-        paths = {}
-        for name, df in outputs.items():
-            path = os.path.join(output_dir, name)
-            write_parquet(df, path)
-            register_table(spark, name, path)
-            paths[name] = path
+        paths = {name: replace_table(df, output_dir, name) for name, df in outputs.items()}
     finally:
         unstage(spark, staged)
     return paths

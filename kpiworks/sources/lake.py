@@ -24,12 +24,6 @@ def write_csv(df: DataFrame, path: str) -> None:
      .option("quoteAll", False).option("emptyValue", '""').csv(path))
 
 
-def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
-    """Make a dataset queryable by name. A temporary view keeps runs independent of a metastore;
-    with a catalog, ``spark.catalog.createTable(name, path=path)`` plays the same role."""
-    spark.read.format(fmt).load(path).createOrReplaceTempView(name)
-
-
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

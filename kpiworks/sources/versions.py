@@ -53,6 +53,26 @@ def publish(df: DataFrame, root: str, name: str, version: int | str) -> str:
     return path
 
 
+def replace_table(df: DataFrame, root: str, name: str) -> str:
+    """Write ``df`` as the next version of a table and point the catalog's table ``name`` to it.
+
+    Readers see the rows of one version only, whole. The table outlives the session: others of the
+    application read it by name, and with a lasting metastore so do later applications. Returns the
+    version's folder."""
+    spark = df.sparkSession
+    last = current_version(spark, root, name)
+    path = publish(df, root, name, 0 if last is None else int(last.rsplit("=", 1)[1]) + 1)
+    if spark.catalog.tableExists(name) and spark.table(name).schema != spark.read.parquet(path).schema:
+        spark.sql(f"DROP TABLE `{name}`")  # the files of a table with a given location stay
+    if spark.catalog.tableExists(name):
+        location = path.replace("'", "\\'")
+        spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=path, source="parquet")
+    return path
+
+
 def watch_new_files(spark: SparkSession, watched_dir: str, checkpoint_dir: str,
                     handle: Callable[[list[str], int], None], glob: str = "*",
                     max_files_per_batch: int | None = None, recursive: bool = False
