@@ -229,8 +229,7 @@ def run_order_arrivals(spark: SparkSession, watched_dir: str, archive_dir: str,
         record_processed(spark, warehouse_root, batch_id,
                          [r.file_path for r in files.where(done).select("file_path").collect()])
 
-    watch_new_files(spark, watched_dir, checkpoint_dir, handle, glob="*.csv",
-                    recursive=True).awaitTermination()
+    watch_new_files(spark, watched_dir, checkpoint_dir, handle, glob="*.csv", recursive=True)
     archive_recorded(spark, warehouse_root, watched_dir, archive_dir)
     return opened
 

@@ -12,9 +12,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from kpiworks.session import ANY_AGE
 from kpiworks.sources.lake import list_names, path_exists
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -73,33 +71,46 @@ def replace_table(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
+ARRIVAL_SCHEMA = "path string, modificationTime timestamp, length bigint"
+
+
 def watch_new_files(spark: SparkSession, watched_dir: str, checkpoint_dir: str,
                     handle: Callable[[list[str], int], None], glob: str = "*",
-                    max_files_per_batch: int | None = None, recursive: bool = False
-                    ) -> StreamingQuery:
-    """Call ``handle(paths, batch_id)`` for files that arrived since the last run, then stop.
-
-    A file-listing stream (file contents are not read) with a checkpoint: each file is handed
-    over exactly once across stops and restarts, and a failed batch is handed over again with
-    the same id, so ``handle`` must write only outputs named by the batch id. A run with no new
-    files calls nothing. All files of a run come in one batch, so that files which belong together
-    are judged together; ``max_files_per_batch`` splits them. Only their paths reach the driver.
-    ``recursive`` also watches subfolders.
+                    recursive: bool = False) -> int | None:
+    """Call ``handle(paths, batch_id)`` for the files that arrived since the last run.
+
+    ``checkpoint_dir`` keeps which files each batch had. A file is known by its name, time and length, so
+    a new file under a name used before is an arrival, however old it is, and a file that stays where it is
+    comes once. The files of a batch are written down before ``handle`` sees them; if it fails, or the run
+    is stopped, the next run hands over the same batch with the same id first, so ``handle`` must write
+    only outputs named by that id. All new files come in one batch, so that files which belong together
+    are judged together. Only their paths reach the driver. A run without new files calls nothing.
+    ``recursive`` also watches subfolders. Returns the id of the last batch handled, if any.
     """
-    limit = {} if max_files_per_batch is None else {"maxFilesPerTrigger": max_files_per_batch}
-    listing = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-               .option("pathGlobFilter", glob).options(**limit)
-               .option("maxFileAge", ANY_AGE)
-               .option("recursiveFileLookup", str(recursive).lower())
-               .load(watched_dir).select("path"))
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        paths = sorted(r.path for r in batch.collect())
-        if paths:
-            handle(paths, batch_id)
-
-    return (listing.writeStream.option("checkpointLocation", checkpoint_dir)
-            .foreachBatch(run).trigger(availableNow=True).start())
+    arrivals, finished = (os.path.join(checkpoint_dir, n) for n in ("arrivals", "finished"))
+    number = lambda folder: max((int(n.split("=")[1]) for n in list_names(spark, folder) if n.startswith("batch=")
+                                 and path_exists(spark, os.path.join(folder, n, "_SUCCESS"))), default=-1)
+
+    def finish(batch_id: int) -> int:
+        files = spark.read.parquet(os.path.join(arrivals, f"batch={batch_id}"))
+        handle(sorted(r.path for r in files.select("path").collect()), batch_id)
+        files.limit(0).write.mode("overwrite").parquet(os.path.join(finished, f"batch={batch_id}"))
+        return batch_id
+
+    last, handled = number(arrivals), None
+    if last > number(finished):
+        handled = finish(last)
+    if not path_exists(spark, watched_dir):
+        return handled
+    found = (spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", str(recursive).lower()).load(watched_dir).drop("content"))
+    if last >= 0:
+        known = spark.read.schema(ARRIVAL_SCHEMA).parquet(arrivals).drop("batch")
+        found = found.join(known, ["path", "modificationTime", "length"], "left_anti")
+    if found.isEmpty():
+        return handled
+    found.write.mode("overwrite").parquet(os.path.join(arrivals, f"batch={last + 1}"))
+    return finish(last + 1)
 
 
 def move_files(spark: SparkSession, paths: list[str], target_dir: str,

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kpiworks.plans import clickstream, commerce, listings, music, rentals, telemetry
+from kpiworks.sources.files import ingest_new_files, land_csv
 from kpiworks.sources.tables import read_table
 from kpiworks.sources.versions import (archive_recorded, current_version, publish, record_processed,
                                        watch_new_files)
@@ -304,7 +305,7 @@ def test_order_gate_stays_closed_when_a_dataset_has_no_passing_file(spark, sf000
     assert rep["l.csv"].failing_columns == ["sale_price"] and not rep["l.csv"].gate_open
     assert current_version(spark, wh, "daily_order_summary") is None
     assert [os.path.relpath(p, arch) for p in glob.glob(os.path.join(arch, "*", "*.csv"))] == ["order_lines/l.csv"]
-    assert os.listdir(os.path.join(watched, "shop_orders")) == ["o.csv"]  # it waits for valid lines
+    assert os.path.exists(os.path.join(watched, "shop_orders", "o.csv"))  # it waits for valid lines
 
 
 def test_inputs_ready_reports_an_empty_dataset(spark, sf0001):
@@ -342,8 +343,52 @@ def test_files_of_any_age_are_handed_over_once_and_together(spark, tmp_path):
             when = (watched / name).stat().st_mtime - days_old * 86400
             os.utime(watched / name, (when, when))
         watch_new_files(spark, str(watched), str(tmp_path / "ck"),
-                        lambda paths, _: batches.append([os.path.basename(p) for p in paths])).awaitTermination()
+                        lambda paths, _: batches.append([os.path.basename(p) for p in paths]))
 
     arrive(["a", "b", "c"], 0)
     arrive(["old"], 10)
+    arrive([], 0)
     assert batches == [["a", "b", "c"], ["old"]]
+    arrive(["b"], 3)  # a new file under a name used before
+    assert batches[2:] == [["b"]]
+
+
+def test_a_failed_batch_of_files_comes_again(spark, tmp_path):
+    watched, seen = tmp_path / "in", []
+    watched.mkdir()
+
+    def handle(paths, batch_id):
+        seen.append((batch_id, [os.path.basename(p) for p in paths]))
+        if len(seen) == 1:
+            raise OSError("stopped for the test")
+
+    (watched / "a").write_text("x")
+    with pytest.raises(OSError):
+        watch_new_files(spark, str(watched), str(tmp_path / "ck"), handle)
+    (watched / "b").write_text("x")
+    assert watch_new_files(spark, str(watched), str(tmp_path / "ck"), handle) == 1
+    assert seen == [(0, ["a"]), (0, ["a"]), (1, ["b"])]
+
+
+def test_ingested_files_may_reuse_names_and_reorder_columns(spark, tmp_path):
+    watched, sink = tmp_path / "in", str(tmp_path / "rows")
+    watched.mkdir()
+    schema = spark.createDataFrame([], "user_id bigint, track_id string").schema
+    for text in ("user_id,track_id\n1,a\n1,a\n", "track_id,user_id\nb,2\n", "user_id,track_id\n"):
+        (watched / "plays.csv").write_text(text)
+        ingest_new_files(spark, str(watched), schema, sink, str(tmp_path / "ck"), str(tmp_path / "archive"))
+        assert not list(watched.iterdir())
+    assert ingest_new_files(spark, str(watched), schema, sink, str(tmp_path / "ck"), str(tmp_path / "archive")) is None
+    assert _rows(spark.read.schema(schema).parquet(sink).drop("batch")) == [(1, "a"), (1, "a"), (2, "b")]
+    assert len(list((tmp_path / "archive").iterdir())) == 3
+
+
+def test_a_backfill_under_an_earlier_run_date_is_current(spark, sf0001, scratch):
+    plays = read_table(spark, sf0001, "plays")
+    incoming, wh = os.path.join(scratch, "in"), os.path.join(scratch, "wh")
+    early = F.coalesce(F.col("listen_time") < "2026-04-01", F.lit(False))
+    for i, (date, part) in enumerate((("2026-05-02", plays.where(~early)), ("2026-03-15", plays.where(early)))):
+        land_csv(part, os.path.join(incoming, str(i)))
+        music.run_music_daily(spark, incoming, sf0001, os.path.join(scratch, "a"), wh, os.path.join(scratch, "ck"), date)
+    genre = spark.read.parquet(current_version(spark, wh, "genre_daily_kpis"))
+    assert _rounded(genre) == _rounded(music.genre_daily_kpis_from_tables(spark, sf0001))
