@@ -42,14 +42,17 @@ BARRIERS = set("ul ol dl table article section div body".split())
 #: Elements, and words of class, id and role attributes, that name what is not the article.
 OTHER_PARTS = set("nav footer aside form menu dialog".split())
 OTHER_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:nav\w*|menu\w*|breadcrumbs?|header|masthead|banner|footer|sidebar\w*|side|aside|ads?|adverts?\w*|"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?:nav\w*|menu\w*|breadcrumbs?|header|masthead|banner|footer|sidebar\w*|side|aside|ads?|adverts?\w*|"
     r"advertisements?|promo\w*|sponsor\w*|comments?|comment\w*|disqus\w*|repl(?:y|ies)|respond|cookies?\w*|consent|gdpr|"
     r"notices?|alerts?|popups?|modal|overlay|newsletter|subscri\w+|signup|login|search\w*|share\w*|sharing|social\w*|"
-    r"related\w*|recommend\w*|widget\w*|pagination|pager|toolbar|complementary|contentinfo|navigation)(?=$|[\s_-])", re.I)
+    r"related\w*(?![_-]works?\b)|recommend\w*|widget\w*|pagination|pager|toolbar|complementary|contentinfo|navigation)(?=$|[\s_-])", re.I)
 ARTICLE = re.compile(r"(?:^|/)(?:article|main)(?:[./]|$)|\.(?:\S*[ _-])?(?:article|post|entry|story|content|main)(?:[ _-]|/|$)", re.I)
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)|</?([A-Za-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|$)", re.S)
+TOKEN = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)|</?([A-Za-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|$)|</?[A-Za-z][^<>]*>", re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?until)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+#: Attributes whose values do not tell whether an element is hidden, and what does.
+OTHER_ATTRIBUTES = re.compile(r"(?<![\w:-])(?!(?:style|hidden|aria-hidden)\b)[\w:-]+\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+HIDDEN = re.compile(r"(?<![\w-])hidden\b(?!\s*=\s*[\"']?until)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+HEADING = re.compile(r"(?:^|/)h[1-6][^/]*$")
 MANY_PAGES = 5
 PARTS = 16
 
@@ -126,7 +129,7 @@ def blocks(page: str) -> list[tuple[str, str, bool, float]]:
         if tag in VOID or found[2].rstrip().endswith("/"):
             continue
         names = " ".join(filter(None, sum(NAMES.findall(found[2]), ())))
-        other = (tag in OTHER_PARTS or tag == "header" or bool(HIDDEN.search(found[2]))
+        other = (tag in OTHER_PARTS or tag == "header" or bool(HIDDEN.search(OTHER_ATTRIBUTES.sub("", found[2])))
                  or tag not in ("html", "body", "article", "main") and bool(OTHER_NAMES.search(names)))
         stack.append((tag, tag + ("." + " ".join(names.split()[:3]) if names else ""), other))
     flush()
@@ -241,12 +244,12 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 def surroundings(slots: list | None) -> set[tuple[str, str]]:
     """What a wrapper tells from the article's text: paths with the digest of the text that every
     page has there, and paths of mostly links with an empty digest. Within elements named as the
-    article, only what no page of the host lacks counts, and links are text."""
+    article, only what no page of the host lacks counts, headings stay, and links are text."""
     out = set()
     for s in slots if slots is not None else []:
         if s["pages"] >= MANY_PAGES:
             named = ARTICLE.search(s["path"])
-            if s["text"] and not (named and s["optional"]):
+            if s["text"] and not (named and (s["optional"] or HEADING.search(s["path"]))):
                 out.add((s["path"], s["text"]))
             if s["linked"] > 0.6 * s["pages"] and not named:
                 out.add((s["path"], ""))

@@ -144,7 +144,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, url: str = "url"
     counts = rows.groupBy("host", "template").agg(
         F.count("ruled").alias("labelled"), F.count_if(F.col("ruled") == "block").alias("blocked"))
     total = counts.agg(F.sum("labelled"), F.sum("blocked")).first()
-    prior = (total[1] or 0) / total[0] if total[0] else 0.0
+    # Other hosts' labels alone never reject a template: that takes labelled URLs of its own host.
+    prior = min(0.5, (total[1] or 0) / total[0]) if total[0] else 0.0
 
     def tree(group: pd.DataFrame) -> pd.DataFrame:
         root = Node()

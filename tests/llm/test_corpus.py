@@ -194,6 +194,29 @@ def test_page_text_leaves_out_repeated_notices_in_articles(spark):
     assert found == {i: (f"text {i}",) for i in range(6)}
 
 
+@pytest.mark.parametrize("page,text", [
+    ('<div class="overflow-hidden"><p>one</p></div>', "one"), ('<div class="layout has-sidebar"><p>one</p></div>', "one"),
+    ('<article><p>one</p><section id="related-work"><p>two</p></section></article>', "one\n\ntwo"),
+    ('<article><p title="a>one</p><p>two</p></article>', "one\n\ntwo"), ('<article><p>one</p><p hidden>two</p></article>', "one"),
+    ('<article><p>one</p><div style="display: none">two</div><div aria-hidden="false">three</div></article>', "one\n\nthree")])
+def test_page_text_with_misleading_attributes(spark, page, text):
+    pages = spark.createDataFrame([(1, "http://a.b/c", page)], "page_id bigint, url string, html string")
+    assert by_key(html_wrappers.extract_text(pages), "text") == {1: (text,)}
+
+
+@pytest.mark.parametrize("pages", [4, 6])
+def test_page_text_keeps_headings_that_all_pages_have(spark, pages):
+    rows = [(i, "http://a.b/c", f"<article><h1>Weekly report</h1><p>text {i}</p></article>") for i in range(pages)]
+    found = by_key(html_wrappers.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")), "text")
+    assert found == {i: (f"Weekly report\n\ntext {i}",) for i in range(pages)}
+
+
+def test_urls_of_hosts_without_labels_are_allowed(spark):
+    urls = [f"http://a.com/de/{i}" for i in range(20)] + ["http://b.net/x", None]
+    found = by_key(url_templates.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")), "verdict")
+    assert found[0] == ("block",) and found[20] == found[21] == ("allow",)
+
+
 def test_archives(spark):
     pages = spark.createDataFrame([(1, "http://a/\r\nX: y", "z" * 1000), (2, None, "z" * 1000), (3, "u", None), (4, "u", "é")],
                                   "page_id bigint, url string, html string")
