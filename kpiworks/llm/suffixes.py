@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from kpiworks.llm.arrays import mixed, text_bytes
 from kpiworks.sources.tables import read_table
@@ -38,6 +39,8 @@ STRETCH = 64
 _SAMPLED = np.isin(np.arange(MODULUS), COVER)
 _BLOCK = 1 << 18
 STATE = "bucket int, piece int, names binary, later binary"
+RESULTS = StructType([StructField("kept", BinaryType()), StructField("n_bytes", LongType()),
+                      StructField("n_removed", LongType()), StructField("n_spans", LongType())])
 
 
 def triple(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
@@ -233,6 +236,16 @@ def table_of(bucket: list, piece: list, names: list, later: list) -> pa.Table:
                      "names": pa.array(names, pa.binary()), "later": pa.array(later, pa.binary())})
 
 
+def piece_edges(docs: DataFrame, key: str, text: str, n: int, piece_bytes: int) -> np.ndarray:
+    """Keys that part ``docs`` into up to ``n`` runs of about equally many bytes of text. A key counts
+    once for every 64th of a piece its text fills; a hash of the key rounds the rest up or down."""
+    if n < 2:
+        return np.zeros(0)
+    filled = F.octet_length(text) * 64 / piece_bytes + F.pmod(F.xxhash64(key), F.lit(1 << 20)) / (1 << 20)
+    marks = docs.select(F.explode(F.array_repeat(F.coalesce(key, F.lit(0)), F.floor(filled).cast("int"))).alias("mark"))
+    return np.unique(marks.approxQuantile("mark", [i / n for i in range(1, n)], 0.1 / n))
+
+
 def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text: str = "text",
                    characters: bool = False, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """``docs`` with ``kept`` (the bytes left of each text), ``n_bytes``, ``n_removed`` and ``n_spans``.
@@ -241,7 +254,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
     with a smaller key, or further up in its own. Strings are judged on the texts as given and lie
     within one text. With ``characters``, a character of several bytes stays unless all of them go.
     NULL and empty texts keep nothing and lose nothing. Keys are whole numbers; rows with equal
-    keys are taken in the order of their texts. A task's memory grows with ``piece_bytes``, the bytes
+    keys are taken in the order of their texts. Other columns pass through, but for those named like
+    one of the four results, which the result replaces. A task's memory grows with ``piece_bytes``, the bytes
     of text that it sorts at a time; the result does not depend on it. Two different strings are taken for equal with a
     chance of one in 2**64 for each pair compared."""
     if length < MODULUS + 27:
@@ -250,9 +264,11 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
     n = max(1, -(-total // piece_bytes))
     bits = min(16, max(0, (n - 1).bit_length()))
     ranges, width = 1 << bits, 8 - bits // 8  # the highest bits of a name are its range's number
-    edges = np.unique(docs.approxQuantile(key, [i / n for i in range(1, n)], 0.1 / n)) if n > 1 else np.zeros(0)
-    names = docs.columns
-    part = "_piece"
+    edges = piece_edges(docs, key, text, n, piece_bytes)
+    given = docs.columns
+    names = [f"c{i}" for i in range(len(given))]  # so that no column of docs clashes with those added here
+    key, text, part = names[given.index(key)], names[given.index(text)], "piece"
+    docs = docs.toDF(*names)
 
     def place(batches):
         for b in batches:
@@ -262,9 +278,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
             columns[part] = pa.array(np.searchsorted(edges, keys, "right").astype(np.int32))
             yield pa.RecordBatch.from_pydict(columns)
 
-    fields = {f.name: f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema}
-    packed = fields | {text: f"`{text}` binary", part: f"{part} int"}
-    pieces = docs.mapInArrow(place, ", ".join(packed.values())).repartition(n, part)
+    packed = StructType([StructField(f.name, BinaryType() if f.name == text else f.dataType) for f in docs.schema])
+    pieces = docs.mapInArrow(place, packed.add(part, IntegerType())).repartition(n, part)
 
     def read(rows: pa.Table) -> tuple[pa.Table, PieceOfCorpus]:
         whole = pa.array([x and zlib.decompress(x).decode() for x in rows[text].to_pylist()], pa.string())
@@ -314,8 +329,10 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
 
     first = sorted_names(pieces.groupBy(part).applyInArrow(cover_names, STATE), 5, width)
     second = sorted_names(pieces.groupBy(part).cogroup(first.groupBy("piece")).applyInArrow(other_names, STATE), width)
-    return pieces.groupBy(part).cogroup(second.groupBy("piece")).applyInArrow(
-        keep, ", ".join([*fields.values(), "kept binary", "n_bytes bigint", "n_removed bigint", "n_spans bigint"]))
+    left = pieces.groupBy(part).cogroup(second.groupBy("piece")).applyInArrow(
+        keep, StructType([*docs.schema.fields, *RESULTS.fields]))
+    others = [F.col(c).alias(name) for c, name in zip(names, given) if name.lower() not in RESULTS.names]
+    return left.select(*others, *RESULTS.names)
 
 
 def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
