@@ -42,10 +42,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages of 100 bytes that an earlier one has; texts may end up empty."""
-    left = remove_repeats(docs, characters=True, piece_bytes=PIECE_BYTES).withColumn(
-        "text", F.when(F.col("text").isNotNull(), F.col("kept").cast("string")))
-    return left.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-                           .cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    others = F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")]).alias("others")
+    left = remove_repeats(docs.select("doc_id", "text", others), characters=True, piece_bytes=PIECE_BYTES)
+    text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))
+    n_chars = F.when(F.col("n_removed") > 0, F.length(text)).otherwise(F.col("others.n_chars"))
+    changed = {"doc_id": F.col("doc_id"), "text": text, "n_chars": n_chars.cast(docs.schema["n_chars"].dataType)}
+    return left.select([changed.get(c, F.col(f"others.{c}")).alias(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
