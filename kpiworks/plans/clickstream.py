@@ -31,8 +31,8 @@ def click_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("stream") == "clicks")
 
 
-def decode_clicks(records: DataFrame) -> DataFrame:
-    """Decoded click records: ``ok`` flag, the text fields and the two labels.
+def decode_clicks(records: DataFrame, *kept: str) -> DataFrame:
+    """Decoded click records: ``ok`` flag, the text fields and the two labels, after ``kept`` record columns.
 
     Absent and JSON-null fields become ''; the record fails when its payload is not a JSON
     object or browser/traffic_source are present as JSON null.
@@ -44,7 +44,7 @@ def decode_clicks(records: DataFrame) -> DataFrame:
     ok = obj.isNotNull() & ~F.coalesce(null_label, F.lit(False))
     texts = {f: F.coalesce(field(obj, f), F.lit("")) for f in CLICK_FIELDS}
     return decoded.select(
-        "seq", "data", ok.alias("ok"),
+        *[c for c in kept if c != "seq"], "seq", "data", ok.alias("ok"),
         *[texts[f].alias(f"{f}_text") for f in CLICK_FIELDS],
         is_mobile(texts["browser"]).alias("is_mobile"),
         traffic_category(texts["traffic_source"]).alias("traffic_source_category"),
@@ -63,6 +63,11 @@ def _typed(decoded: DataFrame, *kept: str) -> DataFrame:
     return decoded.where("ok").select(*cols)
 
 
+def typed_click_records(records: DataFrame, *kept: str) -> DataFrame:
+    """The rows of ``enrich_clickstream`` after the record columns ``kept``."""
+    return _typed(decode_clicks(click_records(records), *kept), *kept)
+
+
 def enrich_clickstream(records: DataFrame) -> DataFrame:
     """Typed, enriched rows of the good click records (repeated deliveries stay repeated)."""
     return _typed(decode_clicks(click_records(records)))

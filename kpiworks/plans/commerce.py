@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -70,6 +70,31 @@ def daily_order_summary(summary: DataFrame) -> DataFrame:
                  F.count_distinct("order_user_id").alias("unique_customers")))
 
 
+def customer_order_cohorts(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per week of first orders and weeks since: the customers who ordered again, their orders and revenue.
+
+    Weeks begin on Monday. Orders without a customer or a valid time are left out; orders without lines count,
+    with no revenue. Orders are reduced to one row per customer and week before anything is compared, so a
+    customer with very many orders is as small as any other.
+    """
+    priced = lines.groupBy("order_id").agg(F.sum("sale_price").alias("prices"))
+    week = F.date_trunc("week", parse_export_time("created_at")).cast("date")
+    placed = (orders.select("order_id", "user_id", "num_of_item", week.alias("week"))
+              .where(F.col("user_id").isNotNull() & F.col("week").isNotNull()))
+    weekly = (placed.join(priced, "order_id", "left").groupBy("user_id", "week")
+              .agg(F.count(F.lit(1)).alias("orders"), F.sum(F.col("prices") * F.col("num_of_item")).alias("revenue")))
+    first = F.min("week").over(Window.partitionBy("user_id"))
+    active = (weekly.withColumn("cohort_week", first)
+              .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since"))
+              .agg(F.count(F.lit(1)).alias("active_customers"), F.sum("orders").alias("orders"),
+                   F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue")))
+    # Everyone is active in their first week.
+    customers = F.max(F.when(F.col("weeks_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_week"))
+    return active.withColumn("customers", customers).select(
+        "cohort_week", "weeks_since", "customers", "active_customers",
+        (F.col("active_customers") / F.col("customers")).alias("retention"), "orders", "revenue")
+
+
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_category_summary(read_table(spark, data_dir, "shop_orders"),
                                   read_table(spark, data_dir, "order_lines"))
@@ -83,6 +108,10 @@ def daily_order_summary_from_tables(spark: SparkSession, data_dir: str) -> DataF
     return daily_order_summary(_summary(spark, data_dir))
 
 
+def customer_order_cohorts_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_order_cohorts(read_table(spark, data_dir, "shop_orders"), read_table(spark, data_dir, "order_lines"))
+
+
 _JOINED_ORDER_LINES = r"""
 WITH o AS (
   SELECT order_id, user_id AS order_user_id, status AS order_status, num_of_item,
@@ -112,6 +141,22 @@ SELECT order_date, COUNT(DISTINCT order_id)::BIGINT AS total_orders,
 FROM j GROUP BY order_date
 """
 
+CUSTOMER_ORDER_COHORTS_SQL = r"""
+WITH o AS (
+  SELECT order_id, user_id, num_of_item,
+         date_trunc('week', try_strptime(regexp_replace(trim(created_at), '\s*UTC$', ''),
+                                         ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M:%S.%f']))::DATE AS week
+  FROM shop_orders WHERE user_id IS NOT NULL
+), c AS (SELECT user_id, MIN(week) AS cohort_week FROM o WHERE week IS NOT NULL GROUP BY user_id),
+n AS (SELECT cohort_week, COUNT(*) AS customers FROM c GROUP BY cohort_week),
+r AS (SELECT order_id, SUM(sale_price * num_of_item) AS revenue FROM order_lines l JOIN o USING (order_id) GROUP BY order_id)
+SELECT cohort_week, ((week - cohort_week) // 7)::INT AS weeks_since, customers,
+       COUNT(DISTINCT user_id) AS active_customers, COUNT(DISTINCT user_id) / customers AS retention,
+       COUNT(*) AS orders, COALESCE(SUM(revenue), 0) AS revenue
+FROM o JOIN c USING (user_id) JOIN n USING (cohort_week) LEFT JOIN r USING (order_id)
+WHERE week IS NOT NULL GROUP BY cohort_week, weeks_since, customers
+"""
+
 
 # ------------------------------------------------------------------------ file checks
 
