@@ -95,7 +95,7 @@ def test_related_tracks_of_listeners_with_long_lists(spark, sf0001, odd):
         expected += [(track, rank, name, both, -share) for rank, (share, name, both) in enumerate(near[:3], 1)]
     assert sorted(map(tuple, related_tracks.related_tracks(plays, tracks, 3, list_length=2).collect())) == sorted(expected)
     pairs = sum(bool(fans[a] & fans[b]) for a, b in combinations(fans, 2))
-    assert related_tracks.shared_listeners(plays.where("track_id like 't%'").distinct(), 5).count() == pairs
+    assert related_tracks.shared_listeners(plays.where("track_id like 't%'").distinct().withColumnRenamed("track_id", "track"), 5).count() == pairs
     assert related_tracks.related_tracks(plays.limit(0), tracks).count() == 0
     for data in (sf0001, odd):
         assert_matches(related_tracks.related_tracks_from_tables(spark, data), data, related_tracks.RELATED_TRACKS_SQL)
