@@ -112,3 +112,13 @@ def test_customer_cohorts(spark, sf001, odd):
         (week, 0, 2, 2, 1.0, 2, 12.0), (week, 1, 2, 1, 0.5, 1, 0.0), (week, 3, 2, 1, 0.5, 1, 0.0)]
     for data in (sf001, odd):
         assert_matches(commerce.customer_order_cohorts_from_tables(spark, data), data, commerce.CUSTOMER_ORDER_COHORTS_SQL)
+
+
+def test_tracks_of_a_large_block_return_only_their_best(spark):
+    """One listener plays everything, so all pairs of tracks have a listener in common."""
+    fans = {t: {0} | {u for u in range(1, 30) if (t * u) % 31 < 5} for t in range(400)}
+    heard = spark.createDataFrame([(u, t) for t, users in fans.items() for u in users], "user_id bigint, track bigint")
+    expected = {(t, other, len(own & fans[other]), -share) for t, own in fans.items() for share, other in
+                sorted((-len(own & users) / len(own | users), x) for x, users in fans.items() if x != t)[:3]}
+    found = related_tracks.similar_tracks(heard, 3).collect()
+    assert len(found) == 3 * 400 and set(map(tuple, found)) == expected
