@@ -1,8 +1,8 @@
-"""Taxi trips folded from the event stream, each trip's state kept in Spark's state store.
+"""Taxi trips folded from the event stream, each trip's state kept in a table of changes.
 
-A micro-batch costs work only for the trips it touches. Two queries read the events:
+Two queries read the events:
 
-* ``fold`` keeps the state of every trip and writes the new state of touched ones (``changes``). The
+* ``fold`` joins a batch with the state of its trips and writes their new state (``changes``). The
   current table is the latest change per trip, over the newest compacted base. It also refreshes the
   daily fare report: every date that a touched trip had or has is computed again, and
   ``fare_changes`` logs those whose figures differ, a date that lost its last trip included.
@@ -10,20 +10,17 @@ A micro-batch costs work only for the trips it touches. Two queries read the eve
   (``quarantined_trip_events``). Whether an end was applied can change with a later start, so the
   unapplied ends and the outcome counts are read from these tables and the current state.
 
-All outputs of a batch lie in folders named by its id, which a retried batch replaces. The per-trip
-step is a small function over that trip's events of one batch in ``seq`` order.
+All outputs of a batch lie in folders named by its id, which a retried batch replaces; it starts from the
+state that the batches before it left. Reading the state costs less once ``compact_trip_changes`` has run.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kpiworks.plans import trips
 from kpiworks.sources.lake import path_exists
@@ -40,31 +37,30 @@ FARE_SCHEMA = ("pickup_date string, total_fare decimal(28,2), count_trips bigint
                "min_fare decimal(18,2), average_fare double, batch_id int")
 
 
-def _fold_trip(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """A trip's state after its events of one batch. A trip without a start only counts its ends."""
-    now = dict(zip(STATE, state.get)) if state.exists else dict.fromkeys(STATE) | dict.fromkeys(COUNTS, 0)
-    earlier = now["pickup_datetime"]
-    for event in sorted((e for b in batches for e in b.to_dict("records")), key=lambda e: e["seq"]):
-        if event["stream"] == trips.START:
-            erased = now["applied_ends"] + now["unapplied_ends"]
-            now = {"start_seq": event["seq"], **{f: event[f] for f in FIELDS}, "is_completed": False,
-                   "applied_ends": 0, "unapplied_ends": erased}
-        elif now["start_seq"] is None or event["seq"] < now["start_seq"]:
-            now["unapplied_ends"] += 1
-        else:
-            now |= {f: event[f] for f in FIELDS if event[f"{f}__has"]}
-            now |= {"is_completed": True, "applied_ends": now["applied_ends"] + 1}
-    state.update(tuple(now[c] for c in STATE))
-    row = pd.DataFrame([{"trip_id": key[0], **now, "earlier_pickup": earlier}])
-    yield row.astype({"start_seq": "Int64", "is_completed": "boolean"})
-
-
-def trip_changes(events: DataFrame) -> DataFrame:
-    """Valid trip events folded per trip in the state store (update mode)."""
-    decoded = trips.decode_trip_events(trips.trip_events(events))
-    valid = decoded.where(F.col("reason").isNull()).drop("data", "reason")
-    return valid.groupBy("trip_id").applyInPandasWithState(
-        _fold_trip, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+def trip_changes(events: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The state of every trip that a batch of events touches, after them. ``earlier`` is the state of all trips
+    before. A trip without a start only counts its ends."""
+    decoded = trips.decode_trip_events(trips.trip_events(events)).where(F.col("reason").isNull())
+    is_start, is_end = F.col("stream") == trips.START, F.col("stream") == trips.END
+    last_start = F.max(F.when(is_start, F.col("seq"))).over(Window.partitionBy("trip_id"))
+    valid = (decoded.join(earlier.select("trip_id", F.struct(*STATE).alias("was")), "trip_id", "left")
+             .withColumn("since", F.coalesce(last_start, "was.start_seq")))
+    applied = is_end & F.coalesce(F.col("seq") >= F.col("since"), F.lit(False))
+    supplied = [F.max(F.when(applied & F.col(f"{f}__has"), F.struct("seq", F.col(f).alias("v")))).alias(f) for f in FIELDS]
+    found = valid.groupBy("trip_id").agg(
+        F.first("was").alias("was"), F.max(F.when(is_start, F.struct("seq", *FIELDS))).alias("start"), *supplied,
+        F.count_if(applied).alias("applied"), F.count_if(is_end & ~applied).alias("unapplied"))
+    started, start_seq = F.col("start").isNotNull(), F.coalesce("start.seq", "was.start_seq")
+    before = {c: F.coalesce(f"was.{c}", F.lit(0)) for c in COUNTS}
+    return found.select(
+        "trip_id", start_seq.alias("start_seq"),
+        *[F.when(F.col(f).isNotNull(), F.col(f"{f}.v")).when(started, F.col(f"start.{f}")).otherwise(F.col(f"was.{f}"))
+          .alias(f) for f in FIELDS],
+        F.when(start_seq.isNotNull(), (F.col("applied") > 0) | (~started & F.col("was.is_completed"))).alias("is_completed"),
+        (F.col("applied") + F.when(started, 0).otherwise(before["applied_ends"])).alias("applied_ends"),
+        (F.col("unapplied") + before["unapplied_ends"] + F.when(started, before["applied_ends"]).otherwise(0))
+        .alias("unapplied_ends"),
+        F.col("was.pickup_datetime").alias("earlier_pickup"))
 
 
 def _folder(root: str, output: str, batch_id: int) -> str:
@@ -77,7 +73,9 @@ def write_trip_changes(batch: DataFrame, batch_id: int, root: str) -> None:
     spark = batch.sparkSession
     if batch_id > 0 and not path_exists(spark, _folder(root, "changes", batch_id - 1)):
         raise RuntimeError(f"the trips of batch {batch_id - 1} are missing below {root}")
-    batch.write.mode("overwrite").parquet(_folder(root, "changes", batch_id))
+    earlier = (_latest(_changes_after_base(spark, root, batch_id)) if batch_id > 0
+               else spark.createDataFrame([], f"trip_id string, {STATE_SCHEMA}"))
+    trip_changes(batch, earlier).write.mode("overwrite").parquet(_folder(root, "changes", batch_id))
     changed = spark.read.schema(CHANGE_SCHEMA).parquet(_folder(root, "changes", batch_id))
     day = lambda c: F.substring(c, 1, 10)
     dates = (changed.select(F.explode(F.array(day("pickup_datetime"), day("earlier_pickup"))).alias("pickup_date"))
@@ -103,8 +101,7 @@ def start_trip_state(spark: SparkSession, source_path: str, root: str, checkpoin
                      max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Start the two queries, each with its own checkpoint."""
     records = lambda: read_records(spark, source_path, max_files_per_trigger)
-    fold = (trip_changes(records()).writeStream.outputMode("update")
-            .option("checkpointLocation", os.path.join(checkpoint_root, "fold"))
+    fold = (records().writeStream.option("checkpointLocation", os.path.join(checkpoint_root, "fold"))
             .foreachBatch(lambda df, i: write_trip_changes(df, i, root)))
     events = (records().writeStream.option("checkpointLocation", os.path.join(checkpoint_root, "events"))
               .foreachBatch(lambda df, i: write_event_log(df, i, root)))
@@ -116,12 +113,14 @@ def _latest(changes: DataFrame) -> DataFrame:
             .select("trip_id", "s.*"))
 
 
-def _changes_after_base(spark: SparkSession, root: str) -> DataFrame:
+def _changes_after_base(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
     """The compacted base (if any) plus the changes of later batches; the batch filter prunes
-    the older change partitions from the scan."""
+    the older change partitions from the scan. ``before`` leaves out that batch and later ones."""
     changes = (spark.read.schema(f"{CHANGE_SCHEMA}, batch_id int").parquet(os.path.join(root, "changes"))
                .drop("earlier_pickup"))
-    base_path = current_version(spark, root, "base")
+    if before is not None:
+        changes = changes.where(F.col("batch_id") < before)
+    base_path = current_version(spark, root, "base", before)
     if base_path is None:
         return changes
     base = spark.read.parquet(base_path)

@@ -168,6 +168,23 @@ def test_trip_stream_restart_neither_loses_nor_repeats(spark, sf0001, scratch):
         run()
 
 
+def test_trip_batches_fold_onto_the_state_without_a_call_per_trip(spark):
+    start = lambda seq, trip: _rec(seq, "trip_start", {"trip_id": trip, "vendor_id": seq}, None)
+    end = lambda seq, trip, **fields: _rec(seq, "trip_end", {"trip_id": trip, **fields}, None)
+    # Made-up events: A restarts in the second batch, B ends in it, C ends before it starts, D never starts.
+    batches = [[start(1, "A"), end(2, "A", fare_amount="5"), start(3, "B"), end(4, "C"), end(5, "D")],
+               [end(11, "A", fare_amount="6"), start(12, "A"), end(13, "A", rate_code="x"), end(14, "A", rate_code=None),
+                end(15, "B", fare_amount="7"), end(16, "D"), start(17, "C")]]
+    state = spark.createDataFrame([], f"trip_id string, {trip_state.STATE_SCHEMA}")
+    for rows in batches:
+        state = trip_state.trip_changes(spark.createDataFrame(rows, REC), state)
+    assert "Pandas" not in state._jdf.queryExecution().toString()
+    figures = {r.trip_id: (r.start_seq, r.vendor_id, r.fare_amount, r.rate_code, r.is_completed, r.applied_ends, r.unapplied_ends)
+               for r in state.collect()}
+    assert figures == {"A": (12, "12", None, None, True, 2, 2), "B": (3, "3", "7", None, True, 1, 0),
+                       "C": (17, "17", None, None, False, 0, 1), "D": (None, None, None, None, None, 0, 2)}
+
+
 def test_fare_log_has_moved_and_lost_dates(spark):
     start = lambda seq, trip, day: _rec(seq, "trip_start", {"trip_id": trip, "pickup_datetime": f"2026-03-0{day} 10:00:00"}, None)
     end = lambda seq, trip, fare: _rec(seq, "trip_end", {"trip_id": trip, "fare_amount": fare}, None)
