@@ -25,8 +25,8 @@ from kpiworks.sources.tables import read_table
 
 ORDER = 4
 DISCOUNT = 0.75
-#: Training texts on which the score and the rejection are calibrated.
-CALIBRATION_TEXTS = 2000
+#: How much sharper than the cross-entropies the scores may be; the training texts decide.
+SHARPNESS = (1.0, 2.0, 4.0, 8.0, 16.0, 32.0)
 _LETTERS: list[np.ndarray] = []
 
 
@@ -135,8 +135,8 @@ class LanguageModels:
             total[:, k] = np.add.reduceat(log, begins, dtype=np.float64) if len(log) else 0
         return -total / np.maximum(np.bincount(row, minlength=len(texts)), 1)[:, None], n_letters
 
-    def likelihoods(self, entropies: np.ndarray) -> np.ndarray:
-        x = np.exp(-self.sharpness * (entropies - entropies.min(1, keepdims=True)))
+    def likelihoods(self, entropies: np.ndarray, sharpness: float) -> np.ndarray:
+        x = np.exp(-sharpness * (entropies - entropies.min(1, keepdims=True)))
         return x / x.sum(1, keepdims=True)
 
 
@@ -170,28 +170,31 @@ def count_grams(training: DataFrame, text: str, lang: str) -> DataFrame:
     return found.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def calibration(rows: DataFrame, models: LanguageModels, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cross-entropies, letters and the true language's index of some whole texts, those with the
-    lowest ``h``. ``rows`` has the columns text, language and ``h``."""
+def calibrate(rows: DataFrame, models: LanguageModels, text: str) -> None:
+    """Set the sharpness under which the texts of ``rows`` (text and language) most likely have their languages, and
+    the cross-entropy above which a text is unlike them. Every text with a letter counts."""
     shared = rows.sparkSession.sparkContext.broadcast(models)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, text, 2 << 20):
             entropies, n_letters = shared.value.entropies(piece.rows.column(0))
-            truth = [shared.value.names.index(x) for x in piece.rows.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(entropies), pa.list_(pa.float64())), pa.array(n_letters, pa.int64()), pa.array(truth, pa.int64())],
-                names=["entropies", "letters", "truth"])
-
-    chosen = rows.select("h").orderBy("h").limit(CALIBRATION_TEXTS).distinct()
-    found = (rows.join(F.broadcast(chosen), "h").select(*rows.columns[:2])
-             .mapInArrow(run, "entropies array<double>, letters bigint, truth bigint").toArrow())
-    return (np.array(found["entropies"].to_pylist()).reshape(-1, len(models.names)), found["letters"].to_numpy(),
-            found["truth"].to_numpy())
-
-
-def learn_languages(training: DataFrame, text: str = "text", lang: str = "lang",
-                    key: str = "doc_id") -> LanguageModels | None:
+            truth = np.array([shared.value.names.index(x) for x in piece.rows.column(1).to_pylist()], int)
+            entropies, own = entropies[n_letters > 0], (np.arange(np.sum(n_letters > 0)), truth[n_letters > 0])
+            losses = [-np.log(shared.value.likelihoods(entropies, x)[own] + 1e-9) for x in SHARPNESS]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (entropies[own], *losses)], names=names)
+
+    names = ["own", *[f"loss_{k}" for k in range(len(SHARPNESS))]]
+    found = stored(rows.mapInArrow(run, ", ".join(f"{c} double" for c in names)), "entropies")
+    n, *losses = found.agg(F.count("own"), *[F.sum(c) for c in names[1:]]).first()
+    if n:
+        models.sharpness = SHARPNESS[int(np.argmin(losses))]
+        below, part = divmod(0.999 * (n - 1), 1)
+        highest = found.select("own").orderBy(F.desc("own")).limit(n - int(below))
+        least = [r.own for r in highest.orderBy("own").limit(2).collect()]
+        models.unlike = float(least[0] + part * (least[-1] - least[0])) * 1.1
+
+
+def learn_languages(training: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModels | None:
     """Models of every language that ``training`` names, counted over all its rows; None if there
     is none. Every run of four characters counts, however rare, as the discounts rest on the rare
     ones; so what the driver gathers grows with the number of different runs."""
@@ -205,18 +208,7 @@ def learn_languages(training: DataFrame, text: str = "text", lang: str = "lang",
     kept.sort(key=lambda x: x[0])
     models = LanguageModels([name for name, _ in kept], [
         KneserNey(t["gram"].to_numpy().view(np.uint64), t["n"].to_numpy()) for _, t in kept])
-    entropies, n_letters, truth = calibration(rows.select(text, lang, F.xxhash64(key).alias("h")), models, text)
-    fine = n_letters > 0
-    entropies, truth = entropies[fine], truth[fine]
-    if len(truth):
-        own = entropies[np.arange(len(truth)), truth]
-
-        def loss(sharpness: float) -> float:
-            models.sharpness = sharpness
-            return -np.log(models.likelihoods(entropies)[np.arange(len(truth)), truth] + 1e-9).mean()
-
-        models.sharpness = min((1.0, 2.0, 4.0, 8.0, 16.0, 32.0), key=loss)
-        models.unlike = float(np.quantile(own, 0.999) * 1.1)
+    calibrate(rows.select(text, lang), models, text)
     return models
 
 
@@ -239,7 +231,7 @@ def identify(docs: DataFrame, models: LanguageModels | None, text: str = "text",
                 entropies, n_letters = own.entropies(piece.rows.column(1))
                 best = entropies.argmin(1)
                 names = [own.names[b] if k else "und" for b, k in zip(best, n_letters)]
-                score = np.where(n_letters > 0, own.likelihoods(entropies).max(1), 0)
+                score = np.where(n_letters > 0, own.likelihoods(entropies, own.sharpness).max(1), 0)
                 unlike = (n_letters > 0) & (entropies.min(1) > own.unlike)
             yield pa.RecordBatch.from_arrays(
                 [piece.rows.column(0), pa.array(names), pa.array(score), pa.array(unlike)],

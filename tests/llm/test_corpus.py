@@ -157,6 +157,13 @@ def test_languages_keep_rare_runs_and_whole_texts(spark):
     assert models.unlike == pytest.approx(np.quantile(entropies[:, 0], 0.999) * 1.1)
 
 
+def test_languages_are_calibrated_on_all_texts(spark):
+    rows = [(i, "the then that" if i % 300 else "oui eau aux " + "x" * (i // 300), "x") for i in range(1, 2701)]
+    models = language.learn_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    entropies, _ = models.entropies(pa.array([text for _, text, _ in rows]))
+    assert models.unlike == pytest.approx(np.quantile(entropies[:, 0], 0.999) * 1.1)
+
+
 def test_quality(documents, spark):
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
     found = by_key(quality.judge_quality(documents, labels), "n_words", "base_failed", "kept")
