@@ -1,9 +1,13 @@
 """Physical-plan checks: batch jobs run without Python evaluation, filters reach the scans,
 only the needed columns are read, and plays are pre-aggregated before per-group picks."""
 
+import os
+
 import pytest
 
 from kpiworks.plans import clickstream, commerce, listings, music, rentals, telemetry, trips
+from kpiworks.sources.files import land_csv
+from kpiworks.sources.tables import read_table
 
 BATCH_QUERIES = [
     music.genre_daily_kpis_from_tables, music.hourly_listener_kpis_from_tables,
@@ -51,3 +55,25 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
 def test_plays_are_combined_map_side(spark, sf0001):
     plan = _plan(music.genre_daily_kpis_from_tables(spark, sf0001))
     assert "partial_count" in plan
+
+
+def test_a_delivery_neither_shuffles_held_plays_to_pick_dates_nor_computes_kpis_twice(spark, sf0001, scratch, monkeypatch):
+    plans, publish = {}, music.publish
+
+    def publish_and_keep_plan(df, root, name, version):
+        plans[name] = _plan(df)
+        return publish(df, root, name, version)
+
+    monkeypatch.setattr(music, "publish", publish_and_keep_plan)
+    incoming = os.path.join(scratch, "in")
+    land_csv(read_table(spark, sf0001, "plays"), incoming)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        music.run_music_daily(spark, incoming, sf0001, *(os.path.join(scratch, n) for n in ("archive", "wh", "ck")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(plans) == ["genre_daily_kpis", "hourly_listener_kpis"]
+    for plan in plans.values():
+        assert "BroadcastHashJoin LeftSemi" in plan and "SortMergeJoin LeftSemi" not in plan
+        assert sum("Location" in line and "tracks.parquet" in line for line in plan.splitlines()) == 1
